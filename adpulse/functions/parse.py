@@ -15,26 +15,23 @@ from pyspark.sql import types as T
 
 from adpulse.schemas import MONEY
 
-# A plain decimal number: optional sign, digits, optional point with digits.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-
-
-def trimmed(col: Column | str) -> Column:
-    """Text with leading and trailing white space removed."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+# A plain decimal number (optional sign, digits, optional point with digits),
+# with surrounding white space allowed; group 1 is the number itself.
+PADDED_NUMBER = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
 
 
 def is_plain_number(col: Column | str) -> Column:
-    """True when the trimmed text is a plain decimal number; NULL for NULL input."""
-    return trimmed(col).rlike(PLAIN_NUMBER)
+    """True when the text, trimmed, is a plain decimal number; NULL for NULL input."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.rlike(PADDED_NUMBER)
 
 
 def parse_measure(col: Column | str, dtype: T.DataType = MONEY) -> Column:
     """Parse a text measure to ``dtype``; unparsable or NULL text gives 0."""
-    t = trimmed(col)
+    c = F.col(col) if isinstance(col, str) else col
+    number = F.regexp_extract(c, PADDED_NUMBER, 1)
     zero = F.lit(0).cast(dtype)
-    return F.when(t.rlike(PLAIN_NUMBER), F.coalesce(t.try_cast(dtype), zero)).otherwise(zero)
+    return F.when(number != "", F.coalesce(number.try_cast(dtype), zero)).otherwise(zero)
 
 
 def is_bad_text(col: Column | str) -> Column:
