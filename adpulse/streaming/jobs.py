@@ -47,7 +47,14 @@ def _run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, wait:
 
 def _foreach(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None,
              wait: bool, mode: str = "append"):
-    return _run(df.writeStream.outputMode(mode).foreachBatch(fn), checkpoint, trigger, wait)
+    """Run ``fn`` on each micro-batch, which is kept in memory while ``fn`` reads it several times."""
+    def each(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            fn(batch, epoch)
+        finally:
+            batch.unpersist()
+    return _run(df.writeStream.outputMode(mode).foreachBatch(each), checkpoint, trigger, wait)
 
 
 # ------------------------------------------------------------------ campaign KPIs per run

@@ -17,17 +17,22 @@ from pyspark.sql import types as T
 
 
 class VersionedTable:
+    """A table written by one streaming query; the commit log is read once, then tracked."""
+
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._epochs: set[int] | None = None
 
     def committed_epochs(self) -> list[int]:
-        try:
-            rows = self.spark.read.schema("epoch long").json(f"{self.path}/_commits").select("epoch").collect()
-        except AnalysisException:
-            return []
-        return sorted({r["epoch"] for r in rows})
+        if self._epochs is None:
+            try:
+                rows = self.spark.read.schema("epoch long").json(f"{self.path}/_commits").select("epoch").collect()
+                self._epochs = {r["epoch"] for r in rows}
+            except AnalysisException:
+                self._epochs = set()
+        return sorted(self._epochs)
 
     def latest_epoch(self, before: int | None = None) -> int | None:
         epochs = [e for e in self.committed_epochs() if before is None or e < before]
@@ -52,6 +57,8 @@ class VersionedTable:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.path}/v={epoch}")
         marker = self.spark.createDataFrame([(int(epoch),)], "epoch long")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/e={epoch}")
+        self.committed_epochs()
+        self._epochs.add(int(epoch))
 
     def upsert(self, updates: DataFrame, keys: list[str], epoch: int) -> None:
         """Replace the rows of ``keys`` present in ``updates`` and add the new ones."""
