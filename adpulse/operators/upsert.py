@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.operators.running import running_totals
+from adpulse.operators.tables import assign_keys
 
 
 @dataclass(frozen=True)
@@ -87,13 +87,10 @@ def apply_batches(target: DataFrame, updates: DataFrame, spec: UpsertSpec,
         else F.col(c) for c in spec.columns])
 
     fresh = finals.join(existing, spec.key, "left_anti")
-    ranked = running_totals(fresh, {"_pos": F.lit(1).cast("long")},
-                            [F.col("_first_batch").asc(), F.col(spec.key).asc()])
-    base = target.agg(F.coalesce(F.max(spec.id_col), F.lit(0)).cast("bigint").alias("_base"))
+    keyed = assign_keys(fresh, target, spec.id_col, [F.col("_first_batch").asc(), F.col(spec.key).asc()])
     clock = now if now is not None else F.current_timestamp()
-    inserted = ranked.crossJoin(F.broadcast(base)).select(*[  # base is a one-row aggregate
-        (F.col("_base") + F.col("_pos")).alias(c) if c == spec.id_col
-        else F.col(spec.key).alias(c) if c == spec.key
+    inserted = keyed.select(*[
+        F.col(c) if c in (spec.id_col, spec.key)
         else F.col(f"_new.{c}").alias(c) if c in spec.values
         else clock.cast("timestamp").alias(c) for c in spec.columns])
     return kept.unionByName(inserted), rejected
