@@ -130,7 +130,8 @@ ISO_RUN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 def late_load_report(spark: SparkSession, root: str, late_after_hours: int = 24) -> DataFrame:
     """Per run: rows, rows loaded more than a day after the run time, worst delay, last load."""
     facts = adset_facts(spark, root).select("run_ts", "created_at")
-    run_time = F.try_to_timestamp(F.col("run_ts"), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    # 'X' reads the trailing Z as UTC, whatever the session time zone.
+    run_time = F.try_to_timestamp(F.col("run_ts"), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     rows = facts.where(F.col("run_ts").rlike(ISO_RUN)).withColumn("_run_time", run_time) \
         .where(F.col("_run_time").isNotNull())
     delay_us = F.unix_micros("created_at") - F.unix_micros("_run_time")

@@ -40,7 +40,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read a CSV written by :func:`write_csv`; quoted text may span lines."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
 
 
 def round_half_even_2(col) -> F.Column:

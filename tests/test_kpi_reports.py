@@ -63,3 +63,13 @@ def test_fractional_clicks_are_truncated_per_row(spark):
     df = spark.createDataFrame([row, row], ADSET_SIMULATION)
     got = six_totals(by_id_measures(df), ["campaign_id"]).first()
     assert got["total_clicks"] == 2
+
+
+def test_late_loads_do_not_depend_on_the_session_time_zone(spark, odd_root):
+    before = sorted(K.late_load_report(spark, odd_root).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        after = sorted(K.late_load_report(spark, odd_root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
