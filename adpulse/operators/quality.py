@@ -59,16 +59,19 @@ def duplicate_keys(df: DataFrame, table: str, keys: dict[str, Column]) -> DataFr
 
 
 def missing_references(facts: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows whose non-NULL campaign or product id exists in no dimension row."""
+    """Fact rows whose non-NULL campaign or product id exists in no dimension row.
+
+    One pass over the facts: both dimensions are left-joined as existence
+    flags, and each row emits one output row per missing reference.
+    """
     cols = ["run_ts", "campaign_id", "adset_name", "product_id"]
-    f = facts.select(*cols)
-    no_campaign = f.where(F.col("campaign_id").isNotNull()) \
-        .join(campaigns.select("campaign_id"), "campaign_id", "left_anti") \
-        .select(*cols, F.lit("campaign").alias("missing"))
-    no_product = f.where(F.col("product_id").isNotNull()) \
-        .join(products.select("product_id"), "product_id", "left_anti") \
-        .select(*cols, F.lit("product").alias("missing"))
-    return no_campaign.unionByName(no_product)
+    known_c = campaigns.select("campaign_id", F.lit(True).alias("_known_campaign")).distinct()
+    known_p = products.select("product_id", F.lit(True).alias("_known_product")).distinct()
+    flagged = facts.select(*cols).join(known_c, "campaign_id", "left").join(known_p, "product_id", "left")
+    missing = F.array_compact(F.array(
+        F.when(F.col("campaign_id").isNotNull() & F.col("_known_campaign").isNull(), F.lit("campaign")),
+        F.when(F.col("product_id").isNotNull() & F.col("_known_product").isNull(), F.lit("product"))))
+    return flagged.select(*cols, F.explode(missing).alias("missing"))
 
 
 def classify_facts(facts: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:

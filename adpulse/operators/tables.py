@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.operators.joins import attach_one_row
 from adpulse.operators.running import running_totals
 from adpulse.schemas import TABLES
 
@@ -48,8 +49,7 @@ def assign_keys(new_rows: DataFrame, target: DataFrame, id_col: str, order: list
     """
     ranked = running_totals(new_rows, {"_pos": F.lit(1).cast("long")}, order)
     base = target.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_base"))
-    # The base is a one-row aggregate, so the broadcast is bounded.
-    out = ranked.crossJoin(F.broadcast(base)).withColumn(id_col, F.col("_base") + F.col("_pos"))
+    out = attach_one_row(ranked, base).withColumn(id_col, F.col("_base") + F.col("_pos"))
     return out.drop("_pos", "_base")
 
 

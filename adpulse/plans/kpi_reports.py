@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.hashing import DEFAULT_SEED
 from adpulse.operators.kpis import (GLOBAL_COLUMNS, by_id_measures, global_kpis, impute_impressions_by_id,
                                     roll_up, six_totals, top_products)
+from adpulse.operators.joins import attach_one_row
 from adpulse.session import new_work_dir
 from adpulse.sources.sinks import read_csv, write_csv
 from adpulse.sources.tables import EmptyInputError, latest_run_id, read_table, require_rows
@@ -116,7 +117,7 @@ def campaign_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.covar_pop("t", "y").alias("_cov"), F.var_pop("t").alias("_var"),
         F.avg("t").alias("_mt"), F.avg("y").alias("_my"))
-    fit = fit.crossJoin(F.broadcast(n_runs))  # one-row aggregate
+    fit = attach_one_row(fit, n_runs)
     slope = F.when(F.col("runs") >= 2, F.col("_cov") / F.col("_var"))
     fit = fit.withColumn("slope", slope)
     fit = fit.withColumn("intercept", F.when(F.col("runs") >= 2, F.col("_my") - F.col("slope") * F.col("_mt")))
