@@ -3,8 +3,9 @@
 The mart job lands the sources, snapshots them, joins names onto the facts
 and rolls them up. Only the dimension an output needs is joined: the ad-set
 and campaign marts need campaign names, the top-product mart product names.
-Joins are left equi-joins on unique dimension ids; Spark broadcasts a
-dimension when its statistics show it is small and shuffles otherwise.
+Marts sum the facts per id first and join names onto those partial totals;
+only the row-level enrichment joins every fact. Spark broadcasts a dimension
+when its statistics show it is small and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -35,11 +36,18 @@ def enrich(facts: DataFrame, campaigns: DataFrame, products: DataFrame, seed: in
 
 
 def mart_adset(facts: DataFrame, campaigns: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Six totals per (adset_name, campaign_name); facts of unknown campaigns drop out."""
-    c = campaigns.select("campaign_id", "campaign_name")
-    rows = impute_impressions_by_name(facts.join(c, "campaign_id", "inner"), seed)
-    rows = rows.where(F.col("adset_name").isNotNull() & F.col("campaign_name").isNotNull())
-    return six_totals(by_name_measures(rows), NAME_KEYS, count_type="decimal(38,4)")
+    """Six totals per (adset_name, campaign_name); facts of unknown campaigns drop out.
+
+    Facts are first summed per (campaign_id, adset_name), where the hash-based
+    impressions are still per row; only those partial totals meet the campaign
+    table. A campaign id has one name, so rolling the named partial totals up
+    to (adset_name, campaign_name) gives the same sums as joining every row.
+    """
+    rows = facts.where(F.col("adset_name").isNotNull() & F.col("campaign_id").isNotNull())
+    partial = six_totals(by_name_measures(impute_impressions_by_name(rows, seed)),
+                         ["campaign_id", "adset_name"], count_type="decimal(38,4)")
+    names = campaigns.select("campaign_id", "campaign_name").where(F.col("campaign_name").isNotNull())
+    return roll_up(partial.join(names, "campaign_id", "inner"), NAME_KEYS, count_type="decimal(38,4)")
 
 
 def mart_campaign(adset_mart: DataFrame) -> DataFrame:
@@ -51,11 +59,15 @@ def mart_global(campaign_mart: DataFrame) -> DataFrame:
 
 
 def top_product_names(facts: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """Top k product names by stored revenue; products sharing a name merge."""
+    """Top k product names by stored revenue; products sharing a name merge.
+
+    Revenue and conversions are summed per product id before the catalogue
+    join, so only one row per product meets the product table.
+    """
+    per_product = facts.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("revenue").alias("m_revenue"), F.sum("conversions").alias("m_conversions"))
     p = products.select("product_id", "product_name").where(F.col("product_name").isNotNull())
-    rows = facts.select("product_id", "revenue", "conversions").join(p, "product_id", "inner")
-    rows = rows.withColumns({"m_revenue": F.col("revenue"), "m_conversions": F.col("conversions")})
-    return top_products(rows, "product_name", "decimal(38,4)", k)
+    return top_products(per_product.join(p, "product_id", "inner"), "product_name", "decimal(38,4)", k)
 
 
 def _tables(spark: SparkSession, root: str):
