@@ -35,6 +35,7 @@ def kpi_adset(facts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def kpi_campaign(adset_totals: DataFrame) -> DataFrame:
+    """Roll ad-set totals up to campaign totals."""
     return roll_up(adset_totals, ["campaign_id"])
 
 
@@ -53,18 +54,22 @@ def simulated_impressions_by_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_adset_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Six KPI totals per campaign id and ad-set name over all runs."""
     return kpi_adset(adset_facts(spark, root))
 
 
 def kpi_campaign_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Six KPI totals per campaign id, rolled up from the ad-set KPIs."""
     return kpi_campaign(kpi_adset(adset_facts(spark, root)))
 
 
 def kpi_global_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """One row of global KPIs: five totals and cost, return and click ratios."""
     return global_kpis(kpi_campaign(kpi_adset(adset_facts(spark, root))))
 
 
 def top_products_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The ten product ids with the most stored ad-set revenue, with their conversions."""
     return top_products_by_id_of(adset_facts(spark, root))
 
 
@@ -78,6 +83,7 @@ def latest_adset_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_campaign_latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign KPIs by id over the latest run only."""
     return kpi_campaign(kpi_adset(latest_adset_run(spark, root)))
 
 

@@ -78,25 +78,30 @@ def _tables(spark: SparkSession, root: str):
 # ------------------------------------------------------------------ report functions
 
 def enrich_adsets(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row with its campaign name, product name and rounded simulated impressions."""
     return enrich(*_tables(spark, root))
 
 
 def mart_adset_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Six KPI totals per ad-set name and campaign name, fractions kept."""
     facts, campaigns, _ = _tables(spark, root)
     return mart_adset(facts, campaigns)
 
 
 def mart_campaign_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Six KPI totals per campaign name, rolled up from the ad-set mart."""
     facts, campaigns, _ = _tables(spark, root)
     return mart_campaign(mart_adset(facts, campaigns))
 
 
 def mart_global_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """One row of global KPIs from the by-name campaign mart."""
     facts, campaigns, _ = _tables(spark, root)
     return mart_global(mart_campaign(mart_adset(facts, campaigns)))
 
 
 def top_products_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """The ten product names with the most stored ad-set revenue."""
     facts, _, products = _tables(spark, root)
     return top_product_names(facts, products)
 
