@@ -21,11 +21,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from adpulse.operators.ads import ad_kpis, top_ads
 from adpulse.operators.budget import PLAN_COLUMNS, budget_plan
 from adpulse.operators.kpis import by_id_measures, six_totals
-from adpulse.operators.products import line_revenue, utc_hour_start
+from adpulse.operators.products import line_revenue, utc_date, utc_hour_start
 from adpulse.operators.quality import classify_facts
 from adpulse.operators.upsert import UpsertSpec, apply_batches
 from adpulse.schemas import AD_COLUMNS, ADSET_COLUMNS, TABLES
-from adpulse.streaming.tables import VersionedTable, with_schema
+from adpulse.streaming.tables import PartitionedTable, VersionedTable, with_schema
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -68,7 +68,8 @@ KPI_BY_RUN_SCHEMA = T.StructType([
 
 
 def adset_kpis_by_run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                      trigger: dict | None = None, wait: bool = True, max_files_per_trigger: int = 1) -> VersionedTable:
+                      trigger: dict | None = None, wait: bool = True,
+                      max_files_per_trigger: int = 1) -> PartitionedTable:
     """Keep campaign KPIs per run current as ad-set fact rows arrive, late loads included.
 
     Running totals live in the streaming state store (no watermark, so late
@@ -79,7 +80,8 @@ def adset_kpis_by_run(spark: SparkSession, source_dir: str, out_dir: str, checkp
     facts = facts.where(F.col("run_ts").isNotNull() & F.col("campaign_id").isNotNull()
                         & F.col("adset_name").isNotNull())
     totals = six_totals(by_id_measures(facts), ["run_ts", "campaign_id"])
-    result = VersionedTable(spark, f"{out_dir}/kpi_campaign_by_run", KPI_BY_RUN_SCHEMA)
+    # Partitioned by run: a micro-batch rewrites only the runs its rows belong to.
+    result = PartitionedTable(spark, f"{out_dir}/kpi_campaign_by_run", KPI_BY_RUN_SCHEMA, "run_ts")
 
     def merge(batch: DataFrame, epoch: int) -> None:
         result.upsert(with_schema(batch, KPI_BY_RUN_SCHEMA), ["run_ts", "campaign_id"], epoch)
@@ -209,6 +211,17 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("lines", T.LongType()), T.StructField("units", T.DecimalType(38, 4)),
     T.StructField("revenue", T.DecimalType(38, 8)),
 ])
+HOURLY_STORED = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("sale_date", T.DateType())])
+
+
+class HourlySales:
+    """Hourly sales stored partitioned by UTC sale date; ``read`` returns the report columns."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = PartitionedTable(spark, path, HOURLY_STORED, "sale_date")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.table.read(before).select(*[f.name for f in HOURLY_SCHEMA.fields])
 
 
 def _hourly(sales: DataFrame, hour: F.Column) -> DataFrame:
@@ -219,15 +232,17 @@ def _hourly(sales: DataFrame, hour: F.Column) -> DataFrame:
 
 
 def sales_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                 trigger: dict | None = None, wait: bool = True, max_files_per_trigger: int = 1) -> VersionedTable:
+                 trigger: dict | None = None, wait: bool = True, max_files_per_trigger: int = 1) -> HourlySales:
     """Hourly sales per product by sale time; late lines update hours already written."""
     sales = read_stream(spark, source_dir, "sale_records", max_files_per_trigger) \
         .where(F.col("product_id").isNotNull())
     hourly = _hourly(sales, utc_hour_start("sold_at"))
-    result = VersionedTable(spark, f"{out_dir}/sales_hourly", HOURLY_SCHEMA)
+    # Partitioned by sale date: late lines rewrite only the days they fall in.
+    result = HourlySales(spark, f"{out_dir}/sales_hourly")
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        result.upsert(with_schema(batch, HOURLY_SCHEMA), ["product_id", "hour_start"], epoch)
+        rows = with_schema(batch, HOURLY_SCHEMA).withColumn("sale_date", utc_date("hour_start"))
+        result.table.upsert(rows, ["sale_date", "product_id", "hour_start"], epoch)
 
     _foreach(hourly, merge, checkpoint, trigger, wait, mode="update")
     return result

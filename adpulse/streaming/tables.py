@@ -75,3 +75,55 @@ class VersionedTable:
 
 def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+class PartitionedTable:
+    """A keyed result table whose micro-batches rewrite only the partitions they touch.
+
+    Rows live under ``<path>/e=<epoch>/<part>=<value>``: each epoch writes new
+    versions of the partitions its updates fall in, then records a manifest
+    (partition value -> epoch of its current version) under ``_manifest``.
+    The manifest is small (one row per partition) and is the commit: readers
+    scan the base folder and keep only the (epoch, partition) pairs it lists,
+    which Spark turns into partition pruning. A replayed epoch rewrites the
+    same partitions from the same earlier versions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.part_col = part_col
+        self._manifests = VersionedTable(spark, f"{self.path}/_manifest", T.StructType([
+            T.StructField(part_col, schema[part_col].dataType), T.StructField("version", T.LongType())]))
+
+    def _stored_schema(self) -> T.StructType:
+        data = [f for f in self.schema.fields if f.name != self.part_col]
+        return T.StructType(data + [T.StructField("e", T.LongType()), self.schema[self.part_col]])
+
+    def _rows(self, manifest: DataFrame) -> DataFrame:
+        try:
+            stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        current = manifest.select(F.col("version").alias("e"), self.part_col)
+        return stored.join(current, ["e", self.part_col], "left_semi").select(*[f.name for f in self.schema.fields])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        if self._manifests.latest_epoch(before) is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self._rows(self._manifests.read(before))
+
+    def upsert(self, updates: DataFrame, keys: list[str], epoch: int) -> None:
+        """Replace rows with the keys of ``updates`` (keys include the partition column)."""
+        if self._manifests.is_committed(epoch):
+            return
+        manifest = self._manifests.read(before=epoch)
+        touched = updates.select(self.part_col).distinct()
+        current = self._rows(manifest.join(touched, self.part_col, "left_semi")) \
+            if self._manifests.latest_epoch(epoch) is not None else self.spark.createDataFrame([], self.schema)
+        kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
+        merged = kept.unionByName(updates.select(*[f.name for f in self.schema.fields]))
+        merged.write.mode("overwrite").partitionBy(self.part_col).parquet(f"{self.path}/e={epoch}")
+        fresh = touched.withColumn("version", F.lit(int(epoch)).cast("long"))
+        self._manifests.commit(manifest.join(touched, self.part_col, "left_anti").unionByName(fresh), epoch)
