@@ -15,7 +15,7 @@ from adpulse.functions.ratios import as_double
 from adpulse.operators.ads import ad_kpis, parse_ad_measures, top_ads
 from adpulse.operators.budget import PLAN_COLUMNS, budget_plan, pareto_cut, project_outcomes, reallocate
 from adpulse.schemas import AD_COLUMNS
-from adpulse.session import new_work_dir
+from adpulse.session import new_work_dir, run_concurrently
 from adpulse.sources.sinks import ensure_database, read_csv, replace_table, write_parquet
 from adpulse.sources.sinks import export_bi_csv as write_bi_csv
 from adpulse.sources.tables import EmptyInputError, latest_run_id, read_table, require_rows, scan_run
@@ -180,13 +180,15 @@ def ads_snapshot_job(spark: SparkSession, ads_raw: DataFrame, out_dir: str, data
             "snap_budget_plan": budget_plan(kpis, model=model).select(*PLAN_COLUMNS),
         }
         ensure_database(spark, database, f"{out_dir}/{database}.db")
-        published = {}
-        for name, df in outputs.items():
+
+        def publish(name: str, df: DataFrame) -> DataFrame:
             table = replace_table(df, f"{database}.{name}", f"{out_dir}/{database}.db/{name}")
-            write_parquet(table, f"{out_dir}/{name}.parquet")
-            write_bi_csv(table, f"{out_dir}/{name}.csv")
-            published[name] = table
-        return published
+            run_concurrently([lambda: write_parquet(table, f"{out_dir}/{name}.parquet"),
+                              lambda: write_bi_csv(table, f"{out_dir}/{name}.csv")])
+            return table
+
+        tables = run_concurrently([lambda n=n, d=d: publish(n, d) for n, d in outputs.items()])
+        return dict(zip(outputs, tables))
     finally:
         kpis.unpersist()
 

@@ -14,7 +14,7 @@ from adpulse.functions.hashing import DEFAULT_SEED
 from adpulse.operators.kpis import (GLOBAL_COLUMNS, by_id_measures, global_kpis, impute_impressions_by_id,
                                     roll_up, six_totals, top_products)
 from adpulse.operators.joins import attach_one_row
-from adpulse.session import new_work_dir
+from adpulse.session import new_work_dir, run_concurrently
 from adpulse.sources.sinks import read_csv, write_csv
 from adpulse.sources.tables import EmptyInputError, latest_run_id, read_table, require_rows
 
@@ -164,8 +164,8 @@ def kpi_report_job(facts: DataFrame, out_dir: str, seed: int = DEFAULT_SEED, top
             "kpi_adset": adset,
             "top_10_products": top_products_by_id_of(facts, top_k, seed),
         }
-        for name, df in reports.items():
-            write_csv(df, f"{out_dir}/{name}.csv", single_file=True)
+        run_concurrently([lambda n=n, d=d: write_csv(d, f"{out_dir}/{n}.csv", single_file=True)
+                          for n, d in reports.items()])
         return reports
     finally:
         adset.unpersist()

@@ -17,7 +17,7 @@ from adpulse.functions.hashing import DEFAULT_SEED
 from adpulse.operators.kpis import (GLOBAL_COLUMNS, by_name_measures, global_kpis, impute_impressions_by_name,
                                     roll_up, six_totals, top_products)
 from adpulse.schemas import ADSET_COLUMNS
-from adpulse.session import new_work_dir
+from adpulse.session import new_work_dir, run_concurrently
 from adpulse.sources.landing import (DEFAULT_TABLES, REQUIRED_TABLE, extract_status, extract_tables,
                                      snapshot_status, snapshot_tables)
 from adpulse.sources.sinks import ensure_database, replace_table
@@ -155,8 +155,9 @@ def build_marts_job(spark: SparkSession, root: str, work: str, names: list[str]
     }
     marts["mart_global"] = mart_global(marts["mart_campaign"])
     ensure_database(spark, database, f"{work}/{database}.db")
-    return {name: replace_table(df, f"{database}.{name}", f"{work}/{database}.db/{name}")
-            for name, df in marts.items()}
+    tables = run_concurrently([lambda n=n, d=d: replace_table(d, f"{database}.{n}", f"{work}/{database}.db/{n}")
+                               for n, d in marts.items()])
+    return dict(zip(marts, tables))
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +70,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in local:
         os.makedirs(local, exist_ok=True)
     return local
+
+
+def run_concurrently(tasks: list, workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads; results keep the task order.
+
+    Small writes (one per table or output) each pay a fixed scheduling cost;
+    submitting them together lets the cluster work on all of them at once.
+    An exception in a task is raised after every task has finished.
+    """
+    if len(tasks) <= 1 or workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

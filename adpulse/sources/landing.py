@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.schemas import TABLES
+from adpulse.session import run_concurrently
 from adpulse.sources.sinks import replace_table
 from adpulse.sources.tables import read_table
 
@@ -35,17 +36,18 @@ class Landed:
 
 def extract_tables(spark: SparkSession, root: str, landing_dir: str,
                    names: list[str] | None = None, required: str | None = REQUIRED_TABLE) -> list[Landed]:
-    """Copy each table into ``landing_dir/<name>`` and read it back."""
-    results = []
-    for name in names or DEFAULT_TABLES:
+    """Copy each table into ``landing_dir/<name>`` and read it back; tables land concurrently."""
+    def land(name: str) -> Landed:
         try:
             src = read_table(spark, root, name)
             path = f"{landing_dir}/{name}"
             src.write.mode("overwrite").parquet(path)
             count = spark.read.schema(TABLES[name]).parquet(path).count()
-            results.append(Landed(name, "ok", count))
+            return Landed(name, "ok", count)
         except Exception as exc:  # a failed table is reported, not fatal
-            results.append(Landed(name, "failed", None, str(exc).splitlines()[0][:300]))
+            return Landed(name, "failed", None, str(exc).splitlines()[0][:300])
+
+    results = run_concurrently([lambda n=n: land(n) for n in names or DEFAULT_TABLES])
     failed = {r.table_name for r in results if r.status != "ok"}
     if required and required in failed:
         raise LandingError(f"{required} could not be landed")
@@ -72,17 +74,16 @@ class Snapshot:
 def snapshot_tables(spark: SparkSession, landing_dir: str, landed: list[Landed], snapshot_dir: str,
                     database: str | None = None) -> list[Snapshot]:
     """Replace ``snapshot_<name>`` for every landed, non-empty table; skip the rest."""
-    out = []
-    for item in landed:
+    def snap(item: Landed) -> Snapshot:
         name = f"snapshot_{item.table_name}"
         qualified = f"{database}.{name}" if database else name
         if item.status != "ok" or not item.row_count:
-            out.append(Snapshot(item.table_name, name, False, None))
-            continue
+            return Snapshot(item.table_name, name, False, None)
         df = landed_table(spark, landing_dir, item.table_name)
         table = replace_table(df, qualified, f"{snapshot_dir}/{name}")
-        out.append(Snapshot(item.table_name, name, True, table.count()))
-    return out
+        return Snapshot(item.table_name, name, True, table.count())
+
+    return run_concurrently([lambda i=i: snap(i) for i in landed])
 
 
 def snapshot_status(spark: SparkSession, snaps: list[Snapshot]) -> DataFrame:
