@@ -25,6 +25,7 @@ from adpulse.operators.products import line_revenue, utc_date, utc_hour_start
 from adpulse.operators.quality import classify_facts
 from adpulse.operators.upsert import UpsertSpec, apply_batches
 from adpulse.schemas import AD_COLUMNS, ADSET_COLUMNS, TABLES
+from adpulse.session import run_concurrently
 from adpulse.streaming.tables import PartitionedTable, VersionedTable, with_schema
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -160,15 +161,19 @@ def upserts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
         [T.StructField("batch_id", T.LongType()), T.StructField("reason", T.StringType())]))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if table.is_committed(epoch):
+        outputs = (table, rejected_t, applied)
+        if all(t.is_committed(epoch) for t in outputs):
             return
+        # Everything is computed from the state before this epoch, so a replay
+        # after a partial commit writes the same three versions again.
         base = table.read(before=epoch) if table.latest_epoch(before=epoch) is not None else target
         done = applied.read(before=epoch)
         fresh = batch.join(done, "batch_id", "left_anti")
         new_table, rejected = apply_batches(base, fresh, spec)
-        table.commit(with_schema(new_table, TABLES[target_table]), epoch)
-        rejected_t.commit(rejected_t.read(before=epoch).unionByName(rejected), epoch)
-        applied.commit(done.unionByName(fresh.select("batch_id").distinct()), epoch)
+        run_concurrently([
+            lambda: table.commit(with_schema(new_table, TABLES[target_table]), epoch),
+            lambda: rejected_t.commit(rejected_t.read(before=epoch).unionByName(rejected), epoch),
+            lambda: applied.commit(done.unionByName(fresh.select("batch_id").distinct()), epoch)])
 
     _foreach(updates, apply, checkpoint, trigger, wait)
     return {"table": table, "rejected": rejected_t, "applied": applied}
