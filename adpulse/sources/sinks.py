@@ -39,9 +39,21 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+# Stands in, while reading, for a quoted empty field ("") so it stays an empty
+# string instead of becoming NULL like an empty field does.
+_QUOTED_EMPTY = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV written by :func:`write_csv`; quoted text may span lines."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read a CSV written by :func:`write_csv`; quoted text may span lines.
+
+    An empty field is NULL and a quoted empty field is the empty string, as written.
+    """
+    df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+          .option("emptyValue", _QUOTED_EMPTY).csv(path))
+    return df.withColumns({
+        f.name: F.when(F.col(f.name) == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields if isinstance(f.dataType, T.StringType)})
 
 
 def round_half_even_2(col) -> F.Column:
