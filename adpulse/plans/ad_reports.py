@@ -22,6 +22,7 @@ from adpulse.sources.tables import EmptyInputError, latest_run_id, read_table, r
 
 
 def ad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw ad row, measures still as text."""
     return read_table(spark, root, "ad_simulation")
 
 

@@ -22,6 +22,7 @@ ADSET_KEYS = ["campaign_id", "adset_name"]
 
 
 def adset_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Every ad-set fact row with its declared schema."""
     return read_table(spark, root, "adset_simulation")
 
 
