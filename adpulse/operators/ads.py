@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.parse import is_bad_text, parse_measure
-from adpulse.functions.ratios import as_double, ratio, times
+from adpulse.functions.ratios import ratio, times
 from adpulse.schemas import AD_COLUMNS, AD_MEASURES
 
 AD_KPI_COLUMNS = AD_COLUMNS + ["ctr", "revenue", "cpa", "roas", "margin", "margin_pct", "class_profit"]
@@ -80,7 +80,3 @@ def top_by(df: DataFrame, value: str, key: str, k: int) -> DataFrame:
 def top_ads(kpis: DataFrame, k: int = 5) -> DataFrame:
     """The k ad rows with the greatest margin, ties by smaller ad_id."""
     return top_by(kpis, "margin", "ad_id", k)
-
-
-def as_double_cols(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumns({c: as_double(c) for c in cols})

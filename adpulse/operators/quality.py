@@ -25,8 +25,6 @@ REQUIRED = {
 NON_NEGATIVE_COLUMNS = {"products": ["sale_price", "unit_cost"]}
 ROW_ID = {"campaigns": "campaign_id", "products": "product_id", "adset_simulation": None}
 
-VIOLATION_COLUMNS = ["table_name", "row_id", "run_ts", "column_name", "rule"]
-
 
 def _violation(column: str, rule: str, broken: Column) -> Column:
     return F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))

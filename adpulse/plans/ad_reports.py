@@ -18,7 +18,8 @@ from adpulse.schemas import AD_COLUMNS
 from adpulse.session import new_work_dir, run_concurrently
 from adpulse.sources.sinks import ensure_database, read_csv, replace_table, write_parquet
 from adpulse.sources.sinks import export_bi_csv as write_bi_csv
-from adpulse.sources.tables import EmptyInputError, latest_run_id, read_table, require_rows, scan_run
+from adpulse.sources.tables import (EmptyInputError, latest_run_id, read_table, require_rows, scan_latest_run,
+                                    scan_run)
 
 
 def ad_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -28,11 +29,7 @@ def ad_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_ad_rows(spark: SparkSession, root: str) -> DataFrame:
     """The twelve ad columns of the latest run, exactly as stored (measures as text)."""
-    ads = ad_rows(spark, root)
-    run = latest_run_id(ads)
-    if run is None:
-        raise EmptyInputError("ad_simulation has no run")
-    return scan_run(ads, run, AD_COLUMNS)
+    return scan_latest_run(ad_rows(spark, root), AD_COLUMNS, "ad_simulation")
 
 
 def latest_ad_kpis(spark: SparkSession, root: str) -> DataFrame:

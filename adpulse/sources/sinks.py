@@ -20,7 +20,6 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 
-INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 MEASURE_TYPES = (T.DecimalType, T.DoubleType, T.FloatType)
 
 

@@ -7,7 +7,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from adpulse.functions.parse import is_bad_text, parse_measure
 from adpulse.sources.sinks import read_csv, write_csv
