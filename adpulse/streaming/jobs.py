@@ -26,7 +26,7 @@ from adpulse.operators.quality import classify_facts
 from adpulse.operators.upsert import UpsertSpec, apply_batches
 from adpulse.schemas import AD_COLUMNS, ADSET_COLUMNS, TABLES
 from adpulse.session import run_concurrently
-from adpulse.streaming.tables import PartitionedTable, VersionedTable, with_schema
+from adpulse.streaming.tables import AppendedRows, PartitionedTable, VersionedTable, with_schema
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -106,7 +106,8 @@ def ads_snapshot(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
     """
     ads = read_stream(spark, source_dir, "ad_simulation", max_files_per_trigger) \
         .where(F.col("run_ts").isNotNull()).select(*AD_COLUMNS)
-    rows = VersionedTable(spark, f"{out_dir}/latest_run_rows", AD_RAW_SCHEMA)
+    # New rows of the newest run are appended per epoch; nothing already stored is rewritten.
+    rows = AppendedRows(spark, f"{out_dir}/latest_run_rows", AD_RAW_SCHEMA, "run_ts")
     empty_kpis = ad_kpis(spark.createDataFrame([], AD_RAW_SCHEMA))
     published = {
         "snap_ads_kpis": VersionedTable(spark, f"{out_dir}/snap_ads_kpis", empty_kpis.schema),
@@ -116,25 +117,22 @@ def ads_snapshot(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
     }
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        if all(t.is_committed(epoch) for t in [rows, *published.values()]):
+        if rows.is_committed(epoch) and all(t.is_committed(epoch) for t in published.values()):
             return
         batch_max = batch.agg(F.max("run_ts")).first()[0]
         if batch_max is None:
             return
-        current = rows.read(before=epoch)
-        current_run = current.agg(F.max("run_ts")).first()[0]
-        if current_run is None or batch_max > current_run:
-            latest = batch.where(F.col("run_ts") == F.lit(batch_max))
-        elif batch_max == current_run:
-            latest = current.unionByName(batch.where(F.col("run_ts") == F.lit(current_run)))
-        else:
+        current_run = rows.current(before=epoch)
+        if current_run is not None and batch_max < current_run:
             return  # only rows of older runs: the snapshot stays as it is
-        rows.replace(latest, epoch)
-        kpis = ad_kpis(rows.read()).persist()
+        latest = batch_max if current_run is None or batch_max > current_run else current_run
+        rows.append(batch.where(F.col("run_ts") == F.lit(latest)), latest, epoch)
+        kpis = ad_kpis(rows.read_partition(latest, upto=epoch)).persist()
         try:
-            published["snap_ads_kpis"].replace(kpis, epoch)
-            published["snap_ads_top5"].replace(top_ads(kpis), epoch)
-            published["snap_budget_plan"].replace(budget_plan(kpis).select(*PLAN_COLUMNS), epoch)
+            run_concurrently([
+                lambda: published["snap_ads_kpis"].replace(kpis, epoch),
+                lambda: published["snap_ads_top5"].replace(top_ads(kpis), epoch),
+                lambda: published["snap_budget_plan"].replace(budget_plan(kpis).select(*PLAN_COLUMNS), epoch)])
         finally:
             kpis.unpersist()
 

@@ -127,3 +127,47 @@ class PartitionedTable:
         merged.write.mode("overwrite").partitionBy(self.part_col).parquet(f"{self.path}/e={epoch}")
         fresh = touched.withColumn("version", F.lit(int(epoch)).cast("long"))
         self._manifests.commit(manifest.join(touched, self.part_col, "left_anti").unionByName(fresh), epoch)
+
+
+class AppendedRows:
+    """Rows appended once per epoch, partitioned by one column, plus a small state per epoch.
+
+    Epoch ``e`` writes only its own rows to ``<path>/e=<e>/<part>=<value>`` and
+    then commits a one-row state (here: the partition value that is current).
+    Epochs commit in order, so every epoch folder at or below the last
+    committed epoch is committed; a crashed epoch is rewritten by its replay
+    before any later one runs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.part_col = part_col
+        self._state = VersionedTable(spark, f"{self.path}/_state", T.StructType(
+            [T.StructField("current", schema[part_col].dataType)]))
+
+    def current(self, before: int | None = None):
+        rows = self._state.read(before).collect() if self._state.latest_epoch(before) is not None else []
+        return rows[0]["current"] if rows else None
+
+    def is_committed(self, epoch: int) -> bool:
+        return self._state.is_committed(epoch)
+
+    def append(self, rows: DataFrame, current, epoch: int) -> None:
+        if self._state.is_committed(epoch):
+            return
+        cols = [f.name for f in self.schema.fields]
+        rows.select(*cols).write.mode("overwrite").partitionBy(self.part_col).parquet(f"{self.path}/e={epoch}")
+        state = self.spark.createDataFrame([(current,)], self._state.schema)
+        self._state.commit(state, epoch)
+
+    def read_partition(self, value, upto: int | None = None) -> DataFrame:
+        last = self._state.latest_epoch(None if upto is None else upto + 1)
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        data = [f for f in self.schema.fields if f.name != self.part_col]
+        stored = T.StructType(data + [T.StructField("e", T.LongType()), self.schema[self.part_col]])
+        rows = self.spark.read.schema(stored).parquet(self.path)
+        rows = rows.where((F.col(self.part_col) == F.lit(value)) & (F.col("e") <= F.lit(last)))
+        return rows.select(*[f.name for f in self.schema.fields])

@@ -54,3 +54,21 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     replay = PartitionedTable(spark, str(tmp_path / "p"), schema, "part")
     replay.upsert(spark.createDataFrame([("b", 2, 21), ("c:1", 3, 30)], SCHEMA), ["part", "k"], 1)
     assert _rows(replay.read()) == [("a", 1, 10), ("b", 2, 21), ("c:1", 3, 30)]
+
+
+def test_appended_rows_keep_only_committed_epochs(spark, tmp_path):
+    from adpulse.streaming.tables import AppendedRows
+    t = AppendedRows(spark, str(tmp_path / "a"), STRUCT, "part")
+    t.append(spark.createDataFrame([("r1", 1, 10)], SCHEMA), "r1", 0)
+    t.append(spark.createDataFrame([("r1", 2, 20)], SCHEMA), "r1", 1)
+    # Epoch 2 wrote its rows but crashed before committing.
+    spark.createDataFrame([(3, 30, 2, "r2")], "k long, v long, e long, part string") \
+        .write.mode("overwrite").partitionBy("part").parquet(str(tmp_path / "a" / "e=2"))
+    fresh = AppendedRows(spark, str(tmp_path / "a"), STRUCT, "part")
+    assert fresh.current() == "r1"
+    assert _rows(fresh.read_partition("r1")) == [("r1", 1, 10), ("r1", 2, 20)]
+    assert _rows(fresh.read_partition("r2")) == []
+    fresh.append(spark.createDataFrame([("r2", 3, 30)], SCHEMA), "r2", 2)
+    assert fresh.current() == "r2" and fresh.current(before=2) == "r1"
+    assert _rows(fresh.read_partition("r2")) == [("r2", 3, 30)]
+    assert _rows(fresh.read_partition("r1", upto=0)) == [("r1", 1, 10)]
