@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adpulse.operators.budget import budget_plan, pareto_cut
@@ -104,3 +106,23 @@ def test_pareto_cut_per_group(spark):
     df = spark.createDataFrame(rows, "g string, ad_id bigint, revenue decimal(38,8), budget decimal(18,4)")
     got = sorted(r["ad_id"] for r in pareto_cut(df, groups=["g"]).collect())
     assert got == [1, 3, 4]
+
+
+row_strategy = st.tuples(st.sampled_from(["a", "b", None]), st.integers(1, 8),
+                         st.integers(-5, 12).map(lambda v: Decimal(v) / 2), st.just(Decimal(1)))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(row_strategy, min_size=1, max_size=60), st.booleans(), st.integers(2, 25))
+def test_running_totals_property(spark, rows, grouped, rows_per_bucket):
+    df = spark.createDataFrame(rows, SCHEMA)
+    order = [F.col("revenue").desc(), F.col("ad_id").asc()]
+    got = running_totals(df, {"running": "revenue", "position": F.lit(1).cast("long")}, order,
+                         ["grp"] if grouped else None, rows_per_bucket=rows_per_bucket).collect()
+    want = _brute(rows, grouped)
+    seen = {}
+    for r in got:
+        key = ((r["grp"] if grouped else ""), r["ad_id"], r["revenue"])
+        seen.setdefault(key, []).append((r["position"], r["running"]))
+    assert len(got) == len(rows)
+    assert {k: sorted(v) for k, v in seen.items()} == {k: sorted(v) for k, v in want.items()}
