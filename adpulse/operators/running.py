@@ -9,8 +9,8 @@ total is summed, the bucket totals (a few thousand rows) give every bucket its
 offset, and a window inside each bucket adds the offset to a local running
 sum. That equals the single-window result exactly, with a ROWS frame.
 
-Small inputs (at most ``rows_per_bucket`` rows) skip the range step and use
-one window per group directly.
+When the largest group has at most ``rows_per_bucket`` rows, the range step
+is skipped and each group is one window partition.
 """
 
 from __future__ import annotations
@@ -53,10 +53,18 @@ def running_totals(df: DataFrame, sums: dict[str, Column | str], order: list[Col
 
     ``sums`` maps an output column name to the value column or expression.
     Rows tied on every ``order`` column are taken in an arbitrary but fixed order.
+    When every group fits in ``rows_per_bucket`` rows, each group is one window
+    partition (groups spread over tasks); otherwise the range-bucketed path
+    runs. ``row_count`` may pass the number of rows when there are no groups.
     """
     groups = list(partition_by or [])
-    n = row_count if row_count is not None else df.count()
-    if n <= rows_per_bucket:
+    if groups:
+        sizes = df.groupBy(*groups).count().agg(F.max("count").alias("largest"), F.sum("count").alias("n")).first()
+        largest, n = sizes["largest"] or 0, sizes["n"] or 0
+    else:
+        n = row_count if row_count is not None else df.count()
+        largest = n
+    if largest <= rows_per_bucket:
         part = [F.col(g) for g in groups] or [F.lit(0)]
         w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumns({out: F.sum(v).over(w) for out, v in sums.items()})

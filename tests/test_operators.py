@@ -80,3 +80,14 @@ def test_bucketed_running_total_windows_rows_by_bucket(spark, odd_root):
     row_windows = [ln for ln in text.splitlines() if "Window [" in ln and "sum(revenue" in ln]
     assert row_windows and all("windowspecdefinition(_rt_bucket" in ln for ln in row_windows)
     assert plan.count() > 0
+
+
+def test_small_groups_use_one_window_per_group(spark, odd_root):
+    """Runs smaller than a bucket are windowed per run even when all runs together are larger."""
+    from adpulse.operators.budget import rank_by_revenue
+    kpis = ad_reports.every_run_ad_kpis(spark, odd_root)
+    largest = kpis.groupBy("run_ts").count().agg(F.max("count")).first()[0]
+    ranked = rank_by_revenue(kpis, ["run_ts"], rows_per_bucket=largest)
+    text = _plan(ranked)
+    assert "_rt_bucket" not in text and "windowspecdefinition(run_ts" in text
+    assert kpis.count() > largest
