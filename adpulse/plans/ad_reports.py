@@ -18,8 +18,8 @@ from adpulse.schemas import AD_COLUMNS
 from adpulse.session import new_work_dir, run_concurrently
 from adpulse.sources.sinks import ensure_database, read_csv, replace_table, write_parquet
 from adpulse.sources.sinks import export_bi_csv as write_bi_csv
-from adpulse.sources.tables import (EmptyInputError, latest_run_id, read_table, require_rows, scan_latest_run,
-                                    scan_run)
+from adpulse.sources.tables import (EmptyInputError, latest_run_id, latest_runs, read_table, require_rows,
+                                    scan_latest_run, scan_run)
 
 
 def ad_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -107,13 +107,10 @@ def ad_class_transitions(spark: SparkSession, root: str) -> DataFrame:
     multiply as counts instead of being paired row by row.
     """
     ads = ad_rows(spark, root)
-    latest = latest_run_id(ads)
-    schema = "from_class string, to_class string, ad_pairs bigint"
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    prev = latest_run_id(ads.where(F.col("run_ts") < F.lit(latest)))
-    if prev is None:
-        return spark.createDataFrame([], schema)
+    runs = latest_runs(ads, 2)
+    if len(runs) < 2:
+        return spark.createDataFrame([], "from_class string, to_class string, ad_pairs bigint")
+    latest, prev = runs
 
     def counted(run: str, cls: str, n: str) -> DataFrame:
         k = ad_kpis(scan_run(ads, run, AD_COLUMNS))

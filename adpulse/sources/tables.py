@@ -43,6 +43,12 @@ def latest_run_id(df: DataFrame, col: str = "run_ts") -> str | None:
     return None if row is None else row["m"]
 
 
+def latest_runs(df: DataFrame, k: int = 2, col: str = "run_ts") -> list[str]:
+    """The k greatest distinct non-NULL run ids, newest first (one aggregation over the runs)."""
+    runs = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return [r[col] for r in runs.orderBy(F.col(col).desc()).limit(k).collect()]
+
+
 def scan_run(df: DataFrame, run_ts: str, columns: list[str] | None = None) -> DataFrame:
     """Rows of one run; the equality reaches the Parquet scan as a pushed filter."""
     out = df.where(F.col("run_ts") == F.lit(run_ts))
