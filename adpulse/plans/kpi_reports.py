@@ -14,6 +14,7 @@ from adpulse.functions.hashing import DEFAULT_SEED
 from adpulse.operators.kpis import (GLOBAL_COLUMNS, by_id_measures, global_kpis, impute_impressions_by_id,
                                     roll_up, six_totals, top_products)
 from adpulse.operators.joins import attach_one_row
+from adpulse.operators.running import running_totals
 from adpulse.session import new_work_dir, run_concurrently
 from adpulse.sources.sinks import read_csv, write_csv
 from adpulse.sources.tables import EmptyInputError, latest_run_id, read_table, require_rows
@@ -114,7 +115,9 @@ def campaign_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares revenue trend per campaign over run positions, and next-run forecast."""
     facts = adset_facts(spark, root).where(F.col("run_ts").isNotNull())
     runs = facts.select("run_ts").distinct()
-    positions = runs.withColumn("t", F.dense_rank().over(Window.orderBy("run_ts")).cast("double"))
+    # Position of each distinct run in text order, from the distributed running count.
+    positions = running_totals(runs, {"t": F.lit(1).cast("long")}, [F.col("run_ts").asc()]) \
+        .withColumn("t", F.col("t").cast("double"))
     n_runs = runs.agg(F.count(F.lit(1)).alias("n_runs"))
     per_run = (facts.where(F.col("campaign_id").isNotNull())
                .groupBy("campaign_id", "run_ts")
