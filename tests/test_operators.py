@@ -38,7 +38,8 @@ def test_assign_keys_continues_above_the_target(spark):
 
 
 def test_rank_by_margin(spark):
-    df = spark.createDataFrame([(1, Decimal(5)), (2, Decimal(9)), (3, Decimal(5))], "k long, total_margin decimal(38,4)")
+    df = spark.createDataFrame([(1, Decimal(5)), (2, Decimal(9)), (3, Decimal(5))],
+                               "k long, total_margin decimal(38,4)")
     assert [r["k"] for r in rank_by_margin(df, ["k"]).collect()] == [2, 1, 3]
 
 
