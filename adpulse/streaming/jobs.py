@@ -31,10 +31,17 @@ from adpulse.streaming.tables import AppendedRows, PartitionedTable, VersionedTa
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Files landing in ``source_dir`` as a stream of ``table`` rows, oldest files first."""
-    return (spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+def read_stream(spark: SparkSession, source_dir: str, table: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files landing in ``source_dir`` as a stream of ``table`` rows, oldest files first.
+
+    Every job is correct whatever a micro-batch holds; ``max_files_per_trigger``
+    only bounds how much one micro-batch takes in.
+    """
+    reader = spark.readStream.schema(TABLES[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def _run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, wait: bool):
@@ -70,7 +77,7 @@ KPI_BY_RUN_SCHEMA = T.StructType([
 
 def adset_kpis_by_run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       trigger: dict | None = None, wait: bool = True,
-                      max_files_per_trigger: int = 1) -> PartitionedTable:
+                      max_files_per_trigger: int | None = None) -> PartitionedTable:
     """Keep campaign KPIs per run current as ad-set fact rows arrive, late loads included.
 
     Running totals live in the streaming state store (no watermark, so late
@@ -97,7 +104,7 @@ AD_RAW_SCHEMA = T.StructType([f for f in TABLES["ad_simulation"].fields if f.nam
 
 
 def ads_snapshot(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                 trigger: dict | None = None, wait: bool = True, max_files_per_trigger: int = 1) -> dict:
+                 trigger: dict | None = None, wait: bool = True, max_files_per_trigger: int | None = None) -> dict:
     """Republish the ad KPI snapshot, top five and budget plan as new ad rows arrive.
 
     The rows of the newest run seen so far are kept (a newer run replaces
@@ -144,7 +151,7 @@ def ads_snapshot(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
 
 def upserts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, target: DataFrame,
             spec: UpsertSpec, updates_table: str, target_table: str, trigger: dict | None = None,
-            wait: bool = True, max_files_per_trigger: int = 1) -> dict:
+            wait: bool = True, max_files_per_trigger: int | None = None) -> dict:
     """Apply update batches as they arrive, each exactly once, rewriting the table per micro-batch.
 
     ``target`` is the table before the first batch. Batches already applied
@@ -181,7 +188,7 @@ def upserts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
 
 def validate_adset_facts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                          campaigns: DataFrame, products: DataFrame, trigger: dict | None = None,
-                         wait: bool = True, max_files_per_trigger: int = 1) -> dict[str, str]:
+                         wait: bool = True, max_files_per_trigger: int | None = None) -> dict[str, str]:
     """Append arriving fact rows to a clean table or, with a reason, to a quarantine table.
 
     Both outputs use Spark's file sink, which commits each micro-batch once,
@@ -235,7 +242,8 @@ def _hourly(sales: DataFrame, hour: F.Column) -> DataFrame:
 
 
 def sales_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                 trigger: dict | None = None, wait: bool = True, max_files_per_trigger: int = 1) -> HourlySales:
+                 trigger: dict | None = None, wait: bool = True,
+                 max_files_per_trigger: int | None = None) -> HourlySales:
     """Hourly sales per product by sale time; late lines update hours already written."""
     sales = read_stream(spark, source_dir, "sale_records", max_files_per_trigger) \
         .where(F.col("product_id").isNotNull())
@@ -253,7 +261,7 @@ def sales_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
 
 def sales_hourly_watermark(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                            lateness: str = "2 hours", trigger: dict | None = None, wait: bool = True,
-                           max_files_per_trigger: int = 1) -> str:
+                           max_files_per_trigger: int | None = None) -> str:
     """Hourly sales per product, each hour closed once the watermark passes it.
 
     The watermark trails the greatest sale time seen by ``lateness``; lines
@@ -280,7 +288,7 @@ ANNOUNCED_SCHEMA = T.StructType([T.StructField("run_ts", T.StringType()),
 
 
 def latest_run_watch(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                     trigger: dict | None = None, wait: bool = True, max_files_per_trigger: int = 1) -> dict:
+                     trigger: dict | None = None, wait: bool = True, max_files_per_trigger: int | None = None) -> dict:
     """Announce each run that becomes the newest seen, and keep row counts per run.
 
     Within a micro-batch, rows are reduced to one row per run (first arrival

@@ -72,3 +72,22 @@ def test_appended_rows_keep_only_committed_epochs(spark, tmp_path):
     assert fresh.current() == "r2" and fresh.current(before=2) == "r1"
     assert _rows(fresh.read_partition("r2")) == [("r2", 3, 30)]
     assert _rows(fresh.read_partition("r1", upto=0)) == [("r1", 1, 10)]
+
+
+def test_upsert_stream_is_the_same_in_one_micro_batch(spark, odd_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from adpulse.operators.upsert import CAMPAIGN_UPSERT, apply_batches
+    from adpulse.sources.tables import read_table
+    from adpulse.streaming import jobs
+    updates = read_table(spark, odd_root, "campaign_updates")
+    cut = updates.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    landing = str(tmp_path / "landing")
+    updates.where(F.col("batch_id") <= cut).coalesce(1).write.mode("append").parquet(landing)
+    updates.where(F.col("batch_id") > cut).coalesce(1).write.mode("append").parquet(landing)
+    target = read_table(spark, odd_root, "campaigns")
+    out = jobs.upserts(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"), target, CAMPAIGN_UPSERT,
+                       "campaign_updates", "campaigns")
+    want, _ = apply_batches(target, updates, CAMPAIGN_UPSERT)
+    cols = ["campaign_id", "campaign_name", "budget"]
+    assert sorted(out["table"].read().select(cols).collect()) == sorted(want.select(cols).collect())
