@@ -155,13 +155,14 @@ def export_latest_bi_csv(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def ads_snapshot_job(spark: SparkSession, ads_raw: DataFrame, out_dir: str, database: str = "mart",
-                     model: str = "cvr", top_k: int = 5) -> dict[str, DataFrame]:
+                     model: str = "cvr", top_k: int = 5, single_csv: bool = True) -> dict[str, DataFrame]:
     """The ad snapshot job for the latest run.
 
     Publishes ``<database>.snap_ads_kpis``, ``snap_ads_top5`` and
     ``snap_budget_plan`` as catalog tables, writes each as unrounded Parquet
     and as a CSV rounded for BI tools, and returns the three tables.
     Fails before writing anything when the table or its latest run is empty.
+    ``single_csv`` writes each CSV as one file (what BI tools ingest).
     """
     run = latest_run_id(ads_raw)
     if run is None:
@@ -179,7 +180,7 @@ def ads_snapshot_job(spark: SparkSession, ads_raw: DataFrame, out_dir: str, data
         def publish(name: str, df: DataFrame) -> DataFrame:
             table = replace_table(df, f"{database}.{name}", f"{out_dir}/{database}.db/{name}")
             run_concurrently([lambda: write_parquet(table, f"{out_dir}/{name}.parquet"),
-                              lambda: write_bi_csv(table, f"{out_dir}/{name}.csv")])
+                              lambda: write_bi_csv(table, f"{out_dir}/{name}.csv", single_csv)])
             return table
 
         tables = run_concurrently([lambda n=n, d=d: publish(n, d) for n, d in outputs.items()])

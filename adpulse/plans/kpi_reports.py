@@ -153,10 +153,12 @@ def late_load_report(spark: SparkSession, root: str, late_after_hours: int = 24)
         F.max("created_at").alias("last_loaded_at"))
 
 
-def kpi_report_job(facts: DataFrame, out_dir: str, seed: int = DEFAULT_SEED, top_k: int = 10) -> dict[str, DataFrame]:
+def kpi_report_job(facts: DataFrame, out_dir: str, seed: int = DEFAULT_SEED, top_k: int = 10,
+                   single_csv: bool = True) -> dict[str, DataFrame]:
     """The by-id KPI report: global, campaign, ad-set and top-product CSV files, unrounded.
 
-    Stops before writing anything when the facts are empty.
+    Stops before writing anything when the facts are empty. ``single_csv``
+    writes each report as one file.
     """
     require_rows(facts, "adset_simulation")
     adset = kpi_adset(facts, seed).persist()
@@ -168,7 +170,7 @@ def kpi_report_job(facts: DataFrame, out_dir: str, seed: int = DEFAULT_SEED, top
             "kpi_adset": adset,
             "top_10_products": top_products_by_id_of(facts, top_k, seed),
         }
-        run_concurrently([lambda n=n, d=d: write_csv(d, f"{out_dir}/{n}.csv", single_file=True)
+        run_concurrently([lambda n=n, d=d: write_csv(d, f"{out_dir}/{n}.csv", single_file=single_csv)
                           for n, d in reports.items()])
         return reports
     finally:

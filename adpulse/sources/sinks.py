@@ -68,10 +68,14 @@ def bi_rounded(df: DataFrame) -> DataFrame:
     })
 
 
-def export_bi_csv(df: DataFrame, path: str) -> T.StructType:
-    """Write a BI-friendly single CSV file and return the schema to read it back with."""
+def export_bi_csv(df: DataFrame, path: str, single_file: bool = True) -> T.StructType:
+    """Write a BI-friendly CSV (one file unless ``single_file`` is off) and return its read-back schema.
+
+    One file is what spreadsheet and BI tools ingest; for very large exports
+    turn it off so every task writes its own part file.
+    """
     rounded = bi_rounded(df)
-    write_csv(rounded, path, single_file=True)
+    write_csv(rounded, path, single_file=single_file)
     return rounded.schema
 
 
