@@ -108,6 +108,7 @@ def test_product_upsert_equals_replay(spark, request, which):
 
 def test_upsert_is_idempotent_and_keeps_ids_and_created_at(spark):
     t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up campaigns and update batches for this test.
     target = spark.createDataFrame([(1, "A", Decimal(300), t0), (7, "b ", Decimal(200), t0)], CAMPAIGNS)
     updates = spark.createDataFrame([
         (1, "A", Decimal(350), t0), (1, "Z", Decimal(10), t0), (1, "C", Decimal(5), t0),
@@ -126,6 +127,7 @@ def test_upsert_is_idempotent_and_keeps_ids_and_created_at(spark):
 
 def test_rejected_product_batch_reasons(spark):
     t0 = dt.datetime(2026, 1, 1)
+    # Made-up product update batches for this test.
     updates = spark.createDataFrame([
         (1, "S1", "n", Decimal(1), Decimal(1), t0),
         (2, "S2", None, Decimal(1), Decimal(1), t0),

@@ -17,7 +17,8 @@ from adpulse.sources.tables import EmptyInputError, latest_run_id
 
 T0 = dt.datetime(2024, 1, 3)
 
-# ad_id, run_ts, budget, cpc, aov, clicks, conversions, impresions (text, as received)
+# Made-up ad rows for this test: ad_id, run_ts, budget, cpc, aov, clicks, conversions,
+# impresions (text, as received), including junk and padded values.
 RUN = [
     (1, "2024-01-02", "100", "0.5", "40", "200", "10", "4000"),
     (2, "2024-01-02", "285", "1.5", "50", "190", "6", "1900"),
