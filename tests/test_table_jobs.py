@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.operators.upsert import CAMPAIGN_UPSERT, PRODUCT_UPSERT, apply_batches
+from adpulse.operators.upsert import CAMPAIGN_UPSERT, PRODUCT_UPSERT, apply_batches, rejected_batches
 from adpulse.plans import table_jobs as J
 from adpulse.schemas import CAMPAIGN_UPDATES, CAMPAIGNS, PRODUCT_UPDATES
 from adpulse.sources.tables import read_table
@@ -116,9 +116,9 @@ def test_upsert_is_idempotent_and_keeps_ids_and_created_at(spark):
         (3, "b", Decimal(50), t0), (4, "Z", Decimal(11), t0)], CAMPAIGN_UPDATES)
     once, rejected = apply_batches(target, updates, CAMPAIGN_UPSERT)
     got = {r["campaign_id"]: (r["campaign_name"], r["budget"], r["created_at"]) for r in once.collect()}
-    assert got[1] == ("A", Decimal("350.0000"), t0.replace(tzinfo=None)) or got[1][:2] == ("A", Decimal(350))
-    assert got[8][0] == "C" and got[9] [0:2] == ("Z", Decimal(11)) and got[10][0] == "b"
-    assert got[7][1] == Decimal(200)
+    assert got[1] == ("A", Decimal(350), t0.replace(tzinfo=None))     # id and created_at kept
+    assert got[7] == ("b ", Decimal(200), t0.replace(tzinfo=None))    # "b" does not match "b "
+    assert got[8][0] == "C" and got[9][:2] == ("Z", Decimal(11)) and got[10][0] == "b"
     assert [r["batch_id"] for r in rejected.collect()] == [2]
     twice, _ = apply_batches(once, updates, CAMPAIGN_UPSERT)
     cols = ["campaign_id", "campaign_name", "budget"]
@@ -132,7 +132,6 @@ def test_rejected_product_batch_reasons(spark):
         (1, "S1", "n", Decimal(1), Decimal(1), t0),
         (2, "S2", None, Decimal(1), Decimal(1), t0),
         (3, "S3", "n", Decimal(1), Decimal(-1), t0)], PRODUCT_UPDATES)
-    from adpulse.operators.upsert import rejected_batches
     got = sorted((r["batch_id"], r["reason"]) for r in rejected_batches(updates, PRODUCT_UPSERT).collect())
     assert got == [(2, "null_value"), (3, "negative_value")]
 
