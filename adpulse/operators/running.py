@@ -51,13 +51,16 @@ def running_totals(df: DataFrame, sums: dict[str, Column | str], order: list[Col
     """Add one column per entry of ``sums``: the total of that value over the rows
     of the same ``partition_by`` group from the first row through this one in ``order``.
 
-    ``sums`` maps an output column name to the value column or expression.
-    Rows tied on every ``order`` column are taken in an arbitrary but fixed order.
+    ``sums`` maps an output column name to the value column or expression;
+    NULL values count as 0. Rows tied on every ``order`` column are taken in an
+    arbitrary but fixed order.
     When every group fits in ``rows_per_bucket`` rows, each group is one window
     partition (groups spread over tasks); otherwise the range-bucketed path
     runs. ``row_count`` may pass the number of rows when there are no groups.
     """
     groups = list(partition_by or [])
+    # NULL values count as 0, so both paths below agree.
+    sums = {out: F.coalesce(F.col(v) if isinstance(v, str) else v, F.lit(0)) for out, v in sums.items()}
     if groups:
         sizes = df.groupBy(*groups).count().agg(F.max("count").alias("largest"), F.sum("count").alias("n")).first()
         largest, n = sizes["largest"] or 0, sizes["n"] or 0

@@ -126,3 +126,14 @@ def test_running_totals_property(spark, rows, grouped, rows_per_bucket):
         seen.setdefault(key, []).append((r["position"], r["running"]))
     assert len(got) == len(rows)
     assert {k: sorted(v) for k, v in seen.items()} == {k: sorted(v) for k, v in want.items()}
+
+
+def test_null_values_count_as_zero_on_both_paths(spark):
+    rows = [("g", i, None if i % 3 == 0 else Decimal(i), Decimal(1)) for i in range(1, 30)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    order = [F.col("ad_id").asc()]
+    direct = running_totals(df, {"running": "revenue"}, order, rows_per_bucket=1000)
+    bucketed = running_totals(df, {"running": "revenue"}, order, rows_per_bucket=4)
+    a = sorted((r["ad_id"], r["running"]) for r in direct.collect())
+    b = sorted((r["ad_id"], r["running"]) for r in bucketed.collect())
+    assert a == b and a[0] == (1, Decimal(1)) and a[2][1] == Decimal(3)
