@@ -78,7 +78,7 @@ def test_bucketed_running_total_windows_rows_by_bucket(spark, odd_root):
     kpis = ad_reports.every_run_ad_kpis(spark, odd_root)
     plan = budget_plan(kpis, rows_per_bucket=500)
     text = _plan(plan)
-    row_windows = [ln for ln in text.splitlines() if "Window [" in ln and "sum(revenue" in ln]
+    row_windows = [ln for ln in text.splitlines() if "Window [" in ln and "running_revenue" in ln]
     assert row_windows and all("windowspecdefinition(_rt_bucket" in ln for ln in row_windows)
     assert plan.count() > 0
 
