@@ -1,0 +1 @@
+"""Column helpers: text-measure parsing, guarded ratios, the repeatable simulated CTR."""

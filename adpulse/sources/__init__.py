@@ -1,0 +1 @@
+"""Reading and writing: typed table reads, landing and snapshot tables, Parquet/CSV/catalog sinks."""
