@@ -9,6 +9,7 @@ leave an older snapshot alone when the source came back empty.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from adpulse.sources.tables import read_table
 DEFAULT_TABLES = ["products", "suppliers", "campaigns", "adsets", "adset_product", "adset_simulation"]
 REQUIRED_TABLE = "adset_simulation"
 
+log = logging.getLogger(__name__)
+
 
 class LandingError(RuntimeError):
     """A required table could not be landed."""
@@ -45,7 +48,9 @@ def extract_tables(spark: SparkSession, root: str, landing_dir: str,
             count = spark.read.schema(TABLES[name]).parquet(path).count()
             return Landed(name, "ok", count)
         except Exception as exc:  # a failed table is reported, not fatal
-            return Landed(name, "failed", None, str(exc).splitlines()[0][:300])
+            reason = str(exc).splitlines()[0][:300]
+            log.warning("table %s could not be landed: %s", name, reason)
+            return Landed(name, "failed", None, reason)
 
     results = run_concurrently([lambda n=n: land(n) for n in names or DEFAULT_TABLES])
     failed = {r.table_name for r in results if r.status != "ok"}
