@@ -47,3 +47,12 @@ def test_empty_source_keeps_the_older_snapshot(spark, odd_root, tmp_path):
                             str(tmp_path / "snap2"))
     assert not snaps[0].written
     assert spark.table("snapshot_suppliers").count() == before > 0
+
+
+def test_landing_fails_when_the_fact_table_cannot_land(spark, odd_root, tmp_path):
+    from adpulse.sources.landing import LandingError
+    # A root holding only campaigns: the fact table is missing.
+    root = tmp_path / "root"
+    spark.read.parquet(f"{odd_root}/campaigns.parquet").write.parquet(str(root / "campaigns.parquet"))
+    with pytest.raises(LandingError):
+        extract_tables(spark, str(root), str(tmp_path / "landing"), ["campaigns", "adset_simulation"])
