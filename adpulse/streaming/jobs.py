@@ -293,8 +293,9 @@ def latest_run_watch(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 
     Within a micro-batch, rows are reduced to one row per run (first arrival
     and count). A run is announced when it is newer than every run seen
-    before and its first row arrived before the first row of any newer run
-    in the same batch. The greatest run announced is the state carried
+    before and its first row arrived no later than the first row of any newer
+    run in the same batch (rows of the same instant are not seen before each
+    other). The greatest run announced is the state carried
     between batches, in the announcement table itself.
     """
     ads = read_stream(spark, source_dir, "ad_simulation", max_files_per_trigger).where(F.col("run_ts").isNotNull())
@@ -314,7 +315,8 @@ def latest_run_watch(spark: SparkSession, source_dir: str, out_dir: str, checkpo
             # single ordered window over it is small.
             newer = Window.orderBy(F.col("run_ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
             fresh = fresh.withColumn("next_first", F.min("first_seen_at").over(newer))
-            new_runs = fresh.where(F.col("next_first").isNull() | (F.col("first_seen_at") < F.col("next_first"))) \
+            # A newer run first seen at the same instant was not seen before this one.
+            new_runs = fresh.where(F.col("next_first").isNull() | (F.col("first_seen_at") <= F.col("next_first"))) \
                 .select("run_ts", "first_seen_at")
             announced.commit(seen.unionByName(new_runs), epoch)
             old = counts.read(before=epoch)

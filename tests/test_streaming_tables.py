@@ -91,3 +91,21 @@ def test_upsert_stream_is_the_same_in_one_micro_batch(spark, odd_root, tmp_path)
     want, _ = apply_batches(target, updates, CAMPAIGN_UPSERT)
     cols = ["campaign_id", "campaign_name", "budget"]
     assert sorted(out["table"].read().select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+def test_latest_run_watch_announces_runs_first_seen_together(spark, tmp_path):
+    import datetime as dt
+
+    from adpulse.schemas import AD_SIMULATION
+    from adpulse.streaming import jobs
+    t1, t2, t3 = dt.datetime(2026, 1, 1, 7), dt.datetime(2026, 1, 1, 8), dt.datetime(2026, 1, 2, 7)
+
+    def row(run, t):
+        return (1, run, 1, "s", "1", "1", "1", "1", "1", 1, "SKU", "1", t)
+    # Made-up ad rows: r2 and r3 arrive at the same instant, r1 later, r4 last.
+    rows = [row("r2", t1), row("r3", t1), row("r1", t2), row("r3", t2), row("r4", t3)]
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame(rows, AD_SIMULATION).coalesce(1).write.parquet(landing)
+    watch = jobs.latest_run_watch(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = sorted(tuple(r) for r in jobs.latest_run_report(watch).collect())
+    assert got == [("r2", t1, 1), ("r3", t1, 2), ("r4", t3, 1)]
