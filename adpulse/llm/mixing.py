@@ -15,7 +15,7 @@ from adpulse.llm.work import corpus_table, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 32
-SHARD_WORDS = 5_000_000
+SHARD_WORDS = 1_000_000
 MAX_REPEATS = 3
 
 

@@ -31,7 +31,7 @@ _DIGITS = "".join(re.escape(c) for c in _PLAIN if unicodedata.category(c)[0] ==
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 CHARS_PER_CALL = 1_000_000
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def _plain_pattern(pattern: str) -> re.Pattern:
