@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 SHORTEST, USUAL, LONGEST = 16, 32, 128
 STRICT_BITS, LOOSE_BITS = 6, 4
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
+ROWS_AT_ONCE = 500
 _DIGITS = 10  # hexadecimal digits per chunk: eight of digest, two of length
 
 
@@ -82,7 +83,7 @@ def fingerprint_versions(rows: DataFrame, text: str, versions: dict[str, str]) -
     names = ["fingerprint", *(f"{kind}_{v}" for v in versions for kind in ("fingerprint", "near"))]
 
     def digest(batches):
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
             out = []
             for values in zip(*(batch[c] for c in texts)):
                 own, *others = (fingerprint(v.as_py() or "") for v in values)
