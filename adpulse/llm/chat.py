@@ -49,19 +49,23 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     known = messages.select(F.col("node").alias("up"))
     step = messages.withColumnRenamed("parent", "up").join(known, "up", "left_semi").select("node", "up")
     # up is the ancestor 2^n messages above after n steps; total and depth cover the messages below it.
-    steps = [checkpointed(messages.select("node", F.col("score").alias("total"), F.lit(1).alias("depth")).join(step, "node", "left"))]
-    while not steps[-1].where("up is not null").isEmpty():
-        above = steps[-1].select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("depth").alias("_depth"))
-        steps.append(checkpointed(steps[-1].join(above, "up", "left").select(
-            "node", (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_up").alias("up"))))
-    answered = steps[0].select(F.col("up").alias("node"))
-    leaves = steps[-1].join(answered, "node", "left_anti")
+    # A message that has reached its root leaves the loop, so few long threads cost few rows.
+    now = checkpointed(messages.select("node", F.col("score").alias("total"), F.lit(1).alias("depth")).join(step, "node", "left"))
+    reached, jumps = now.where("up is null"), [now.where("up is not null")]
+    while not jumps[-1].isEmpty():
+        above = reached.unionByName(jumps[-1]).select(
+            F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("depth").alias("_depth"))
+        now = checkpointed(jumps[-1].join(above, "up").select(
+            "node", (F.col("total") + F.col("_total")).alias("total"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_up").alias("up")))
+        reached = reached.unionByName(now.where("up is null"))
+        jumps.append(now.where("up is not null"))
+    answered = jumps[0].select(F.col("up").alias("node"))
+    leaves = reached.join(answered, "node", "left_anti")
     rank = F.row_number().over(Window.partitionBy("node.conv_id").orderBy(F.desc("total"), "node"))
     path = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("node", "branch")
-    for step in reversed(steps[:-1]):
-        path = path.join(step, "node", "left").select("branch", F.explode(F.array_compact(F.array("node", "up"))).alias("node"))
-    return path.join(steps[-1].select("node", F.col("depth").alias("position")), "node")
+    for jump in reversed(jumps[:-1]):
+        path = path.join(jump.select("node", "up"), "node", "left").select("branch", F.explode(F.array_compact(F.array("node", "up"))).alias("node"))
+    return path.join(reached.select("node", F.col("depth").alias("position")), "node")
 
 
 def format_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
