@@ -65,13 +65,14 @@ class PageLines(HTMLParser):
         self.articles: set[int] = set()
         self.parts: list[str] = []
         self.tags = self.link_chars = self.seen = self.links = 0
+        self.furniture_text = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text:
-            top = self.open[-1] if self.open else Element("", 0, False, False)
-            self.lines.append(Line(text, self.tags, self.link_chars, top.furniture, tuple(e.number for e in self.open), top.tag))
-        self.parts, self.tags, self.link_chars = [], 0, 0
+        if text or self.furniture_text:
+            self.lines.append(Line(text, self.tags, self.link_chars, not text, tuple(e.number for e in self.open),
+                                   self.open[-1].tag if self.open else ""))
+        self.parts, self.tags, self.link_chars, self.furniture_text = [], 0, 0, False
 
     def close_down_to(self, tag: str, stop: frozenset[str]) -> None:
         """End the innermost open ``tag`` with all in it, unless an element of ``stop`` holds it off."""
@@ -115,6 +116,9 @@ class PageLines(HTMLParser):
         self.close_down_to(tag, frozenset() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1].furniture:
+            self.furniture_text |= not data.isspace()
+            return
         self.parts.append(data)
         if self.links:
             self.link_chars += len(data.strip())

@@ -19,6 +19,7 @@ from adpulse.llm.tokens import in_calls, shared_tokenizer, task_encoder
 from adpulse.llm.work import corpus_table, tokenizer_path
 from adpulse.session import new_work_dir
 
+FILE_COLUMNS = "doc_id long, file_number int, start_in_file long, n_tokens long, tokens array<int>"
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -32,8 +33,8 @@ ORC_OPTIONS = {
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Write the ids of every row of ``docs``, each document ended by ``end_id``, to ``path``.
 
-    A row holds doc_id, tokens, the number of its file in doc_id order and the number of
-    ids before it in that file. A null text is written as the end id alone; null doc_ids
+    A row holds doc_id, its tokens and their number, the number of its file in doc_id order and
+    the number of ids before it in that file. A null text is written as the end id alone; null doc_ids
     come first; rows that share a doc_id are ordered by text. No row is dropped.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
@@ -51,20 +52,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     batch["doc_id"].slice(row, len(run)),
                     pa.array(np.full(len(run), shard, np.int32)),
                     pa.array(start + offsets[:-1]),
+                    pa.array(ends - offsets[:-1]),
                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate(ids).view(np.int32))),
-                ], ["doc_id", "file_number", "start_in_file", "tokens"])
+                ], ["doc_id", "file_number", "start_in_file", "n_tokens", "tokens"])
                 row, start = row + len(run), start + int(ends[-1])
 
     (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encode, "doc_id long, file_number int, start_in_file long, tokens array<int>")
+     .mapInArrow(encode, FILE_COLUMNS)
      .write.options(**ORC_OPTIONS).orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the files: doc_id, start (ids of all documents before it), tokens."""
-    rows = spark.read.schema("doc_id long, file_number int, start_in_file long, tokens array<int>").orc(path)
-    sizes = rows.groupBy("file_number").agg(F.max(F.col("start_in_file") + F.size("tokens")).alias("ids"))
+    rows = spark.read.schema(FILE_COLUMNS).orc(path)
+    sizes = rows.groupBy("file_number").agg(F.sum("n_tokens").alias("ids"))
     before = Window.orderBy("file_number").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file_number", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("file_start"))
     # One row per file: a million files of 128 MB would make 16 MB.

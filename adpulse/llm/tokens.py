@@ -88,11 +88,13 @@ class TextEncoder:
     def _through(self, known: dict, texts: list[str], value, total) -> Iterator:
         """Per text ``total`` of its pre-tokens' values; ``value`` makes one from ids."""
         split = [self.pre_tokens(t) for t in texts]
-        new = list(set().union(*[s for s in split if s]) - known.keys())
+        met = set().union(*[s for s in split if s])
+        new = [s for s in met if s not in known]
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             known.update(self.proven if known is self.counts else {})
-            new = list(set().union(*[s for s in split if s]) - known.keys())
+            met = set().union(*[s for s in split if s])
+        new = [s for s in met if s not in known]
         known.update((s, value(self._alone(s))) for s in new)
         for text, pieces in zip(texts, split):
             yield value(self._whole([text])[0]) if pieces is None else total(map(known.__getitem__, pieces))
