@@ -39,3 +39,9 @@ def times(col: Column | str, k: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     digits = len(str(abs(int(k))))
     return c.cast(f"decimal({37 - digits},8)") * F.lit(int(k)).cast(f"decimal({digits},0)")
+
+
+def distinct_estimate(col: Column | str) -> Column:
+    """Estimated distinct values of an integer column per group: exact for small groups, within about 1% for large ones."""
+    sketch = F.hll_sketch_agg(col, F.lit(14))
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long")

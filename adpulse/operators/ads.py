@@ -25,6 +25,7 @@ BREAK_EVEN_PCT = 1      # |margin| within 1% of revenue
 PROFIT_PCT = 10         # margin at least 10% of revenue
 
 WIDE = "decimal(38,8)"
+NARROWER = "decimal(37,8)"  # a difference of this and a decimal(18,4) keeps all eight decimals
 
 
 def parse_ad_measures(ads: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def with_ad_kpis(ads: DataFrame) -> DataFrame:
     """Add ctr, revenue, cpa, roas, margin, margin_pct and class_profit to parsed ad rows."""
     revenue = (F.col("conversions") * F.col("aov")).cast(WIDE)
     out = ads.withColumn("revenue", revenue)
-    out = out.withColumn("margin", (F.col("revenue") - F.col("budget")).cast(WIDE))
+    out = out.withColumn("margin", (F.col("revenue").cast(NARROWER) - F.col("budget")).cast(WIDE))
     return out.withColumns({
         "ctr": ratio("clicks", "impresions", F.col("impresions") > 0, 0.0),
         "cpa": ratio("budget", "conversions", F.col("conversions") > 0),

@@ -8,9 +8,6 @@ partitioned rows are checkpointed so bucket membership is fixed, each bucket's
 total is summed, the bucket totals (a few thousand rows) give every bucket its
 offset, and a window inside each bucket adds the offset to a local running
 sum. That equals the single-window result exactly, with a ROWS frame.
-
-When the largest group has at most ``rows_per_bucket`` rows, the range step
-is skipped and each group is one window partition.
 """
 
 from __future__ import annotations
@@ -23,8 +20,7 @@ from pyspark.sql import functions as F
 from adpulse.operators.joins import join_null_safe
 from adpulse.session import checkpoint_root
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 8192
+DEFAULT_ROWS_PER_BUCKET = 500_000
 
 _SEQ = "_rt_seq"
 _BUCKET = "_rt_bucket"
@@ -54,25 +50,14 @@ def running_totals(df: DataFrame, sums: dict[str, Column | str], order: list[Col
     ``sums`` maps an output column name to the value column or expression;
     NULL values count as 0. Rows tied on every ``order`` column are taken in an
     arbitrary but fixed order.
-    When every group fits in ``rows_per_bucket`` rows, each group is one window
-    partition (groups spread over tasks); otherwise the range-bucketed path
-    runs. ``row_count`` may pass the number of rows when there are no groups.
+    The rows are dealt to one bucket per ``rows_per_bucket`` rows, so the plan is the
+    same at every size. ``row_count`` may pass the number of rows if it is known.
     """
     groups = list(partition_by or [])
-    # NULL values count as 0, so both paths below agree.
+    # NULL values count as 0.
     sums = {out: F.coalesce(F.col(v) if isinstance(v, str) else v, F.lit(0)) for out, v in sums.items()}
-    if groups:
-        sizes = df.groupBy(*groups).count().agg(F.max("count").alias("largest"), F.sum("count").alias("n")).first()
-        largest, n = sizes["largest"] or 0, sizes["n"] or 0
-    else:
-        n = row_count if row_count is not None else df.count()
-        largest = n
-    if largest <= rows_per_bucket:
-        part = [F.col(g) for g in groups] or [F.lit(0)]
-        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumns({out: F.sum(v).over(w) for out, v in sums.items()})
-
-    buckets = min(MAX_BUCKETS, max(2, math.ceil(n / rows_per_bucket)))
+    n = row_count if row_count is not None else df.count()
+    buckets = max(1, math.ceil(n / rows_per_bucket))
     checkpoint_root(df.sparkSession)
     keyed = df.withColumn(_SEQ, F.monotonically_increasing_id())
     range_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order) + [F.col(_SEQ).asc()]
@@ -89,9 +74,6 @@ def running_totals(df: DataFrame, sums: dict[str, Column | str], order: list[Col
     offsets = totals.select(_BUCKET, *groups, *[
         F.coalesce(F.sum(f"_bt_{out}").over(before), F.lit(0).cast(dtypes[out])).alias(f"_off_{out}")
         for out in value_cols])
-    if not groups:
-        # One row per bucket, at most MAX_BUCKETS rows: safe to broadcast.
-        offsets = F.broadcast(offsets)
     joined = join_null_safe(ranged, offsets, [_BUCKET, *groups])
     inside = Window.partitionBy(_BUCKET, *groups).orderBy(*order, F.col(_SEQ)) \
         .rowsBetween(Window.unboundedPreceding, 0)

@@ -155,7 +155,7 @@ def export_latest_bi_csv(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def ads_snapshot_job(spark: SparkSession, ads_raw: DataFrame, out_dir: str, database: str = "mart",
-                     model: str = "cvr", top_k: int = 5, single_csv: bool = True) -> dict[str, DataFrame]:
+                     model: str = "cvr", top_k: int = 5, single_csv: bool = False) -> dict[str, DataFrame]:
     """The ad snapshot job for the latest run.
 
     Publishes ``<database>.snap_ads_kpis``, ``snap_ads_top5`` and

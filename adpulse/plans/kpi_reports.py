@@ -17,7 +17,7 @@ from adpulse.operators.joins import attach_one_row
 from adpulse.operators.running import running_totals
 from adpulse.session import new_work_dir, run_concurrently
 from adpulse.sources.sinks import read_csv, write_csv
-from adpulse.sources.tables import EmptyInputError, latest_run_id, read_table, require_rows
+from adpulse.sources.tables import latest_run_id, read_table, require_rows
 
 ADSET_KEYS = ["campaign_id", "adset_name"]
 
@@ -76,12 +76,9 @@ def top_products_by_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_adset_run(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows of the table-wide latest run (greatest run_ts by code point)."""
+    """Fact rows of the table-wide latest run (greatest run_ts by code point); none without a run."""
     facts = adset_facts(spark, root)
-    run = latest_run_id(facts)
-    if run is None:
-        raise EmptyInputError("adset_simulation has no run")
-    return facts.where(F.col("run_ts") == F.lit(run))
+    return facts.where(F.col("run_ts") == F.lit(latest_run_id(facts)))
 
 
 def kpi_campaign_latest_run(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +151,7 @@ def late_load_report(spark: SparkSession, root: str, late_after_hours: int = 24)
 
 
 def kpi_report_job(facts: DataFrame, out_dir: str, seed: int = DEFAULT_SEED, top_k: int = 10,
-                   single_csv: bool = True) -> dict[str, DataFrame]:
+                   single_csv: bool = False) -> dict[str, DataFrame]:
     """The by-id KPI report: global, campaign, ad-set and top-product CSV files, unrounded.
 
     Stops before writing anything when the facts are empty. ``single_csv``

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.hashing import DEFAULT_SEED
 from adpulse.operators.kpis import (GLOBAL_COLUMNS, by_name_measures, global_kpis, impute_impressions_by_name,
                                     roll_up, six_totals, top_products)
-from adpulse.schemas import ADSET_COLUMNS
+from adpulse.schemas import ADSET_COLUMNS, TABLES
 from adpulse.session import new_work_dir, run_concurrently
 from adpulse.sources.landing import (DEFAULT_TABLES, REQUIRED_TABLE, extract_status, extract_tables,
                                      snapshot_status, snapshot_tables)
@@ -135,29 +135,32 @@ def snapshot_landed_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def build_marts_job(spark: SparkSession, root: str, work: str, names: list[str] | None = None,
                     database: str = "mart") -> dict[str, DataFrame]:
-    """Land, snapshot, and publish the global, campaign, ad-set and top-product marts.
+    """Land, snapshot, and publish the enriched facts and the ad-set, campaign, global and top-product marts.
 
-    Stops before building any mart when the fact snapshot was not written.
+    Stops before building any mart when the fact snapshot was not written. An empty
+    dimension has no snapshot; its names are then missing. The facts are rolled up once:
+    the campaign and global marts come from the written ad-set mart.
     """
     landing = f"{work}/landing"
     landed = extract_tables(spark, root, landing, names or DEFAULT_TABLES)
-    snaps = snapshot_tables(spark, landing, landed, f"{work}/snapshots")
-    if not any(s.written and s.table_name == REQUIRED_TABLE for s in snaps):
+    snapped = {s.table_name for s in snapshot_tables(spark, landing, landed, f"{work}/snapshots") if s.written}
+    if REQUIRED_TABLE not in snapped:
         raise EmptyInputError("the adset_simulation snapshot was not written")
-    facts = spark.table(f"snapshot_{REQUIRED_TABLE}")
-    campaigns = spark.table("snapshot_campaigns")
-    products = spark.table("snapshot_products")
-    adset = mart_adset(facts, campaigns)
-    marts = {
-        "mart_adset": adset,
-        "mart_campaign": mart_campaign(adset),
-        "top_products": top_product_names(facts, products),
-    }
-    marts["mart_global"] = mart_global(marts["mart_campaign"])
+    facts, campaigns, products = (
+        spark.table(f"snapshot_{name}") if name in snapped else spark.createDataFrame([], TABLES[name])
+        for name in (REQUIRED_TABLE, "campaigns", "products"))
     ensure_database(spark, database, f"{work}/{database}.db")
-    tables = run_concurrently([lambda n=n, d=d: replace_table(d, f"{database}.{n}", f"{work}/{database}.db/{n}")
-                               for n, d in marts.items()])
-    return dict(zip(marts, tables))
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        return replace_table(df, f"{database}.{name}", f"{work}/{database}.db/{name}")
+
+    enriched, adset, top = run_concurrently([
+        lambda: publish("enrich_adsets", enrich(facts, campaigns, products)),
+        lambda: publish("mart_adset", mart_adset(facts, campaigns)),
+        lambda: publish("top_products", top_product_names(facts, products))])
+    campaign = publish("mart_campaign", mart_campaign(adset))
+    return {"enrich_adsets": enriched, "mart_adset": adset, "mart_campaign": campaign, "top_products": top,
+            "mart_global": publish("mart_global", mart_global(campaign))}
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ read) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +19,7 @@ from adpulse.schemas import ADSET_COLUMNS, AD_SIMULATION, TABLES
 from adpulse.session import new_work_dir
 from adpulse.sources.sinks import write_parquet
 from adpulse.sources.tables import read_table
+from adpulse.streaming.tables import VersionedTable
 
 CONFORMED_COLUMNS = ["ad_id", "run_ts", "campaign_id", "adset_name", "budget", "cpc", "aov", "clicks",
                      "conversions", "category_id", "sku", "impresions", "created_at", "bad_fields"]
@@ -67,53 +67,69 @@ def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return out.where(F.col("violations") > 0)
 
 
-def quarantine_job(facts: DataFrame, campaigns: DataFrame, products: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write clean facts and quarantined facts (with reason) as two Parquet tables."""
-    classified = classify_facts(facts, campaigns, products).persist()
-    try:
-        clean_path = write_parquet(classified.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/clean")
-        bad_path = write_parquet(classified.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine")
-    finally:
-        classified.unpersist()
-    return {"clean": clean_path, "quarantine": bad_path}
+def quarantine_job(facts: DataFrame, campaigns: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
+    """Write clean facts and quarantined facts (with reason) in one pass, as the two parts of one table.
+
+    Returns the table as written; its column ``clean`` tells the parts apart.
+    """
+    classified = classify_facts(facts, campaigns, products)
+    classified = classified.withColumn("clean", F.col("reason").isNull())
+    path = write_parquet(classified, out_dir, partition_by=["clean"])
+    return facts.sparkSession.read.schema(classified.schema).parquet(path)
 
 
 def quarantine_adset_facts(spark: SparkSession, root: str) -> DataFrame:
     """Split the facts into clean and quarantined rows; returns the quarantined rows."""
     out_dir = new_work_dir(spark, "quarantine")
-    paths = quarantine_job(read_table(spark, root, "adset_simulation"), read_table(spark, root, "campaigns"),
-                           read_table(spark, root, "products"), out_dir)
-    schema = T.StructType(TABLES["adset_simulation"].fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(paths["quarantine"])
+    classified = quarantine_job(read_table(spark, root, "adset_simulation"), read_table(spark, root, "campaigns"),
+                                read_table(spark, root, "products"), out_dir)
+    return classified.where("not clean").select(*ADSET_COLUMNS, "reason")
+
 
+RUN_FOLDER = "run_folder"
+FILES_PER_RUN = 8
+APPLIED_BATCHES = T.StructType([T.StructField("batch_id", T.LongType())])
+REJECTED_BATCHES = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("reason", T.StringType())])
 
-def cascade_delete_job(facts: DataFrame, campaigns: DataFrame, ids: list[int], out_dir: str) -> dict[str, int]:
-    """Remove campaigns in ``ids`` and all their facts; children are rewritten first.
+
+def cascade_delete_job(facts: DataFrame, parents: DataFrame, ids: list[int], out_dir: str, parent: str = "campaigns",
+                       key: str = "campaign_id") -> dict[str, int]:
+    """Remove the rows of table ``parent`` in ``ids`` and all their facts; children are rewritten first.
 
     Returns the rows removed per table. Ids that do not exist are ignored.
     """
-    gone = F.col("campaign_id").isin(list(ids))
-    keep = F.col("campaign_id").isNull() | ~gone
+    keep = F.col(key).isNull() | ~F.col(key).isin(list(ids))
     spark = facts.sparkSession
     write_parquet(facts.where(keep), f"{out_dir}/adset_simulation")
-    write_parquet(campaigns.where(keep), f"{out_dir}/campaigns")
+    write_parquet(parents.where(keep), f"{out_dir}/{parent}")
     kept_facts = spark.read.parquet(f"{out_dir}/adset_simulation").count()
-    kept_campaigns = spark.read.parquet(f"{out_dir}/campaigns").count()
-    return {"adset_simulation": facts.count() - kept_facts, "campaigns": campaigns.count() - kept_campaigns}
+    kept_parents = spark.read.parquet(f"{out_dir}/{parent}").count()
+    return {"adset_simulation": facts.count() - kept_facts, parent: parents.count() - kept_parents}
 
 
 def cascade_delete_campaigns(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame:
     """Delete campaigns (default: campaign 1) with their facts; returns the facts that remain."""
     out_dir = new_work_dir(spark, "cascade-delete")
     cascade_delete_job(read_table(spark, root, "adset_simulation"), read_table(spark, root, "campaigns"),
-                       ids or [1], out_dir)
+                       [1] if ids is None else ids, out_dir)
+    return spark.read.schema(TABLES["adset_simulation"]).parquet(f"{out_dir}/adset_simulation")
+
+
+def cascade_delete_products(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame:
+    """Delete products (default: product 1) with their facts; returns the facts that remain."""
+    out_dir = new_work_dir(spark, "cascade-delete")
+    cascade_delete_job(read_table(spark, root, "adset_simulation"), read_table(spark, root, "products"),
+                       [1] if ids is None else ids, out_dir, "products", "product_id")
     return spark.read.schema(TABLES["adset_simulation"]).parquet(f"{out_dir}/adset_simulation")
 
 
 def conform_ads_job(ads_raw: DataFrame, out_dir: str) -> str:
     """Type the raw ad table and write it partitioned by run."""
     typed = parse_ad_measures(count_bad_fields(ads_raw)).select(*CONFORMED_COLUMNS)
-    return write_parquet(typed, out_dir, partition_by=["run_ts"])
+    # A folder name can't tell an empty run from a NULL one, so the run stays a column too. Rows
+    # are dealt by run and a few salts: few files per run, and no task holds a whole large run.
+    typed = typed.withColumns({RUN_FOLDER: F.col("run_ts"), "_salt": F.pmod(F.xxhash64("ad_id"), F.lit(FILES_PER_RUN))})
+    return write_parquet(typed.repartition("run_ts", "_salt").drop("_salt"), out_dir, partition_by=[RUN_FOLDER])
 
 
 def conformed_schema() -> T.StructType:
@@ -137,23 +153,24 @@ def conform_ad_simulation(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_job(spark: SparkSession, target: DataFrame, updates: DataFrame, spec: UpsertSpec, out_dir: str,
                table: str) -> DataFrame:
-    """Apply update batches not applied before and write the new table version.
+    """Apply update batches not applied before and return the newest table version.
 
-    Applied batch ids are logged next to the table, so a restarted job skips
-    them; re-applying would change nothing anyway.
+    The first run in ``out_dir`` starts from ``target``, later ones from the version committed
+    last. The list of applied batches is committed after the table and the rejections, so a run
+    that stopped in between is done again from the same version.
     """
-    log = f"{out_dir}/{table}_applied_batches"
-    try:
-        done = spark.read.parquet(log)
-        updates = updates.join(done, "batch_id", "left_anti")
-    except AnalysisException:  # no log yet: nothing applied
-        pass
-    new_target, rejected = apply_batches(target, updates, spec)
-    version = f"{out_dir}/{table}"
-    write_parquet(new_target, version)
-    write_parquet(rejected, f"{out_dir}/{table}_rejected_batches")
-    updates.select("batch_id").distinct().write.mode("append").parquet(log)
-    return spark.read.schema(TABLES[table]).parquet(version)
+    versions = VersionedTable(spark, f"{out_dir}/{table}", TABLES[table])
+    rejections = VersionedTable(spark, f"{out_dir}/{table}_rejected_batches", REJECTED_BATCHES)
+    applied = VersionedTable(spark, f"{out_dir}/{table}_applied_batches", APPLIED_BATCHES)
+    last = applied.latest_epoch()
+    run = 0 if last is None else last + 1
+    done = applied.read(before=run)
+    fresh = updates.join(done, "batch_id", "left_anti")
+    new_target, rejected = apply_batches(versions.read(before=run) if run else target, fresh, spec)
+    versions.commit(new_target, run)
+    rejections.commit(rejections.read(before=run).unionByName(rejected), run)
+    applied.commit(done.unionByName(fresh.select("batch_id").distinct()), run)
+    return versions.read()
 
 
 def upsert_campaigns(spark: SparkSession, root: str) -> DataFrame:
@@ -256,3 +273,6 @@ SELECT ad_id, run_ts, campaign_id, adset_name, {_conform_sql('budget')} AS budge
        CAST({' + '.join(_bad_sql(c) for c in ['budget', 'cpc', 'aov', 'clicks', 'conversions', 'impresions'])}
             AS INTEGER) AS bad_fields
 FROM ad_simulation"""
+
+# Facts that remain after deleting product 1.
+CASCADE_DELETE_PRODUCTS_SQL = "SELECT * FROM adset_simulation WHERE product_id IS NULL OR product_id <> 1"

@@ -33,7 +33,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write CSV with a header; ``single_file`` gathers a small report into one part file."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df  # only the writing runs in one task
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
@@ -68,11 +68,11 @@ def bi_rounded(df: DataFrame) -> DataFrame:
     })
 
 
-def export_bi_csv(df: DataFrame, path: str, single_file: bool = True) -> T.StructType:
-    """Write a BI-friendly CSV (one file unless ``single_file`` is off) and return its read-back schema.
+def export_bi_csv(df: DataFrame, path: str, single_file: bool = False) -> T.StructType:
+    """Write a BI-friendly CSV folder and return its read-back schema.
 
-    One file is what spreadsheet and BI tools ingest; for very large exports
-    turn it off so every task writes its own part file.
+    Every task writes a part file with a header; ``single_file`` makes one file of a small report,
+    for tools that can't read a folder.
     """
     rounded = bi_rounded(df)
     write_csv(rounded, path, single_file=single_file)

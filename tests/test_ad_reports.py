@@ -6,7 +6,7 @@ import pytest
 
 from adpulse.operators.ads import AD_KPI_COLUMNS
 from adpulse.plans import ad_reports as R
-from conftest import assert_same_rows, assert_schema
+from comparing import assert_same_rows, assert_schema
 
 AD_KPI_SCHEMA = ("ad_id bigint, run_ts string, campaign_id bigint, adset_name string, budget decimal(18,4), "
                  "cpc decimal(18,4), aov decimal(18,4), clicks decimal(18,4), conversions decimal(18,4), "

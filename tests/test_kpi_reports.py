@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adpulse.plans import kpi_reports as K
-from conftest import assert_same_rows, assert_schema
+from comparing import assert_same_rows, assert_schema
 
 CASES = [
     (K.simulated_impressions_by_id, K.IMPUTE_IMPRESSIONS_BY_ID_SQL),

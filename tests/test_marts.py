@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.plans import marts as M
 from adpulse.sources.landing import extract_tables, snapshot_tables
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 CASES = [
     (M.enrich_adsets, M.ENRICH_ADSETS_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 from decimal import Decimal
 
@@ -83,12 +84,8 @@ def test_bucketed_running_total_windows_rows_by_bucket(spark, odd_root):
     assert plan.count() > 0
 
 
-def test_small_groups_use_one_window_per_group(spark, odd_root):
-    """Runs smaller than a bucket are windowed per run even when all runs together are larger."""
-    from adpulse.operators.budget import rank_by_revenue
-    kpis = ad_reports.every_run_ad_kpis(spark, odd_root)
-    largest = kpis.groupBy("run_ts").count().agg(F.max("count")).first()[0]
-    ranked = rank_by_revenue(kpis, ["run_ts"], rows_per_bucket=largest)
-    text = _plan(ranked)
-    assert "_rt_bucket" not in text and "windowspecdefinition(run_ts" in text
-    assert kpis.count() > largest
+def test_running_totals_have_one_plan_at_every_size(spark, odd_root):
+    kpis = ad_kpis(read_table(spark, odd_root, "ad_simulation").where(F.col("run_ts").isNotNull()))
+    shape = lambda n: re.findall(r"Window|Join|Exchange \w+|Aggregate", rank_by_revenue(kpis, ["run_ts"], rows_per_bucket=n)
+                                 ._jdf.queryExecution().optimizedPlan().toString())
+    assert shape(10) == shape(10_000_000)

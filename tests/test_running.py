@@ -128,7 +128,7 @@ def test_running_totals_property(spark, rows, grouped, rows_per_bucket):
     assert {k: sorted(v) for k, v in seen.items()} == {k: sorted(v) for k, v in want.items()}
 
 
-def test_null_values_count_as_zero_on_both_paths(spark):
+def test_null_values_count_as_zero(spark):
     rows = [("g", i, None if i % 3 == 0 else Decimal(i), Decimal(1)) for i in range(1, 30)]
     df = spark.createDataFrame(rows, SCHEMA)
     order = [F.col("ad_id").asc()]
@@ -137,3 +137,11 @@ def test_null_values_count_as_zero_on_both_paths(spark):
     a = sorted((r["ad_id"], r["running"]) for r in direct.collect())
     b = sorted((r["ad_id"], r["running"]) for r in bucketed.collect())
     assert a == b and a[0] == (1, Decimal(1)) and a[2][1] == Decimal(3)
+
+
+def test_share_is_used_as_written(spark):
+    # The first two ads earn exactly 74.95 % of revenue.
+    df = spark.createDataFrame([(1, Decimal(5000), Decimal(1)), (2, Decimal(2495), Decimal(1)), (3, Decimal(1250), Decimal(1)),
+                                (4, Decimal(1255), Decimal(1))], "ad_id bigint, revenue decimal(38,8), budget decimal(18,4)")
+    kept = lambda share: sorted(r["ad_id"] for r in pareto_cut(df, share).collect())
+    assert kept(0.7495) == [1, 2] and kept(0.7494) == [1]

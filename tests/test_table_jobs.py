@@ -8,11 +8,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.operators.ads import with_ad_kpis
 from adpulse.operators.upsert import CAMPAIGN_UPSERT, PRODUCT_UPSERT, apply_batches, rejected_batches
 from adpulse.plans import table_jobs as J
-from adpulse.schemas import CAMPAIGN_UPDATES, CAMPAIGNS, PRODUCT_UPDATES
+from adpulse.schemas import CAMPAIGN_UPDATES, CAMPAIGNS, PRODUCT_UPDATES, TABLES
 from adpulse.sources.tables import read_table
-from conftest import assert_same_rows, duck_views
+from adpulse.streaming.tables import VersionedTable
+from comparing import assert_same_rows, duck_views
 
 CASES = [
     (J.check_required_values, J.CHECK_REQUIRED_VALUES_SQL),
@@ -20,6 +22,7 @@ CASES = [
     (J.check_references, J.CHECK_REFERENCES_SQL),
     (J.data_quality_summary, J.DATA_QUALITY_SUMMARY_SQL),
     (J.quarantine_adset_facts, J.QUARANTINE_ADSET_FACTS_SQL),
+    (J.cascade_delete_products, J.CASCADE_DELETE_PRODUCTS_SQL),
     (J.cascade_delete_campaigns, J.CASCADE_DELETE_CAMPAIGNS_SQL),
     (J.conform_ad_simulation, J.CONFORM_AD_SIMULATION_SQL),
 ]
@@ -34,10 +37,9 @@ def test_matches_reference_sql(spark, request, which, query, sql):
 
 def test_quarantine_and_clean_rows_partition_the_input(spark, odd_root, tmp_path):
     facts = read_table(spark, odd_root, "adset_simulation")
-    paths = J.quarantine_job(facts, read_table(spark, odd_root, "campaigns"),
+    parts = J.quarantine_job(facts, read_table(spark, odd_root, "campaigns"),
                              read_table(spark, odd_root, "products"), str(tmp_path))
-    clean = spark.read.parquet(paths["clean"]).count()
-    bad = spark.read.parquet(paths["quarantine"]).count()
+    clean, bad = parts.where("clean").count(), parts.where("not clean").count()
     assert clean + bad == facts.count() and bad > 0 and clean > 0
 
 
@@ -136,12 +138,32 @@ def test_rejected_product_batch_reasons(spark):
     assert got == [(2, "null_value"), (3, "negative_value")]
 
 
-def test_upsert_job_logs_applied_batches(spark, odd_root, tmp_path):
-    target = read_table(spark, odd_root, "campaigns")
-    updates = read_table(spark, odd_root, "campaign_updates")
-    first = J.upsert_job(spark, target, updates, CAMPAIGN_UPSERT, str(tmp_path), "campaigns")
-    rows = sorted(first.select("campaign_id", "budget").collect())
-    again = J.upsert_job(spark, first, updates, CAMPAIGN_UPSERT, str(tmp_path / "again"), "campaigns")
-    assert sorted(again.select("campaign_id", "budget").collect()) == rows
-    assert duck_views(odd_root).execute("SELECT count(DISTINCT batch_id) FROM campaign_updates").fetchone()[0] == \
-        spark.read.parquet(str(tmp_path / "campaigns_applied_batches")).select(F.col("batch_id")).distinct().count()
+def test_upsert_job_continues_after_restarts(spark, tmp_path):
+    t0 = dt.datetime(2026, 1, 1)
+    campaigns = "campaign_id long, campaign_name string, budget decimal(18,4), created_at timestamp"
+    target = spark.createDataFrame([(1, "a", Decimal(1), t0), (2, "b", Decimal(2), t0)], campaigns)
+    # Made-up update batches: the second names a campaign twice and is rejected.
+    updates = spark.createDataFrame([(1, "a", Decimal(5), t0), (2, "b", Decimal(7), t0), (2, "b", Decimal(8), t0)],
+                                    "batch_id long, campaign_name string, budget decimal(18,4), received_at timestamp")
+    out = str(tmp_path)
+    rows = lambda df: sorted((r["campaign_name"], int(r["budget"])) for r in df.collect())
+    assert rows(J.upsert_job(spark, target, updates, CAMPAIGN_UPSERT, out, "campaigns")) == [("a", 5), ("b", 2)]
+    assert rows(J.upsert_job(spark, target, updates, CAMPAIGN_UPSERT, out, "campaigns")) == [("a", 5), ("b", 2)]
+    rejected = VersionedTable(spark, f"{out}/campaigns_rejected_batches", J.REJECTED_BATCHES)
+    assert [r["batch_id"] for r in rejected.read().collect()] == [2]
+    # A run that wrote the table but not the list of applied batches is done again.
+    VersionedTable(spark, f"{out}/campaigns", TABLES["campaigns"]).commit(target, 2)
+    more = spark.createDataFrame([(3, "c", Decimal(9), t0)], updates.schema)
+    assert rows(J.upsert_job(spark, target, updates.union(more), CAMPAIGN_UPSERT, out, "campaigns")) == [("a", 5), ("b", 2), ("c", 9)]
+
+
+def test_cascade_delete_of_nothing_keeps_every_fact(spark, small_root):
+    facts = read_table(spark, small_root, "adset_simulation").count()
+    assert J.cascade_delete_campaigns(spark, small_root, []).count() == facts
+    assert J.cascade_delete_products(spark, small_root, []).count() == facts
+
+
+def test_margin_keeps_eight_decimals(spark):
+    rows = spark.createDataFrame([(Decimal("1.0001"), Decimal("1.0001"), Decimal(1), Decimal(1), Decimal(1))],
+                                 "conversions decimal(18,4), aov decimal(18,4), budget decimal(18,4), clicks decimal(18,4), impresions decimal(18,4)")
+    assert with_ad_kpis(rows).first()["margin"] == Decimal("0.00020001")
