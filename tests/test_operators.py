@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from adpulse.operators.ads import ad_kpis
-from adpulse.operators.budget import budget_plan
+from adpulse.operators.budget import budget_plan, rank_by_revenue
 from adpulse.operators.tables import assign_keys, conform_table, rank_by_margin
 from adpulse.plans import ad_reports, kpi_reports, marts, product_reports
 from adpulse.sources.tables import read_table
@@ -85,7 +85,7 @@ def test_bucketed_running_total_windows_rows_by_bucket(spark, odd_root):
 
 
 def test_running_totals_have_one_plan_at_every_size(spark, odd_root):
-    kpis = ad_kpis(read_table(spark, odd_root, "ad_simulation").where(F.col("run_ts").isNotNull()))
+    kpis = ad_reports.every_run_ad_kpis(spark, odd_root)
     shape = lambda n: re.findall(r"Window|Join|Exchange \w+|Aggregate", rank_by_revenue(kpis, ["run_ts"], rows_per_bucket=n)
                                  ._jdf.queryExecution().optimizedPlan().toString())
     assert shape(10) == shape(10_000_000)
