@@ -19,9 +19,11 @@ from adpulse.llm.tokens import in_calls, shared_tokenizer, task_encoder
 from adpulse.llm.work import corpus_table, tokenizer_path
 from adpulse.session import new_work_dir
 
+# Byte-level files tell words apart by case and leading space, so more are worth remembering.
+PRE_TOKENS = 1_000_000
 FILE_COLUMNS = "doc_id long, file_number int, start_in_file long, n_tokens long, tokens array<int>"
 ORC_OPTIONS = {
-    "compression": "zstd",
+    "compression": "snappy",
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
     "orc.create.index": "true",
@@ -41,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], "<u4")
 
     def encode(batches):
-        encoder, shard, start = task_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, start = task_encoder(tokenizer, PRE_TOKENS), TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for run in in_calls(x.as_py() for x in batch["text"]):

@@ -14,6 +14,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -60,7 +61,7 @@ def _split_rule(spec: dict) -> tuple[re.Pattern | None, bool]:
 class TextEncoder:
     """Encodes or counts texts as the library does, without added special tokens."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -68,6 +69,7 @@ class TextEncoder:
         self.library = Tokenizer.from_str(tokenizer_json)
         self.special = [x["content"] for x in spec.get("added_tokens", [])]
         self.pattern, self.lower = _split_rule(spec)
+        self.remembered = remembered
         self.ids: dict[str, bytes] = {}
         self.counts: dict[str, int] = {}
         self.proven: dict[str, int] = {}
@@ -90,7 +92,7 @@ class TextEncoder:
         split = [self.pre_tokens(t) for t in texts]
         met = set().union(*[s for s in split if s])
         new = [s for s in met if s not in known]
-        if len(known) + len(new) > REMEMBERED:
+        if len(known) + len(new) > self.remembered:
             known.clear()
             known.update(self.proven if known is self.counts else {})
             met = set().union(*[s for s in split if s])
@@ -101,7 +103,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
-        packed = lambda ids: np.asarray(ids, "<u4").tobytes()
+        packed = lambda ids: array("I", ids).tobytes()
         for x in self._through(self.ids, texts, packed, b"".join):
             yield np.frombuffer(x, "<u4")
 
@@ -150,11 +152,11 @@ def shared_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def task_encoder(tokenizer: Broadcast) -> TextEncoder:
+def task_encoder(tokenizer: Broadcast, remembered: int = REMEMBERED) -> TextEncoder:
     """This worker process's encoder; it keeps what it has learned from task to task."""
-    key = hash(tokenizer.value)
+    key = hash((tokenizer.value, remembered))
     if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(tokenizer.value)
+        _ENCODERS[key] = TextEncoder(tokenizer.value, remembered)
     return _ENCODERS[key]
 
 
