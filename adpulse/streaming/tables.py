@@ -106,6 +106,9 @@ class PartitionedTable:
             stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
+        if isinstance(self.schema[self.part_col].dataType, T.StringType):
+            # Spark's partition folders hold an empty text as NULL; these keys are never NULL.
+            stored = stored.withColumn(self.part_col, F.coalesce(self.part_col, F.lit("")))
         current = manifest.select(F.col("version").alias("e"), self.part_col)
         return stored.join(current, ["e", self.part_col], "left_semi").select(*[f.name for f in self.schema.fields])
 

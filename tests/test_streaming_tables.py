@@ -109,3 +109,11 @@ def test_latest_run_watch_announces_runs_first_seen_together(spark, tmp_path):
     watch = jobs.latest_run_watch(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"))
     got = sorted(tuple(r) for r in jobs.latest_run_report(watch).collect())
     assert got == [("r2", t1, 1), ("r3", t1, 2), ("r4", t3, 1)]
+
+
+def test_rows_of_an_empty_text_partition_are_kept(spark, tmp_path):
+    schema = T.StructType([T.StructField("run", T.StringType()), T.StructField("n", T.LongType())])
+    table = PartitionedTable(spark, str(tmp_path / "t"), schema, "run")
+    table.upsert(spark.createDataFrame([("", 1), ("a", 2)], schema), ["run"], 0)
+    table.upsert(spark.createDataFrame([("", 3)], schema), ["run"], 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("", 3), ("a", 2)]
