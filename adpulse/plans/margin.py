@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.running import running_totals
-from adpulse.plans.kpi_reports import kpi_adset_by_id
+from adpulse.plans.kpi_reports import kpi_adset_by_id, kpi_campaign
 from adpulse.plans.marts import enrich, mart_adset, mart_campaign
-from adpulse.plans.kpi_reports import kpi_campaign
 from adpulse.session import new_work_dir
 from adpulse.sources.sinks import write_parquet
 from adpulse.sources.tables import read_table, require_rows
