@@ -17,10 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Chunk lengths in bytes. Before the usual length a boundary needs six zero bits, after it four,
-# which keeps most chunks near that length.
-SHORTEST, USUAL, LONGEST = 16, 32, 128
-STRICT_BITS, LOOSE_BITS = 6, 4
+# Shortest, usual and longest chunk in bytes, and the zero bits that a boundary needs before and after
+# the usual length, which keeps most chunks near it. A text's first bytes are cut finer, so that short
+# texts have several chunks too.
+CHUNKS = (16, 32, 128, 6, 4)
+FIRST_CHUNKS, FIRST_BYTES = (4, 8, 32, 4, 2), 256
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
 ROWS_AT_ONCE = 500
 _DIGITS = 10  # hexadecimal digits per chunk: eight of digest, two of length
@@ -34,22 +35,27 @@ def gear_hashes(data: bytes) -> np.ndarray:
     return hashes
 
 
-def chunk_ends(data: bytes) -> list[int]:
-    hashes = gear_hashes(data)
-    loose = (np.flatnonzero(hashes < 1 << (32 - LOOSE_BITS)) + 1)
-    strict = loose[hashes[loose - 1] < 1 << (32 - STRICT_BITS)].tolist()
-    loose, ends, start = loose.tolist(), [], 0
-    strict.append(len(data))
-    loose.append(len(data))
-    while start < len(data):
-        end = strict[bisect_left(strict, min(start + SHORTEST, len(data)))]
-        if end > start + USUAL:
-            end = min(start + LONGEST, loose[bisect_left(loose, min(start + USUAL, len(data)))])
+def _ends(hashes: np.ndarray, start: int, stop: int, lengths: tuple[int, int, int, int, int]) -> list[int]:
+    """The ends of the chunks from ``start`` on, up to the first that reaches ``stop``."""
+    shortest, usual, longest, strict_bits, loose_bits = lengths
+    loose = np.flatnonzero(hashes < 1 << (32 - loose_bits)) + 1
+    strict = [*loose[hashes[loose - 1] < 1 << (32 - strict_bits)].tolist(), len(hashes)]
+    loose, ends = [*loose.tolist(), len(hashes)], []
+    while start < stop:
+        end = strict[bisect_left(strict, min(start + shortest, len(hashes)))]
+        if end > start + usual:
+            end = min(start + longest, loose[bisect_left(loose, min(start + usual, len(hashes)))])
         ends.append(end)
         start = end
     return ends
 
 
+def chunk_ends(data: bytes) -> list[int]:
+    hashes = gear_hashes(data)
+    first = _ends(hashes[:FIRST_BYTES + FIRST_CHUNKS[2]], 0, min(FIRST_BYTES, len(data)), FIRST_CHUNKS)
+    return first + _ends(hashes, first[-1], len(data), CHUNKS)
+
+
 @lru_cache(maxsize=8)
 def fingerprint(text: str) -> str:
     """Ten hexadecimal digits per distinct chunk, in ascending order; empty for an empty text."""

@@ -102,6 +102,12 @@ def test_fingerprints_notice_edits_and_survive_shifts(spark):
     assert chunk_prints.gear_hashes(data).tolist() == slow and chunk_prints.chunk_ends(data)[-1] == len(data)
 
 
+def test_short_texts_share_chunks_with_their_start():
+    shares = [chunk_prints.contained(*map(chunk_prints.fingerprint, (text, text[:30] + "x" * 30)))
+              for text in (" ".join(map(str, np.random.default_rng(i).integers(0, 5000, 20)))[:60] for i in range(50))]
+    assert np.mean(shares) > 0.25 and max(shares) <= 0.5
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="home"><header><h1>Site</h1></header>
 <div id="cookie-notice"><p>We use cookies on this page to make it work for you.</p></div><nav><ul><li><a href="/">Home</a></ul></nav>
 %s<aside><p>A long text about something else that stands in the sidebar.</p></aside>
