@@ -13,6 +13,7 @@ from adpulse.schemas import TABLES
 # Columns that default to 0 when a batch omits them, per table.
 ZERO_DEFAULTS = {
     "campaigns": ["budget"],
+    "campaign_updates": ["budget"],
     "adset_simulation": ["budget", "cpc", "cvr", "aov", "clicks", "conversions", "revenue", "margin"],
 }
 CLOCK_COLUMN = "created_at"

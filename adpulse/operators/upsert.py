@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.operators.tables import assign_keys
+from adpulse.operators.tables import assign_keys, conform_table
 
 
 @dataclass(frozen=True)
@@ -35,17 +35,19 @@ class UpsertSpec:
     required: list[str]      # a NULL here rejects the batch
     non_negative: list[str]  # a negative value here rejects the batch
     columns: list[str]       # target columns, in order
+    updates: str             # table whose schema types the batches
 
 
 CAMPAIGN_UPSERT = UpsertSpec(
     key="campaign_name", id_col="campaign_id", values=["budget"],
     required=["campaign_name", "budget"], non_negative=[],
-    columns=["campaign_id", "campaign_name", "budget", "created_at"])
+    columns=["campaign_id", "campaign_name", "budget", "created_at"], updates="campaign_updates")
 
 PRODUCT_UPSERT = UpsertSpec(
     key="sku", id_col="product_id", values=["product_name", "sale_price", "unit_cost"],
     required=["sku", "product_name", "sale_price", "unit_cost"], non_negative=["sale_price", "unit_cost"],
-    columns=["product_id", "sku", "product_name", "sale_price", "unit_cost", "created_at"])
+    columns=["product_id", "sku", "product_name", "sale_price", "unit_cost", "created_at"],
+    updates="product_updates")
 
 REPEATED_KEY = "repeated_key"
 NULL_VALUE = "null_value"
@@ -74,7 +76,12 @@ def rejected_batches(updates: DataFrame, spec: UpsertSpec) -> DataFrame:
 
 def apply_batches(target: DataFrame, updates: DataFrame, spec: UpsertSpec,
                   now: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Return (new target, rejected batches) after applying every batch in order."""
+    """Return (new target, rejected batches) after applying every batch in order.
+
+    Batches are typed first: a campaign batch without budgets sets them to 0, any other missing
+    column counts as NULL.
+    """
+    updates = conform_table(updates, spec.updates)
     rejected = rejected_batches(updates, spec)
     good = updates.join(rejected.select("batch_id"), "batch_id", "left_anti")
     latest = F.max_by(F.struct(*[F.col(c) for c in spec.values]), F.col("batch_id"))

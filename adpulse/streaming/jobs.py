@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from adpulse.operators.ads import ad_kpis, top_ads
 from adpulse.operators.budget import PLAN_COLUMNS, budget_plan
-from adpulse.operators.kpis import by_id_measures, six_totals
+from adpulse.operators.kpis import by_id_measures, roll_up, six_totals
 from adpulse.operators.products import line_revenue, utc_date, utc_hour_start
 from adpulse.operators.quality import classify_facts
 from adpulse.operators.upsert import UpsertSpec, apply_batches
@@ -54,15 +54,15 @@ def _run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, wait:
 
 
 def _foreach(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None,
-             wait: bool, mode: str = "append"):
-    """Run ``fn`` on each micro-batch, which is kept in memory while ``fn`` reads it several times."""
+             wait: bool, keep: bool = True):
+    """Run ``fn`` on each micro-batch; with ``keep`` it stays in memory while ``fn`` reads it several times."""
     def each(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
             fn(batch, epoch)
         finally:
             batch.unpersist()
-    return _run(df.writeStream.outputMode(mode).foreachBatch(each), checkpoint, trigger, wait)
+    return _run(df.writeStream.foreachBatch(each if keep else fn), checkpoint, trigger, wait)
 
 
 # ------------------------------------------------------------------ campaign KPIs per run
@@ -80,21 +80,22 @@ def adset_kpis_by_run(spark: SparkSession, source_dir: str, out_dir: str, checkp
                       max_files_per_trigger: int | None = None) -> PartitionedTable:
     """Keep campaign KPIs per run current as ad-set fact rows arrive, late loads included.
 
-    Running totals live in the streaming state store (no watermark, so late
-    rows always count); every micro-batch upserts the changed (run, campaign)
-    rows into the result table.
+    Every micro-batch is summed on its own and added to the stored totals of
+    the runs its rows belong to. Late rows always count, and no other state
+    is kept.
     """
     facts = read_stream(spark, source_dir, "adset_simulation", max_files_per_trigger)
     facts = facts.where(F.col("run_ts").isNotNull() & F.col("campaign_id").isNotNull()
                         & F.col("adset_name").isNotNull())
-    totals = six_totals(by_id_measures(facts), ["run_ts", "campaign_id"])
+    keys = ["run_ts", "campaign_id"]
     # Partitioned by run: a micro-batch rewrites only the runs its rows belong to.
     result = PartitionedTable(spark, f"{out_dir}/kpi_campaign_by_run", KPI_BY_RUN_SCHEMA, "run_ts")
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        result.upsert(with_schema(batch, KPI_BY_RUN_SCHEMA), ["run_ts", "campaign_id"], epoch)
+    def add(batch: DataFrame, epoch: int) -> None:
+        totals = with_schema(six_totals(by_id_measures(batch), keys), KPI_BY_RUN_SCHEMA)
+        result.update(totals, epoch, lambda stored, new: roll_up(stored.unionByName(new), keys))
 
-    _foreach(totals, merge, checkpoint, trigger, wait, mode="update")
+    _foreach(facts, add, checkpoint, trigger, wait, keep=False)
     return result
 
 
@@ -107,44 +108,38 @@ def ads_snapshot(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
                  trigger: dict | None = None, wait: bool = True, max_files_per_trigger: int | None = None) -> dict:
     """Republish the ad KPI snapshot, top five and budget plan as new ad rows arrive.
 
-    The rows of the newest run seen so far are kept (a newer run replaces
-    them; late rows of that run are added; rows of older runs are ignored),
-    and the three published tables are recomputed from them each time.
+    The KPIs of the newest run seen so far are kept: a newer run replaces
+    them, new rows of that run are appended, rows of older runs are ignored.
+    The top five and the plan depend on the whole run and are made anew.
     """
     ads = read_stream(spark, source_dir, "ad_simulation", max_files_per_trigger) \
         .where(F.col("run_ts").isNotNull()).select(*AD_COLUMNS)
-    # New rows of the newest run are appended per epoch; nothing already stored is rewritten.
-    rows = AppendedRows(spark, f"{out_dir}/latest_run_rows", AD_RAW_SCHEMA, "run_ts")
     empty_kpis = ad_kpis(spark.createDataFrame([], AD_RAW_SCHEMA))
-    published = {
-        "snap_ads_kpis": VersionedTable(spark, f"{out_dir}/snap_ads_kpis", empty_kpis.schema),
+    snapshot = AppendedRows(spark, f"{out_dir}/snap_ads_kpis", empty_kpis.schema)
+    derived = {
         "snap_ads_top5": VersionedTable(spark, f"{out_dir}/snap_ads_top5", empty_kpis.schema),
         "snap_budget_plan": VersionedTable(spark, f"{out_dir}/snap_budget_plan",
                                            budget_plan(empty_kpis).select(*PLAN_COLUMNS).schema),
     }
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        if rows.is_committed(epoch) and all(t.is_committed(epoch) for t in published.values()):
+        if snapshot.is_committed(epoch) and all(t.is_committed(epoch) for t in derived.values()):
             return
         batch_max = batch.agg(F.max("run_ts")).first()[0]
         if batch_max is None:
             return
-        current_run = rows.current(before=epoch)
+        current_run = snapshot.current(before=epoch)
         if current_run is not None and batch_max < current_run:
             return  # only rows of older runs: the snapshot stays as it is
         latest = batch_max if current_run is None or batch_max > current_run else current_run
-        rows.append(batch.where(F.col("run_ts") == F.lit(latest)), latest, epoch)
-        kpis = ad_kpis(rows.read_partition(latest, upto=epoch)).persist()
-        try:
-            run_concurrently([
-                lambda: published["snap_ads_kpis"].replace(kpis, epoch),
-                lambda: published["snap_ads_top5"].replace(top_ads(kpis), epoch),
-                lambda: published["snap_budget_plan"].replace(budget_plan(kpis).select(*PLAN_COLUMNS), epoch)])
-        finally:
-            kpis.unpersist()
+        snapshot.append(ad_kpis(batch.where(F.col("run_ts") == F.lit(latest))), latest, epoch)
+        kpis = snapshot.read(before=epoch + 1)
+        run_concurrently([
+            lambda: derived["snap_ads_top5"].replace(top_ads(kpis), epoch),
+            lambda: derived["snap_budget_plan"].replace(budget_plan(kpis).select(*PLAN_COLUMNS), epoch)])
 
     _foreach(ads, refresh, checkpoint, trigger, wait)
-    return published
+    return {"snap_ads_kpis": snapshot, **derived}
 
 
 # ------------------------------------------------------------------ upserts of arriving batches
@@ -244,18 +239,21 @@ def _hourly(sales: DataFrame, hour: F.Column) -> DataFrame:
 def sales_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                  trigger: dict | None = None, wait: bool = True,
                  max_files_per_trigger: int | None = None) -> HourlySales:
-    """Hourly sales per product by sale time; late lines update hours already written."""
+    """Hourly sales per product by sale time; late lines are added to hours already written."""
     sales = read_stream(spark, source_dir, "sale_records", max_files_per_trigger) \
         .where(F.col("product_id").isNotNull())
-    hourly = _hourly(sales, utc_hour_start("sold_at"))
     # Partitioned by sale date: late lines rewrite only the days they fall in.
     result = HourlySales(spark, f"{out_dir}/sales_hourly")
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        rows = with_schema(batch, HOURLY_SCHEMA).withColumn("sale_date", utc_date("hour_start"))
-        result.table.upsert(rows, ["sale_date", "product_id", "hour_start"], epoch)
+    def total(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return with_schema(stored.unionByName(new).groupBy("sale_date", "product_id", "hour_start").agg(
+            *[F.sum(c).alias(c) for c in ("lines", "units", "revenue")]), HOURLY_STORED)
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        hourly = with_schema(_hourly(batch, utc_hour_start("sold_at")), HOURLY_SCHEMA)
+        result.table.update(hourly.withColumn("sale_date", utc_date("hour_start")), epoch, total)
 
-    _foreach(hourly, merge, checkpoint, trigger, wait, mode="update")
+    _foreach(sales, add, checkpoint, trigger, wait, keep=False)
     return result
 
 

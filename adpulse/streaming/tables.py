@@ -6,16 +6,29 @@ Readers use the newest committed version. When a restarted query replays an
 epoch, the version is rewritten with the same content and the commit record
 is the same, so nothing is lost or counted twice. Each version is read back
 from Parquet, which also keeps lineage short.
+
+A running job removes versions that it wrote itself once KEPT_VERSIONS newer
+ones are committed. Versions of earlier runs stay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+KEPT_VERSIONS = 3
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class VersionedTable:
     """A table written by one streaming query; the commit log is read once, then tracked."""
 
@@ -24,6 +37,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self._epochs: set[int] | None = None
+        self._made: dict[int, str] = {}
 
     def committed_epochs(self) -> list[int]:
         if self._epochs is None:
@@ -54,11 +68,15 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, epoch: int) -> None:
         """Write ``df`` as the version of ``epoch`` and record it."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.path}/v={epoch}")
+        folder = f"{self.path}/v={epoch}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(folder)
         marker = self.spark.createDataFrame([(int(epoch),)], "epoch long")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/e={epoch}")
         self.committed_epochs()
         self._epochs.add(int(epoch))
+        self._made[epoch] = folder
+        while len(self._made) > KEPT_VERSIONS:
+            _remove(self.spark, self._made.pop(min(self._made)))
 
     def upsert(self, updates: DataFrame, keys: list[str], epoch: int) -> None:
         """Replace the rows of ``keys`` present in ``updates`` and add the new ones."""
@@ -80,13 +98,11 @@ def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 class PartitionedTable:
     """A keyed result table whose micro-batches rewrite only the partitions they touch.
 
-    Rows live under ``<path>/e=<epoch>/<part>=<value>``: each epoch writes new
-    versions of the partitions its updates fall in, then records a manifest
-    (partition value -> epoch of its current version) under ``_manifest``.
-    The manifest is small (one row per partition) and is the commit: readers
-    scan the base folder and keep only the (epoch, partition) pairs it lists,
-    which Spark turns into partition pruning. A replayed epoch rewrites the
-    same partitions from the same earlier versions.
+    An epoch writes new versions of the partitions its rows fall in to
+    ``<path>/e=<epoch>/p=<checksum of the partition value>`` and then commits a
+    manifest with the epoch of each partition's current version. Reads open the
+    folders that the manifest names and list no others. The manifest has one
+    short row per partition (a run or a day), so the driver can hold it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_col: str):
@@ -95,82 +111,92 @@ class PartitionedTable:
         self.schema = schema
         self.part_col = part_col
         self._manifests = VersionedTable(spark, f"{self.path}/_manifest", T.StructType([
-            T.StructField(part_col, schema[part_col].dataType), T.StructField("version", T.LongType())]))
+            T.StructField("p", T.StringType()), T.StructField("version", T.LongType())]))
+        self._made: set[str] = set()
+        self._replaced: list[list[str]] = []
 
-    def _stored_schema(self) -> T.StructType:
-        data = [f for f in self.schema.fields if f.name != self.part_col]
-        return T.StructType(data + [T.StructField("e", T.LongType()), self.schema[self.part_col]])
+    def _current(self, before: int | None = None) -> dict[str, str]:
+        """The folder of each partition's current version."""
+        return {r["p"]: self._folder(r["p"], r["version"]) for r in self._manifests.read(before).collect()}
 
-    def _rows(self, manifest: DataFrame) -> DataFrame:
-        try:
-            stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except AnalysisException:
+    def _folder(self, partition: str, version: int) -> str:
+        return f"{self.path}/e={version}/p={partition}"
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        if isinstance(self.schema[self.part_col].dataType, T.StringType):
-            # Spark's partition folders hold an empty text as NULL; these keys are never NULL.
-            stored = stored.withColumn(self.part_col, F.coalesce(self.part_col, F.lit("")))
-        current = manifest.select(F.col("version").alias("e"), self.part_col)
-        return stored.join(current, ["e", self.part_col], "left_semi").select(*[f.name for f in self.schema.fields])
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self, before: int | None = None) -> DataFrame:
-        if self._manifests.latest_epoch(before) is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self._rows(self._manifests.read(before))
+        return self._rows([*self._current(before).values()])
 
-    def upsert(self, updates: DataFrame, keys: list[str], epoch: int) -> None:
-        """Replace rows with the keys of ``updates`` (keys include the partition column)."""
+    def update(self, rows: DataFrame, epoch: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Make ``merge(stored, rows)`` the content of the partitions that ``rows`` fall in.
+
+        ``stored`` holds those partitions as of before ``epoch``, so a replayed epoch gives the same result.
+        """
         if self._manifests.is_committed(epoch):
             return
-        manifest = self._manifests.read(before=epoch)
-        touched = updates.select(self.part_col).distinct()
-        current = self._rows(manifest.join(touched, self.part_col, "left_semi")) \
-            if self._manifests.latest_epoch(epoch) is not None else self.spark.createDataFrame([], self.schema)
-        kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*[f.name for f in self.schema.fields]))
-        merged.write.mode("overwrite").partitionBy(self.part_col).parquet(f"{self.path}/e={epoch}")
-        fresh = touched.withColumn("version", F.lit(int(epoch)).cast("long"))
-        self._manifests.commit(manifest.join(touched, self.part_col, "left_anti").unionByName(fresh), epoch)
+        partition = F.coalesce(F.md5(F.col(self.part_col).cast("string").cast("binary")), F.lit("null"))
+        rows = rows.persist()
+        try:
+            touched = [r["p"] for r in rows.select(partition.alias("p")).distinct().collect()]
+            current = self._current(before=epoch)
+            replaced = [current[p] for p in touched if p in current]
+            merged = merge(self._rows(replaced), rows).select(*[f.name for f in self.schema.fields])
+            merged.withColumn("p", partition).write.mode("overwrite").partitionBy("p").parquet(f"{self.path}/e={epoch}")
+        finally:
+            rows.unpersist()
+        fresh = self.spark.createDataFrame([(p, int(epoch)) for p in touched], self._manifests.schema)
+        kept = self._manifests.read(before=epoch).where(~F.col("p").isin(touched))
+        self._manifests.commit(kept.unionByName(fresh), epoch)
+        # The newest manifests need what was replaced after them.
+        self._replaced.append([folder for folder in replaced if folder in self._made])
+        self._made.update(self._folder(p, epoch) for p in touched)
+        if len(self._replaced) >= KEPT_VERSIONS:
+            for folder in self._replaced.pop(0):
+                _remove(self.spark, folder)
+                self._made.discard(folder)
 
 
 class AppendedRows:
-    """Rows appended once per epoch, partitioned by one column, plus a small state per epoch.
+    """The rows of the current group (such as the newest run), appended once per epoch.
 
-    Epoch ``e`` writes only its own rows to ``<path>/e=<e>/<part>=<value>`` and
-    then commits a one-row state (here: the partition value that is current).
-    Epochs commit in order, so every epoch folder at or below the last
-    committed epoch is committed; a crashed epoch is rewritten by its replay
-    before any later one runs.
+    Epoch ``e`` writes only its own rows to ``<path>/e=<e>`` and then commits a
+    one-row state: the current group and the epoch it began with. Reads open
+    the committed folders from that epoch on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_col: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.part_col = part_col
         self._state = VersionedTable(spark, f"{self.path}/_state", T.StructType(
-            [T.StructField("current", schema[part_col].dataType)]))
+            [T.StructField("current", T.StringType()), T.StructField("since", T.LongType())]))
+
+    def _newest(self, before: int | None) -> tuple[str | None, int | None]:
+        row = self._state.read(before).first()
+        return (row["current"], row["since"]) if row else (None, None)
 
-    def current(self, before: int | None = None):
-        rows = self._state.read(before).collect() if self._state.latest_epoch(before) is not None else []
-        return rows[0]["current"] if rows else None
+    def current(self, before: int | None = None) -> str | None:
+        return self._newest(before)[0]
 
     def is_committed(self, epoch: int) -> bool:
         return self._state.is_committed(epoch)
 
-    def append(self, rows: DataFrame, current, epoch: int) -> None:
+    def append(self, rows: DataFrame, current: str, epoch: int) -> None:
+        """Add ``rows``, which belong to the group ``current``; another group than before starts anew."""
         if self._state.is_committed(epoch):
             return
-        cols = [f.name for f in self.schema.fields]
-        rows.select(*cols).write.mode("overwrite").partitionBy(self.part_col).parquet(f"{self.path}/e={epoch}")
-        state = self.spark.createDataFrame([(current,)], self._state.schema)
-        self._state.commit(state, epoch)
-
-    def read_partition(self, value, upto: int | None = None) -> DataFrame:
-        last = self._state.latest_epoch(None if upto is None else upto + 1)
-        if last is None:
+        group, since = self._newest(before=epoch)
+        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.path}/e={epoch}")
+        state = [(current, since if group == current else int(epoch))]
+        self._state.commit(self.spark.createDataFrame(state, self._state.schema), epoch)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the group that is current, or was before epoch ``before``."""
+        since = self._newest(before)[1]
+        epochs = [e for e in self._state.committed_epochs() if since is not None and e >= since and (before is None or e < before)]
+        if not epochs:
             return self.spark.createDataFrame([], self.schema)
-        data = [f for f in self.schema.fields if f.name != self.part_col]
-        stored = T.StructType(data + [T.StructField("e", T.LongType()), self.schema[self.part_col]])
-        rows = self.spark.read.schema(stored).parquet(self.path)
-        rows = rows.where((F.col(self.part_col) == F.lit(value)) & (F.col("e") <= F.lit(last)))
-        return rows.select(*[f.name for f in self.schema.fields])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/e={e}" for e in epochs])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from adpulse.streaming.tables import PartitionedTable, VersionedTable
+from adpulse.streaming.tables import AppendedRows, PartitionedTable, VersionedTable
 
 SCHEMA = "part string, k long, v long"
 STRUCT = T.StructType([T.StructField("part", T.StringType()), T.StructField("k", T.LongType()),
@@ -42,36 +42,55 @@ def test_replay_after_a_lost_commit_gives_the_same_version(spark, tmp_path):
     assert _rows(fresh.read()) == [("a", 1, 11)]
 
 
-def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_path):
-    schema = STRUCT
-    t = PartitionedTable(spark, str(tmp_path / "p"), schema, "part")
-    t.upsert(spark.createDataFrame([("a", 1, 10), ("b", 2, 20)], SCHEMA), ["part", "k"], 0)
-    t.upsert(spark.createDataFrame([("b", 2, 21), ("c:1", 3, 30)], SCHEMA), ["part", "k"], 1)
-    assert _rows(t.read()) == [("a", 1, 10), ("b", 2, 21), ("c:1", 3, 30)]
-    assert not (tmp_path / "p" / "e=1" / "part=a").exists()
-    assert (tmp_path / "p" / "e=1" / "part=b").exists()
+def _replace(stored, new):
+    return stored.join(new, ["part", "k"], "left_anti").unionByName(new)
+
+
+def test_partitioned_update_reads_and_rewrites_only_touched_partitions(spark, tmp_path):
+    t = PartitionedTable(spark, str(tmp_path / "p"), STRUCT, "part")
+    t.update(spark.createDataFrame([("a", 1, 10), ("b", 2, 20)], SCHEMA), 0, _replace)
+    read = []
+
+    def replace(stored, new):
+        read.extend(stored.inputFiles())
+        return _replace(stored, new)
+    t.update(spark.createDataFrame([("b", 2, 21), ("c:1", 3, 30)], SCHEMA), 1, replace)
+    t.update(spark.createDataFrame([("b", 4, 40)], SCHEMA), 2, replace)
+    assert _rows(t.read()) == [("a", 1, 10), ("b", 2, 21), ("b", 4, 40), ("c:1", 3, 30)]
+    assert len(list((tmp_path / "p" / "e=1").glob("p=*"))) == 2 and len(list((tmp_path / "p" / "e=2").glob("p=*"))) == 1
+    # Each update read one version of "b", the one that was current.
+    assert {f.split("/")[-3] for f in read} == {"e=0", "e=1"} and len({f.split("/")[-2] for f in read}) == 1
     assert _rows(t.read(before=1)) == [("a", 1, 10), ("b", 2, 20)]
-    replay = PartitionedTable(spark, str(tmp_path / "p"), schema, "part")
-    replay.upsert(spark.createDataFrame([("b", 2, 21), ("c:1", 3, 30)], SCHEMA), ["part", "k"], 1)
-    assert _rows(replay.read()) == [("a", 1, 10), ("b", 2, 21), ("c:1", 3, 30)]
+    replay = PartitionedTable(spark, str(tmp_path / "p"), STRUCT, "part")
+    replay.update(spark.createDataFrame([("b", 4, 40)], SCHEMA), 2, _replace)
+    assert _rows(replay.read()) == _rows(t.read())
+
+
+def test_replaced_versions_of_the_same_run_are_removed(spark, tmp_path):
+    earlier = PartitionedTable(spark, str(tmp_path / "p"), STRUCT, "part")
+    earlier.update(spark.createDataFrame([("a", 0, 0), ("b", 0, 0)], SCHEMA), 0, _replace)
+    t = PartitionedTable(spark, str(tmp_path / "p"), STRUCT, "part")
+    for epoch in range(1, 7):
+        t.update(spark.createDataFrame([("a", epoch, epoch)], SCHEMA), epoch, _replace)
+    assert _rows(t.read()) == [("a", e, e) for e in range(7)] + [("b", 0, 0)]
+    assert _rows(t.read(before=5)) == [("a", e, e) for e in range(5)] + [("b", 0, 0)]
+    left = {f.parent.name for f in (tmp_path / "p").glob("e=*/p=*")}
+    assert left == {"e=0", "e=4", "e=5", "e=6"}
 
 
 def test_appended_rows_keep_only_committed_epochs(spark, tmp_path):
-    from adpulse.streaming.tables import AppendedRows
-    t = AppendedRows(spark, str(tmp_path / "a"), STRUCT, "part")
+    t = AppendedRows(spark, str(tmp_path / "a"), STRUCT)
     t.append(spark.createDataFrame([("r1", 1, 10)], SCHEMA), "r1", 0)
     t.append(spark.createDataFrame([("r1", 2, 20)], SCHEMA), "r1", 1)
     # Epoch 2 wrote its rows but crashed before committing.
-    spark.createDataFrame([(3, 30, 2, "r2")], "k long, v long, e long, part string") \
-        .write.mode("overwrite").partitionBy("part").parquet(str(tmp_path / "a" / "e=2"))
-    fresh = AppendedRows(spark, str(tmp_path / "a"), STRUCT, "part")
+    spark.createDataFrame([("r2", 3, 30)], SCHEMA).write.parquet(str(tmp_path / "a" / "e=2"))
+    fresh = AppendedRows(spark, str(tmp_path / "a"), STRUCT)
     assert fresh.current() == "r1"
-    assert _rows(fresh.read_partition("r1")) == [("r1", 1, 10), ("r1", 2, 20)]
-    assert _rows(fresh.read_partition("r2")) == []
+    assert _rows(fresh.read()) == [("r1", 1, 10), ("r1", 2, 20)]
     fresh.append(spark.createDataFrame([("r2", 3, 30)], SCHEMA), "r2", 2)
     assert fresh.current() == "r2" and fresh.current(before=2) == "r1"
-    assert _rows(fresh.read_partition("r2")) == [("r2", 3, 30)]
-    assert _rows(fresh.read_partition("r1", upto=0)) == [("r1", 1, 10)]
+    assert _rows(fresh.read()) == [("r2", 3, 30)]
+    assert _rows(fresh.read(before=1)) == [("r1", 1, 10)]
 
 
 def test_upsert_stream_is_the_same_in_one_micro_batch(spark, odd_root, tmp_path):
@@ -111,9 +130,9 @@ def test_latest_run_watch_announces_runs_first_seen_together(spark, tmp_path):
     assert got == [("r2", t1, 1), ("r3", t1, 2), ("r4", t3, 1)]
 
 
-def test_rows_of_an_empty_text_partition_are_kept(spark, tmp_path):
+def test_rows_of_empty_and_null_partitions_are_kept(spark, tmp_path):
     schema = T.StructType([T.StructField("run", T.StringType()), T.StructField("n", T.LongType())])
     table = PartitionedTable(spark, str(tmp_path / "t"), schema, "run")
-    table.upsert(spark.createDataFrame([("", 1), ("a", 2)], schema), ["run"], 0)
-    table.upsert(spark.createDataFrame([("", 3)], schema), ["run"], 1)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("", 3), ("a", 2)]
+    table.update(spark.createDataFrame([("", 1), ("a", 2), (None, 4)], schema), 0, lambda stored, new: new)
+    table.update(spark.createDataFrame([("", 3)], schema), 1, lambda stored, new: new)
+    assert sorted((str(r["run"]), r["n"]) for r in table.read().collect()) == [("", 3), ("None", 4), ("a", 2)]

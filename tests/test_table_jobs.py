@@ -166,3 +166,13 @@ def test_margin_keeps_eight_decimals(spark):
     rows = spark.createDataFrame([(Decimal("1.0001"), Decimal("1.0001"), Decimal(1), Decimal(1), Decimal(1))],
                                  "conversions decimal(18,4), aov decimal(18,4), budget decimal(18,4), clicks decimal(18,4), impresions decimal(18,4)")
     assert with_ad_kpis(rows).first()["margin"] == Decimal("0.00020001")
+
+
+def test_update_batches_are_typed_first(spark):
+    from adpulse.operators.upsert import CAMPAIGN_UPSERT, apply_batches
+    target = spark.createDataFrame([(1, "one", None, None)], TABLES["campaigns"])
+    texts = spark.createDataFrame([("1", "one", "2.5"), ("2", "two", "7")], "batch_id string, campaign_name string, budget string")
+    table, rejected = apply_batches(target, texts, CAMPAIGN_UPSERT)
+    assert {(r["campaign_id"], str(r["budget"])) for r in table.collect()} == {(1, "2.5000"), (2, "7.0000")} and rejected.isEmpty()
+    table, _ = apply_batches(target, texts.drop("budget"), CAMPAIGN_UPSERT)
+    assert {r["budget"] for r in table.collect()} == {0}
