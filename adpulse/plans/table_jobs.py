@@ -80,7 +80,7 @@ def quarantine_job(facts: DataFrame, campaigns: DataFrame, products: DataFrame,
 
 def quarantine_adset_facts(spark: SparkSession, root: str) -> DataFrame:
     """Split the facts into clean and quarantined rows; returns the quarantined rows."""
-    out_dir = new_work_dir(spark, "quarantine")
+    out_dir = f"{new_work_dir(spark, 'quarantine')}/facts"
     classified = quarantine_job(read_table(spark, root, "adset_simulation"), read_table(spark, root, "campaigns"),
                                 read_table(spark, root, "products"), out_dir)
     return classified.where("not clean").select(*ADSET_COLUMNS, "reason")
@@ -147,7 +147,7 @@ def conformed_schema() -> T.StructType:
 
 def conform_ad_simulation(spark: SparkSession, root: str) -> DataFrame:
     """The typed ad table, written partitioned by run and read back."""
-    path = conform_ads_job(read_table(spark, root, "ad_simulation"), new_work_dir(spark, "conformed-ads"))
+    path = conform_ads_job(read_table(spark, root, "ad_simulation"), f"{new_work_dir(spark, 'conformed-ads')}/ads")
     return spark.read.schema(conformed_schema()).parquet(path).select(*CONFORMED_COLUMNS)
 
 

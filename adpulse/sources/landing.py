@@ -44,7 +44,7 @@ def extract_tables(spark: SparkSession, root: str, landing_dir: str,
         try:
             src = read_table(spark, root, name)
             path = f"{landing_dir}/{name}"
-            src.write.mode("overwrite").parquet(path)
+            src.write.parquet(path)
             count = spark.read.schema(TABLES[name]).parquet(path).count()
             return Landed(name, "ok", count)
         except Exception as exc:  # a failed table is reported, not fatal

@@ -3,10 +3,14 @@
 CSV follows spreadsheet conventions: a header row, text with commas or
 quotes quoted with doubled quotes, leading and trailing spaces kept, NULL as
 an empty field. Decimals are written in plain notation (never ``1.2E7``).
+
+Nothing is written over: a path that exists already is an error.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +28,7 @@ MEASURE_TYPES = (T.DecimalType, T.DoubleType, T.FloatType)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -34,7 +38,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write CSV with a header; ``single_file`` gathers a small report into one part file."""
     out = df.repartition(1) if single_file else df  # only the writing runs in one task
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -87,6 +91,9 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace catalog table ``name`` by ``df``, stored as Parquet at ``path``."""
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    """Point catalog table ``name`` to ``df``, stored as Parquet in a new folder under ``path``.
+
+    Files of the table that it replaces stay, so running readers can finish.
+    """
+    df.write.mode("overwrite").format("parquet").option("path", f"{path}/{uuid.uuid4().hex[:12]}").saveAsTable(name)
     return df.sparkSession.table(name)

@@ -1,11 +1,11 @@
 """Result tables that streaming jobs update once per micro-batch, exactly once.
 
-A micro-batch (epoch) writes a complete new version of the table to
-``<path>/v=<epoch>`` and then records the epoch under ``<path>/_commits``.
-Readers use the newest committed version. When a restarted query replays an
-epoch, the version is rewritten with the same content and the commit record
-is the same, so nothing is lost or counted twice. Each version is read back
-from Parquet, which also keeps lineage short.
+A micro-batch (epoch) writes a complete new version of the table to a new
+folder and then records epoch and folder under ``<path>/_commits``. Readers
+use the newest committed version. When a restarted query replays an epoch, it
+writes another folder, and the record added last counts, so nothing is lost or
+counted twice and no file is ever written over. Each version is read back from
+Parquet, which also keeps lineage short.
 
 A running job removes versions that it wrote itself once KEPT_VERSIONS newer
 ones are committed. Versions of earlier runs stay.
@@ -13,6 +13,7 @@ ones are committed. Versions of earlier runs stay.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,11 @@ from pyspark.sql import types as T
 
 
 KEPT_VERSIONS = 3
+COMMIT = "epoch long, attempt long, folder string"
+
+
+def _new_folder(name: str) -> str:
+    return f"{name}-{uuid.uuid4().hex[:12]}"
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
@@ -36,21 +42,20 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._epochs: set[int] | None = None
-        self._made: dict[int, str] = {}
+        self._log: dict[int, tuple[int, str]] | None = None  # attempt and folder that count for each epoch
+        self._made: list[str] = []
 
-    def committed_epochs(self) -> list[int]:
-        if self._epochs is None:
+    def _commits(self) -> dict[int, tuple[int, str]]:
+        if self._log is None:
             try:
-                rows = self.spark.read.schema("epoch long").json(f"{self.path}/_commits").select("epoch").collect()
-                self._epochs = {r["epoch"] for r in rows}
+                rows = self.spark.read.schema(COMMIT).json(f"{self.path}/_commits").collect()
             except AnalysisException:
-                self._epochs = set()
-        return sorted(self._epochs)
+                rows = []
+            self._log = {r["epoch"]: (r["attempt"], r["folder"]) for r in sorted(rows)}
+        return self._log
 
     def latest_epoch(self, before: int | None = None) -> int | None:
-        epochs = [e for e in self.committed_epochs() if before is None or e < before]
-        return epochs[-1] if epochs else None
+        return max((e for e in self._commits() if before is None or e < before), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest committed version, or the newest one older than epoch ``before``.
@@ -61,22 +66,22 @@ class VersionedTable:
         epoch = self.latest_epoch(before)
         if epoch is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={epoch}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{self._commits()[epoch][1]}")
 
     def is_committed(self, epoch: int) -> bool:
-        return epoch in self.committed_epochs()
+        return epoch in self._commits()
 
     def commit(self, df: DataFrame, epoch: int) -> None:
-        """Write ``df`` as the version of ``epoch`` and record it."""
-        folder = f"{self.path}/v={epoch}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(folder)
-        marker = self.spark.createDataFrame([(int(epoch),)], "epoch long")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/e={epoch}")
-        self.committed_epochs()
-        self._epochs.add(int(epoch))
-        self._made[epoch] = folder
-        while len(self._made) > KEPT_VERSIONS:
-            _remove(self.spark, self._made.pop(min(self._made)))
+        """Write ``df`` as the version of ``epoch`` and record it; it replaces an earlier attempt."""
+        epoch, folder = int(epoch), _new_folder(f"v={epoch}")
+        attempt = self._commits().get(epoch, (0, ""))[0] + 1
+        df.select(*[f.name for f in self.schema.fields]).write.parquet(f"{self.path}/{folder}")
+        record = self.spark.createDataFrame([(epoch, attempt, folder)], COMMIT)
+        record.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+        self._commits()[epoch] = attempt, folder
+        self._made.append(folder)
+        if len(self._made) > KEPT_VERSIONS:
+            _remove(self.spark, f"{self.path}/{self._made.pop(0)}")
 
     def upsert(self, updates: DataFrame, keys: list[str], epoch: int) -> None:
         """Replace the rows of ``keys`` present in ``updates`` and add the new ones."""
@@ -98,11 +103,11 @@ def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 class PartitionedTable:
     """A keyed result table whose micro-batches rewrite only the partitions they touch.
 
-    An epoch writes new versions of the partitions its rows fall in to
-    ``<path>/e=<epoch>/p=<checksum of the partition value>`` and then commits a
-    manifest with the epoch of each partition's current version. Reads open the
-    folders that the manifest names and list no others. The manifest has one
-    short row per partition (a run or a day), so the driver can hold it.
+    An epoch writes new versions of the partitions its rows fall in to a new
+    folder, one subfolder ``p=<checksum of the partition value>`` each, and then
+    commits a manifest with the folder of each partition's current version. Reads
+    open the folders that the manifest names and list no others. The manifest has
+    one short row per partition (a run or a day), so the driver can hold it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_col: str):
@@ -111,7 +116,7 @@ class PartitionedTable:
         self.schema = schema
         self.part_col = part_col
         self._manifests = VersionedTable(spark, f"{self.path}/_manifest", T.StructType([
-            T.StructField("p", T.StringType()), T.StructField("version", T.LongType())]))
+            T.StructField("p", T.StringType()), T.StructField("version", T.StringType())]))
         self._made: set[str] = set()
         self._replaced: list[list[str]] = []
 
@@ -119,8 +124,8 @@ class PartitionedTable:
         """The folder of each partition's current version."""
         return {r["p"]: self._folder(r["p"], r["version"]) for r in self._manifests.read(before).collect()}
 
-    def _folder(self, partition: str, version: int) -> str:
-        return f"{self.path}/e={version}/p={partition}"
+    def _folder(self, partition: str, version: str) -> str:
+        return f"{self.path}/{version}/p={partition}"
 
     def _rows(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -138,21 +143,22 @@ class PartitionedTable:
         if self._manifests.is_committed(epoch):
             return
         partition = F.coalesce(F.md5(F.col(self.part_col).cast("string").cast("binary")), F.lit("null"))
+        version = _new_folder(f"e={epoch}")
         rows = rows.persist()
         try:
             touched = [r["p"] for r in rows.select(partition.alias("p")).distinct().collect()]
             current = self._current(before=epoch)
             replaced = [current[p] for p in touched if p in current]
             merged = merge(self._rows(replaced), rows).select(*[f.name for f in self.schema.fields])
-            merged.withColumn("p", partition).write.mode("overwrite").partitionBy("p").parquet(f"{self.path}/e={epoch}")
+            merged.withColumn("p", partition).write.partitionBy("p").parquet(f"{self.path}/{version}")
         finally:
             rows.unpersist()
-        fresh = self.spark.createDataFrame([(p, int(epoch)) for p in touched], self._manifests.schema)
+        fresh = self.spark.createDataFrame([(p, version) for p in touched], self._manifests.schema)
         kept = self._manifests.read(before=epoch).where(~F.col("p").isin(touched))
         self._manifests.commit(kept.unionByName(fresh), epoch)
         # The newest manifests need what was replaced after them.
         self._replaced.append([folder for folder in replaced if folder in self._made])
-        self._made.update(self._folder(p, epoch) for p in touched)
+        self._made.update(self._folder(p, version) for p in touched)
         if len(self._replaced) >= KEPT_VERSIONS:
             for folder in self._replaced.pop(0):
                 _remove(self.spark, folder)
@@ -162,9 +168,8 @@ class PartitionedTable:
 class AppendedRows:
     """The rows of the current group (such as the newest run), appended once per epoch.
 
-    Epoch ``e`` writes only its own rows to ``<path>/e=<e>`` and then commits a
-    one-row state: the current group and the epoch it began with. Reads open
-    the committed folders from that epoch on.
+    An epoch writes only its own rows, to a new folder, and then commits the list
+    of folders that hold the current group.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -172,14 +177,11 @@ class AppendedRows:
         self.path = path.rstrip("/")
         self.schema = schema
         self._state = VersionedTable(spark, f"{self.path}/_state", T.StructType(
-            [T.StructField("current", T.StringType()), T.StructField("since", T.LongType())]))
-
-    def _newest(self, before: int | None) -> tuple[str | None, int | None]:
-        row = self._state.read(before).first()
-        return (row["current"], row["since"]) if row else (None, None)
+            [T.StructField("current", T.StringType()), T.StructField("folder", T.StringType())]))
 
     def current(self, before: int | None = None) -> str | None:
-        return self._newest(before)[0]
+        row = self._state.read(before).first()
+        return row["current"] if row else None
 
     def is_committed(self, epoch: int) -> bool:
         return self._state.is_committed(epoch)
@@ -188,15 +190,14 @@ class AppendedRows:
         """Add ``rows``, which belong to the group ``current``; another group than before starts anew."""
         if self._state.is_committed(epoch):
             return
-        group, since = self._newest(before=epoch)
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.path}/e={epoch}")
-        state = [(current, since if group == current else int(epoch))]
-        self._state.commit(self.spark.createDataFrame(state, self._state.schema), epoch)
+        folder = _new_folder(f"e={epoch}")
+        rows.select(*[f.name for f in self.schema.fields]).write.parquet(f"{self.path}/{folder}")
+        kept = self._state.read(before=epoch).where(F.col("current") == current)
+        self._state.commit(kept.union(self.spark.createDataFrame([(current, folder)], self._state.schema)), epoch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the group that is current, or was before epoch ``before``."""
-        since = self._newest(before)[1]
-        epochs = [e for e in self._state.committed_epochs() if since is not None and e >= since and (before is None or e < before)]
-        if not epochs:
+        folders = [f"{self.path}/{r['folder']}" for r in self._state.read(before).collect()]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/e={e}" for e in epochs])
+        return self.spark.read.schema(self.schema).parquet(*folders)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def test_empty_source_keeps_the_older_snapshot(spark, odd_root, tmp_path):
     snapshot_tables(spark, landing, landed, str(tmp_path / "snap"))
     before = spark.table("snapshot_suppliers").count()
     empty = spark.read.parquet(f"{landing}/suppliers").where(F.lit(False))
-    empty.write.mode("overwrite").parquet(str(tmp_path / "landing2" / "suppliers"))
+    empty.write.parquet(str(tmp_path / "landing2" / "suppliers"))
     from adpulse.sources.landing import Landed
     snaps = snapshot_tables(spark, str(tmp_path / "landing2"), [Landed("suppliers", "ok", 0)],
                             str(tmp_path / "snap2"))
@@ -49,6 +51,15 @@ def test_empty_source_keeps_the_older_snapshot(spark, odd_root, tmp_path):
     assert spark.table("snapshot_suppliers").count() == before > 0
 
 
+def test_replacing_a_table_keeps_the_files_of_the_old_one(spark, tmp_path):
+    from adpulse.sources.sinks import replace_table
+    path = str(tmp_path / "numbers")
+    old = replace_table(spark.range(3), "replaced_numbers", path)
+    files = [f.removeprefix("file://") for f in old.inputFiles()]
+    assert replace_table(spark.range(5), "replaced_numbers", path).count() == 5
+    assert files and all(os.path.exists(f) for f in files)
+
+
 def test_landing_fails_when_the_fact_table_cannot_land(spark, odd_root, tmp_path):
     from adpulse.sources.landing import LandingError
     # A root holding only campaigns: the fact table is missing.

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from adpulse.functions.parse import is_bad_text, parse_measure
-from adpulse.sources.sinks import read_csv, write_csv
+from adpulse.sources.sinks import read_csv, write_csv, write_parquet
 
 NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 SPACE = " \t\n\r\f\x0b"
@@ -69,3 +71,12 @@ def test_bi_csv_rounds_half_to_even_and_keeps_ids(spark, tmp_path):
     assert row["a"] == Decimal("0.12") and row["b"] == Decimal("0.14") and row["c"] is None
     assert {f.name: f.dataType.simpleString() for f in schema.fields} == {
         "ad_id": "bigint", "a": "decimal(38,2)", "b": "decimal(38,2)", "c": "decimal(38,2)"}
+
+
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_existing_folders_are_never_written_over(spark, tmp_path, write):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "kept.txt").write_text("kept")
+    with pytest.raises(AnalysisException):
+        write(spark.range(1), str(tmp_path / "out"))
+    assert (tmp_path / "out" / "kept.txt").read_text() == "kept"

@@ -35,11 +35,21 @@ def test_replay_after_a_lost_commit_gives_the_same_version(spark, tmp_path):
     t.commit(spark.createDataFrame([("a", 1, 10)], SCHEMA), 0)
     update = spark.createDataFrame([("a", 1, 11)], SCHEMA)
     # The data of epoch 1 was written but its commit record was lost.
-    update.write.mode("overwrite").parquet(str(tmp_path / "t" / "v=1"))
+    lost = str(tmp_path / "t" / "v=1-lost")
+    update.write.parquet(lost)
     fresh = VersionedTable(spark, str(tmp_path / "t"), schema)
     assert _rows(fresh.read()) == [("a", 1, 10)]
     fresh.upsert(update, ["part", "k"], 1)
     assert _rows(fresh.read()) == [("a", 1, 11)]
+    assert _rows(spark.read.parquet(lost)) == [("a", 1, 11)]  # what another run wrote is left alone
+
+
+def test_the_last_attempt_of_an_epoch_counts(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path / "t"), STRUCT).commit(spark.createDataFrame([("a", 1, 10)], SCHEMA), 0)
+    for v in (11, 12):
+        VersionedTable(spark, str(tmp_path / "t"), STRUCT).commit(spark.createDataFrame([("a", 1, v)], SCHEMA), 1)
+    t = VersionedTable(spark, str(tmp_path / "t"), STRUCT)
+    assert _rows(t.read()) == [("a", 1, 12)] and _rows(t.read(before=1)) == [("a", 1, 10)]
 
 
 def _replace(stored, new):
@@ -57,9 +67,9 @@ def test_partitioned_update_reads_and_rewrites_only_touched_partitions(spark, tm
     t.update(spark.createDataFrame([("b", 2, 21), ("c:1", 3, 30)], SCHEMA), 1, replace)
     t.update(spark.createDataFrame([("b", 4, 40)], SCHEMA), 2, replace)
     assert _rows(t.read()) == [("a", 1, 10), ("b", 2, 21), ("b", 4, 40), ("c:1", 3, 30)]
-    assert len(list((tmp_path / "p" / "e=1").glob("p=*"))) == 2 and len(list((tmp_path / "p" / "e=2").glob("p=*"))) == 1
+    assert [len(list((tmp_path / "p").glob(f"e={e}-*/p=*"))) for e in (1, 2)] == [2, 1]
     # Each update read one version of "b", the one that was current.
-    assert {f.split("/")[-3] for f in read} == {"e=0", "e=1"} and len({f.split("/")[-2] for f in read}) == 1
+    assert {f.split("/")[-3].split("-")[0] for f in read} == {"e=0", "e=1"} and len({f.split("/")[-2] for f in read}) == 1
     assert _rows(t.read(before=1)) == [("a", 1, 10), ("b", 2, 20)]
     replay = PartitionedTable(spark, str(tmp_path / "p"), STRUCT, "part")
     replay.update(spark.createDataFrame([("b", 4, 40)], SCHEMA), 2, _replace)
@@ -74,7 +84,7 @@ def test_replaced_versions_of_the_same_run_are_removed(spark, tmp_path):
         t.update(spark.createDataFrame([("a", epoch, epoch)], SCHEMA), epoch, _replace)
     assert _rows(t.read()) == [("a", e, e) for e in range(7)] + [("b", 0, 0)]
     assert _rows(t.read(before=5)) == [("a", e, e) for e in range(5)] + [("b", 0, 0)]
-    left = {f.parent.name for f in (tmp_path / "p").glob("e=*/p=*")}
+    left = {f.parent.name.split("-")[0] for f in (tmp_path / "p").glob("e=*/p=*")}
     assert left == {"e=0", "e=4", "e=5", "e=6"}
 
 

@@ -37,7 +37,7 @@ def test_matches_reference_sql(spark, request, which, query, sql):
 def test_quarantine_and_clean_rows_partition_the_input(spark, odd_root, tmp_path):
     facts = read_table(spark, odd_root, "adset_simulation")
     parts = J.quarantine_job(facts, read_table(spark, odd_root, "campaigns"),
-                             read_table(spark, odd_root, "products"), str(tmp_path))
+                             read_table(spark, odd_root, "products"), str(tmp_path / "facts"))
     clean, bad = parts.where("clean").count(), parts.where("not clean").count()
     assert clean + bad == facts.count() and bad > 0 and clean > 0
 
