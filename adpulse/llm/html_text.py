@@ -3,7 +3,8 @@
 The standard library's streaming parser turns a page into lines (one per block). A
 line's ratio is its text outside links per tag; menus, adverts and other page furniture
 count as lines without text. Ratios are smoothed with a Gaussian, lines above a threshold
-form clusters, and the part of the page that holds most of their text is the article.
+form clusters. The article is the article element that holds most of their text or, on pages
+without one, the smallest part of the page that holds all of it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ FURNITURE = frozenset(
     "aside button canvas dialog fieldset footer form head iframe menu nav noscript object script select style svg template "
     "textarea title".split())
 ARTICLES = frozenset(("article", "main"))
+DENSE = 50.0  # characters per tag
 # Words in class, id or role that name page furniture, between hyphens, underscores or spaces.
 NAMED_FURNITURE = re.compile(
     r"(?:^|[-_\s])(?:ads?|adverts?|advertisement|advertising|alert|banner|breadcrumbs?|comments?|commentlist|complementary|"
@@ -125,12 +127,19 @@ class PageLines(HTMLParser):
 
 
 def smoothed_ratios(lines: list[Line], sigma: float) -> np.ndarray:
-    ratios = np.array([0.0 if x.furniture else max(0, len(x.text) - x.link_chars) / max(1, x.tags) for x in lines])
+    # Prose counts alike from DENSE on, so that one very long paragraph can't make the others look sparse.
+    ratios = np.array([0.0 if x.furniture else min(DENSE, max(0, len(x.text) - x.link_chars) / max(1, x.tags)) for x in lines])
     reach = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
     return np.convolve(np.pad(ratios, reach), kernel / kernel.sum(), mode="valid")
 
 
+def innermost_around(lines: list[Line]) -> int:
+    """The number of the innermost element that holds all of ``lines``; 0 if none does."""
+    shared = set.intersection(*(set(x.inside) for x in lines)) if lines else set()
+    return max(shared, default=0)
+
+
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article's blocks joined by newlines; empty if the page has none."""
     page = PageLines()
@@ -150,16 +159,12 @@ def main_text(html: str, sigma: float = 1.0) -> str:
             for number in line.inside:
                 held[number] = held.get(number, 0) + len(line.text)
     # Elements are numbered in page order, so of nested ones the innermost has the highest number.
-    region = max((n for n, chars in held.items() if 4 * chars >= 3 * total), default=0)
-    outer = next((x.inside[: x.inside.index(region) + 1] for x in lines if region in x.inside), ())
-    article = next((n for n in outer if n in page.articles), None)
-    if article is None:
-        # Without an article element, the title that stands before the region belongs to it.
-        for line in lines:
-            if line.tag == "h1" and not line.furniture and region not in line.inside:
-                article = max(set(line.inside) & set(outer), default=None)
-                break
-    region = region if article is None else article
+    most = max((n for n, chars in held.items() if 4 * chars >= 3 * total), default=0)
+    region = next((n for x in lines if most in x.inside for n in x.inside[: x.inside.index(most) + 1] if n in page.articles), None)
+    if region is None:
+        # Without an article element, the article reaches from its title over all dense text.
+        title = next((x for x in lines if x.tag == "h1" and not x.furniture), None)
+        region = innermost_around([x for x, good in zip(lines, clustered) if not x.furniture and (good or x is title)])
     return "\n".join(x.text for x, good in zip(lines, clustered) if not x.furniture and (region in x.inside or not region)
                      and (good or 2 * x.link_chars <= len(x.text)))
 

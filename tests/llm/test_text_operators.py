@@ -123,6 +123,15 @@ def test_main_text_leaves_page_furniture_out(body):
     assert html_text.main_text(PAGE % body) == READ
 
 
+@pytest.mark.parametrize("body", [
+    "<div><p>{0}</p><p>{1}</p></div>", "<div><div><p>{0}</p><p>{0}</p><p>{0}</p></div><div><p>{1}</p></div></div>",
+    "<div><div><p>{1}</p><p>{1}</p></div><div><p>{0}</p><p>{0}</p></div></div>"])
+def test_one_long_paragraph_does_not_hide_the_others(body):
+    short, long = "A paragraph of a usual length, with a few words about the river. " * 2, "The long story of the river goes on and on. " * 200
+    want = [{"0": short, "1": long}[x].strip() for x in body if x in "01"]
+    assert html_text.main_text(f"<body><header><a href='/'>Site</a></header>{body.format(short, long)}</body>").split("\n") == want
+
+
 def test_pages_without_text(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "y"), (3, "u", PAGE % "", "z"), (None, "u", "plain words", None)]
     got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
