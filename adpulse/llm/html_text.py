@@ -2,7 +2,7 @@
 
 The standard library's streaming parser turns a page into lines (one per block). A
 line's ratio is its text outside links per tag; menus, adverts and other page furniture
-count as lines without text. Ratios are smoothed with a Gaussian, lines above a threshold
+count as lines without text, unless they wrap the article. Ratios are smoothed with a Gaussian, lines above a threshold
 form clusters. The article is the article element that holds most of their text or, on pages
 without one, the smallest part of the page that holds all of it.
 """
@@ -10,6 +10,7 @@ without one, the smallest part of the page that holds all of it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -25,10 +26,10 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead "
     "title tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = frozenset(
-    "aside button canvas dialog fieldset footer form head iframe menu nav noscript object script select style svg template "
-    "textarea title".split())
+NO_TEXT = frozenset("button canvas head iframe noscript object script select style svg template textarea title".split())
+FURNITURE = frozenset("aside dialog fieldset footer form menu nav".split())
 ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3"))
 DENSE = 50.0  # characters per tag
 # Words in class, id or role that name page furniture, between hyphens, underscores or spaces.
 NAMED_FURNITURE = re.compile(
@@ -43,18 +44,29 @@ NAMED_HEADER = re.compile(r"(?:^|[-_\s])(?:header|masthead|topbar)(?:$|[-_\s])")
 class Element:
     tag: str
     number: int
-    furniture: bool
+    no_text: bool
+    flags: tuple[int, ...]  # the elements around it, or itself, that look like furniture
     in_article: bool
 
 
 @dataclass
 class Line:
-    text: str
+    parts: list[tuple[str, tuple[int, ...], bool]]  # text, flags, whether in a link
     tags: int
-    link_chars: int
-    furniture: bool
     inside: tuple[int, ...]
     tag: str
+    text: str = ""
+    link_chars: int = 0
+
+    @property
+    def furniture(self) -> bool:
+        return not self.text
+
+    def read(self, wrappers: set[int]) -> None:
+        """Take the text that lies in no furniture, apart from ``wrappers``."""
+        parts = [(text, linked) for text, flags, linked in self.parts if wrappers.issuperset(flags)]
+        self.text = " ".join("".join(text for text, _ in parts).split())
+        self.link_chars = sum(len(text.strip()) for text, linked in parts if linked)
 
 
 class PageLines(HTMLParser):
@@ -65,16 +77,16 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         self.open: list[Element] = []
         self.articles: set[int] = set()
-        self.parts: list[str] = []
-        self.tags = self.link_chars = self.seen = self.links = 0
-        self.furniture_text = False
+        self.mains: set[int] = set()
+        self.headers: set[int] = set()
+        self.parts: list[tuple[str, tuple[int, ...], bool]] = []
+        self.tags = self.seen = self.links = 0
+        self.other_text = False
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text or self.furniture_text:
-            self.lines.append(Line(text, self.tags, self.link_chars, not text, tuple(e.number for e in self.open),
-                                   self.open[-1].tag if self.open else ""))
-        self.parts, self.tags, self.link_chars, self.furniture_text = [], 0, 0, False
+        if self.other_text or any(not text.isspace() for text, _, _ in self.parts):
+            self.lines.append(Line(self.parts, self.tags, tuple(e.number for e in self.open), self.open[-1].tag if self.open else ""))
+        self.parts, self.tags, self.other_text = [], 0, False
 
     def close_down_to(self, tag: str, stop: frozenset[str]) -> None:
         """End the innermost open ``tag`` with all in it, unless an element of ``stop`` holds it off."""
@@ -94,22 +106,28 @@ class PageLines(HTMLParser):
             if tag in ("li", "option", "dt", "dd", "tr", "td", "th"):
                 self.close_down_to(tag, frozenset(("ul", "ol", "dl", "table", "select", "menu")))
         self.tags += 1
+        within = self.open[-1] if self.open else Element("", 0, False, (), False)
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", within.flags, False))
         if tag in VOID:
             return
-        within = self.open[-1] if self.open else Element("", 0, False, False)
         named = {k: (v or "").lower() for k, v in attrs}
         names = " ".join(named.get(k, "") for k in ("class", "id", "role"))
-        furniture = (within.furniture or tag in FURNITURE or bool(NAMED_FURNITURE.search(names)) or "hidden" in named
-                     or "display:none" in named.get("style", "").replace(" ", "") or named.get("aria-hidden") == "true"
-                     or not within.in_article and (tag == "header" or bool(NAMED_HEADER.search(names))))
+        furniture = (tag in FURNITURE or bool(NAMED_FURNITURE.search(names)) or "hidden" in named
+                     or "display:none" in named.get("style", "").replace(" ", "") or named.get("aria-hidden") == "true")
+        header = not furniture and not within.in_article and (tag == "header" or bool(NAMED_HEADER.search(names)))
+        flags = (*within.flags, self.seen) if furniture or header else within.flags
+        if header:
+            self.headers.add(self.seen)
+        no_text = within.no_text or tag in NO_TEXT
         if tag in ("html", "body"):
-            furniture = False
-        self.open.append(Element(tag, self.seen, furniture, within.in_article or tag in ARTICLES))
+            no_text, flags = False, ()
+        self.open.append(Element(tag, self.seen, no_text, flags, within.in_article or tag in ARTICLES))
         self.links += tag == "a"
-        if tag in ARTICLES and not furniture:
+        if tag in ARTICLES and not no_text:
             self.articles.add(self.seen)
+            if tag == "main":
+                self.mains.add(self.seen)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -118,12 +136,57 @@ class PageLines(HTMLParser):
         self.close_down_to(tag, frozenset() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1].furniture:
-            self.furniture_text |= not data.isspace()
-            return
-        self.parts.append(data)
-        if self.links:
-            self.link_chars += len(data.strip())
+        if self.open and self.open[-1].no_text:
+            self.other_text |= not data.isspace()
+        else:
+            self.parts.append((data, self.open[-1].flags if self.open else (), self.links > 0))
+
+
+def article_wrappers(page: PageLines) -> set[int]:
+    """Elements that look like furniture, but wrap the page's article.
+
+    Such an element holds the main element, an article far longer than those outside furniture, or,
+    if no article element is outside furniture, three quarters of the page's text. In the last case
+    a titled text before it is the article, and a long discussion below stays furniture.
+    """
+    chars: Counter = Counter()  # outside links, by flags, innermost article, main and heading
+    for line in page.lines:
+        article = next((n for n in reversed(line.inside) if n in page.articles), 0)
+        main = next((n for n in line.inside if n in page.mains), 0)
+        for text, flags, linked in line.parts:
+            if not linked:
+                chars[flags, article, main, line.inside[-1] if line.tag in HEADINGS else 0] += len(text.strip())
+    wrappers: set[int] = set()
+    while True:
+        # What each outermost flagged element holds; 0 stands for text outside furniture.
+        held: Counter = Counter()
+        articles: Counter = Counter()
+        mains, titles = set(), []
+        for (flags, article, main, heading), n in chars.items():
+            top = next((x for x in flags if x not in wrappers), 0)
+            if not n:
+                continue
+            if heading and not top:
+                titles.append(heading)
+            elif not heading:
+                held[top] += n
+            if article and article >= top:
+                articles[top, article] += n
+            if main and main >= top:
+                mains.add(top)
+        longest: dict[int, int] = {}
+        for (top, article), n in articles.items():
+            if top or article not in page.mains:
+                longest[top] = max(n, longest.get(top, 0))
+        free, most = longest.pop(0, 0), max(longest.values(), default=0)
+        found = mains - {0} if 0 not in mains else set()
+        found = found or {x for x, n in longest.items() if n > 4 * free and 4 * n >= most}
+        if not found and not free:
+            found = {x for x, n in held.items() if x and 4 * n >= 3 * held.total()
+                     and not (20 * held[0] > n and min(titles, default=x) < x)}
+        if not found:
+            return wrappers
+        wrappers |= found
 
 
 def smoothed_ratios(lines: list[Line], sigma: float) -> np.ndarray:
@@ -147,6 +210,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     page.close()
     page.end_line()
     lines = page.lines
+    wrappers = article_wrappers(page)
+    for line in lines:
+        line.read(wrappers)
     if all(x.furniture for x in lines):
         return ""
     smooth = smoothed_ratios(lines, sigma)
@@ -163,7 +229,14 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     region = next((n for x in lines if most in x.inside for n in x.inside[: x.inside.index(most) + 1] if n in page.articles), None)
     if region is None:
         # Without an article element, the article reaches from its title over all dense text.
-        title = next((x for x in lines if x.tag == "h1" and not x.furniture), None)
+        titles = [x for x in lines if x.tag == "h1"]
+        title = next((x for x in titles if not x.furniture), None)
+        if title is None and len(titles) == 1:
+            # The only title of a page may stand in its header; a link there names the site.
+            titles[0].read(wrappers | page.headers)
+            title = titles[0] if 2 * titles[0].link_chars <= len(titles[0].text) else None
+            if title is None:
+                titles[0].text = ""
         region = innermost_around([x for x, good in zip(lines, clustered) if not x.furniture and (good or x is title)])
     return "\n".join(x.text for x, good in zip(lines, clustered) if not x.furniture and (region in x.inside or not region)
                      and (good or 2 * x.link_chars <= len(x.text)))

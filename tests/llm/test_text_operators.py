@@ -132,6 +132,24 @@ def test_one_long_paragraph_does_not_hide_the_others(body):
     assert html_text.main_text(f"<body><header><a href='/'>Site</a></header>{body.format(short, long)}</body>").split("\n") == want
 
 
+@pytest.mark.parametrize("body", [
+    "<div class='content-sidebar-wrap'><main>{0}</main><div class='sidebar'><p>{1}</p></div></div>",
+    "<form id='page'><div class='site has-sidebar'><article>{0}</article><div class='related'><article><p>{1}</p></article></div></div></form>",
+    "<form id='page'><div class='site has-sidebar'><div>{0}</div><div id='comments'><p>{1}</p></div></div></form>",
+    "<main><article>{0}</article><div id='comments'><article><p>{1}</p></article><article><p>{1}</p></article></div></main>",
+    "<div>{0}</div><div id='comments'><p>{1}</p><p>{1}</p><p>{1}</p><p>{1}</p><p>{1}</p></div>"])
+def test_wrappers_named_like_furniture_keep_their_article(body):
+    other = "Something else that is not part of the story, " * 3
+    assert html_text.main_text(f"<body><nav><a href='/'>Home</a></nav>{body.format(STORY, other)}</body>") == READ
+
+
+def test_the_only_title_may_stand_in_the_header():
+    page = "<body><header><p>Since 1990</p><h1>{}</h1></header><div><p>Short.</p><p>A long paragraph with quite some text in it.</p></div></body>"
+    text = "Short.\nA long paragraph with quite some text in it."
+    assert html_text.main_text(page.format("The story")) == f"The story\n{text}"
+    assert html_text.main_text(page.format("<a href='/'>Site</a>")) == text
+
+
 def test_pages_without_text(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "y"), (3, "u", PAGE % "", "z"), (None, "u", "plain words", None)]
     got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
