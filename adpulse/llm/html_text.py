@@ -227,7 +227,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # Elements are numbered in page order, so of nested ones the innermost has the highest number.
     most = max((n for n, chars in held.items() if 4 * chars >= 3 * total), default=0)
     region = next((n for x in lines if most in x.inside for n in x.inside[: x.inside.index(most) + 1] if n in page.articles), None)
-    if region is None:
+    marked = region is not None
+    if not marked:
         # Without an article element, the article reaches from its title over all dense text.
         titles = [x for x in lines if x.tag == "h1"]
         title = next((x for x in titles if not x.furniture), None)
@@ -238,8 +239,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
             if title is None:
                 titles[0].text = ""
         region = innermost_around([x for x, good in zip(lines, clustered) if not x.furniture and (good or x is title)])
+    # A marked article keeps its lists of links, such as sources; elsewhere they may be menus.
     return "\n".join(x.text for x, good in zip(lines, clustered) if not x.furniture and (region in x.inside or not region)
-                     and (good or 2 * x.link_chars <= len(x.text)))
+                     and (marked or good or 2 * x.link_chars <= len(x.text)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -143,6 +143,13 @@ def test_wrappers_named_like_furniture_keep_their_article(body):
     assert html_text.main_text(f"<body><nav><a href='/'>Home</a></nav>{body.format(STORY, other)}</body>") == READ
 
 
+def test_an_article_keeps_its_list_of_sources():
+    sources = [f"Source {i}" for i in range(8)]
+    links = "".join(f"<li><a href='/{x}'>{x}</a></li>" for x in sources)
+    assert html_text.main_text(f"<body><article>{STORY}<ul>{links}</ul></article></body>") == "\n".join([READ, *sources])
+    assert "Source 7" not in html_text.main_text(f"<body><div>{STORY}</div><ul>{links}</ul></body>")
+
+
 def test_the_only_title_may_stand_in_the_header():
     page = "<body><header><p>Since 1990</p><h1>{}</h1></header><div><p>Short.</p><p>A long paragraph with quite some text in it.</p></div></body>"
     text = "Short.\nA long paragraph with quite some text in it."
