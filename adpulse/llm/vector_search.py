@@ -4,7 +4,7 @@ The tree is fitted on a bounded sample and every vector goes to the leaf it reac
 query visits leaves best bin first: a priority queue holds the branches not yet taken, the
 most similar on top. How many leaves a query visits is calibrated: some queries are
 answered by brute force, and visits widen until they would have found enough of those
-neighbours. Equal vectors are searched once, whatever their number.
+neighbours. Where those leaves hold too few vectors, it visits more. Equal vectors are searched once, whatever their number.
 """
 
 from __future__ import annotations
@@ -74,13 +74,14 @@ class ClusterTree:
                 waiting += [(child, at[nearest == i]) for i, child in enumerate(node.children)]
         return out
 
-    def visits(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves in best-bin-first order."""
-        queue, found, pushed = [(-1.0, 0, self.root)], [], 0
-        while queue and len(found) < leaves:
+    def visits(self, query: np.ndarray, leaves: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves in best-bin-first order, and more until they hold ``least`` vectors by ``sizes``."""
+        queue, found, pushed, held = [(-1.0, 0, self.root)], [], 0, 0
+        while queue and (len(found) < leaves or sizes is not None and held < least):
             node = heapq.heappop(queue)[2]
             if node.centers is None:
                 found.append(node.leaf)
+                held += sizes.get(node.leaf, 0) if sizes else 0
                 continue
             for similarity, child in zip(node.centers @ query, node.children):
                 pushed += 1
@@ -162,14 +163,16 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 5, recall: floa
     def leaf_of(embedding: pa.Array) -> pa.Array:
         return pa.array(shared.value.assign(unit(_matrix(embedding))) if len(embedding) else [], pa.int32())
 
+    indexed = written(groups.withColumn("leaf", leaf_of("embedding")), "indexed")
+    leaves = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"), F.sum(F.size("ids")).alias("size"))
+    sizes = {r["leaf"]: r["size"] for r in leaves.collect()}  # one row per leaf
+    blocks = F.broadcast(leaves.select("leaf", "blocks"))
+
     @F.arrow_udf("array<int>")
     def leaves_to_visit(embedding: pa.Array) -> pa.Array:
         rows = unit(_matrix(embedding)) if len(embedding) else []
-        return pa.array([shared.value.visits(row, visits) for row in rows], pa.list_(pa.int32()))
+        return pa.array([shared.value.visits(row, visits, sizes, k + 1) for row in rows], pa.list_(pa.int32()))
 
-    indexed = written(groups.withColumn("leaf", leaf_of("embedding")), "indexed")
-    blocks = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))  # one row per leaf
-    blocks = F.broadcast(blocks)
     searched = indexed.join(blocks, "leaf").select("leaf", F.pmod(F.xxhash64("group_id"), "blocks").cast("int").alias("block"),
                                                    "group_id", "ids", "embedding")
     queries = written(vectors.where(is_query).withColumnRenamed("vec_id", "query_id").join(

@@ -82,6 +82,15 @@ def test_neighbours_equal_brute_force(spark):
     assert few.count() == 2 and vector_search.nearest_neighbours(table.limit(0), "true").count() == 0
 
 
+def test_a_small_cluster_still_gets_all_its_neighbours(spark):
+    random = np.random.default_rng(9)
+    centers = np.repeat(np.eye(8)[:3], [290, 290, 3], axis=0)
+    vectors = centers + 0.001 * random.normal(size=centers.shape)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest_neighbours(table, "vec_id in (0, 580)").orderBy("query_id", "rank").collect()
+    assert [r["query_id"] for r in got] == [0] * 5 + [580] * 5 and {r["vec_id"] for r in got[5:7]} == {581, 582}
+
+
 def test_quality_model_separates_held_out_documents(spark):
     random = np.random.default_rng(7)
     words = ["river", "stone", "letter", "garden", "evening", "carries", "slowly", "under"]
