@@ -39,12 +39,24 @@ def _role_read(line: Column) -> Column:
     return unescaped(F.array_join(parts, "\\"))
 
 
+def _circle_starts(replies: DataFrame, on_circle: DataFrame, longest: int) -> DataFrame:
+    """(node): the smallest message of each circle of replies. ``replies`` has node and up, its parent."""
+    ring = checkpointed(replies.join(on_circle, "node", "left_semi").select("node", "up", F.least("node", "up").alias("first")))
+    steps = 1
+    while steps < longest:
+        above = ring.select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("first").alias("_first"))
+        ring = checkpointed(ring.join(above, "up").select("node", F.col("_up").alias("up"), F.least("first", "_first").alias("first")))
+        steps *= 2
+    return ring.where("node <=> first").select("node")
+
+
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(node, branch, position): the ``branches`` best root-to-leaf paths of each conversation, message by message.
 
     ``messages`` has node (conv_id, message_id), parent (the same, or null) and score. A path's
     score is the sum of its messages'; of equal ones the path with the smaller last message is
-    better. A message whose parent is missing starts a path of its own.
+    better. A message whose parent is missing starts a path of its own, and so does the smallest
+    of messages that answer each other in a circle.
     """
     known = messages.select(F.col("node").alias("up"))
     step = messages.withColumnRenamed("parent", "up").join(known, "up", "left_semi").select("node", "up")
@@ -52,7 +64,13 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     # A message that has reached its root leaves the loop, so few long threads cost few rows.
     now = checkpointed(messages.select("node", F.col("score").alias("total"), F.lit(1).alias("depth")).join(step, "node", "left"))
     reached, jumps = now.where("up is null"), [now.where("up is not null")]
+    longest = messages.groupBy("node.conv_id").count().agg(F.max("count")).first()[0] or 0
     while not jumps[-1].isEmpty():
+        if 2 ** (len(jumps) - 1) >= longest:
+            # No path has so many steps, so what lies above these messages is a circle.
+            starts = _circle_starts(jumps[0].select("node", "up"), jumps[-1].select(F.col("up").alias("node")).distinct(), longest)
+            cut = messages.join(starts.withColumn("_start", F.lit(True)), "node", "left")
+            return best_branches(checkpointed(cut.withColumn("parent", F.when(F.col("_start").isNull(), F.col("parent"))).drop("_start")), branches)
         above = reached.unionByName(jumps[-1]).select(
             F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("depth").alias("_depth"))
         now = checkpointed(jumps[-1].join(above, "up").select(
@@ -71,14 +89,13 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 def format_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(conv_id, branch, text, loss_spans): the best branches of each reply tree, each as one conversation.
 
-    ``messages`` has conv_id, message_id, parent_id (null: none), role, text and score. A reply's
-    message_id is greater than its parent's; other parents count as missing. Null roles and texts
-    are empty, null scores 0; of rows that share a message_id the smallest stays, and rows without
-    one go. loss_spans lists what is trained on, the assistant's texts, as (turn, start, length) in
-    code points from the turn's start. A conversation is one value, so it must fit in one row.
+    ``messages`` has conv_id, message_id, parent_id (null: none), role, text and score. Ids may
+    come in any order. Null roles and texts are empty, null scores 0; of rows that share a
+    message_id the smallest stays, and rows without one go. loss_spans lists what is trained on, the
+    assistant's texts, as (turn, start, length) in code points from the turn's start. A conversation
+    is one value, so it must fit in one row.
     """
-    message = F.struct(F.when(F.col("parent_id") < F.col("message_id"), F.col("parent_id")).alias("parent_id"),
-                       F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+    message = F.struct("parent_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     rows = written(messages.where("message_id is not null").groupBy("conv_id", "message_id").agg(F.min(message).alias("m"))
                    .select(F.struct("conv_id", "message_id").alias("node"),

@@ -175,3 +175,12 @@ def test_best_branches_become_conversations(spark):
     assert first["trained"] == ["good\n", "<|im_start|>user\nno"] and second["trained"] == ["bad"]
     assert first["text"].count("<|im_start|>") == 4 and [tuple(t) for t in orphan["turns"]] == [("a\nb\\n", "orphan")]
     assert chat.format_threads(messages.limit(0)).count() == 0
+
+
+def test_reply_trees_may_have_ids_in_any_order(spark):
+    # Made-up turns. Conversation 1 is a chain, 2 a circle of three with an answer below it, 3 answers itself.
+    parents = {1: {9: None, 4: 9, 7: 4, 2: 7, 5: 2}, 2: {6: 8, 8: 3, 3: 6, 1: 8}, 3: {1: 1}}
+    rows = [(c, m, p, "user", f"turn {m}", 1.0) for c, tree in parents.items() for m, p in tree.items()]
+    messages = spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, role string, text string, score double")
+    got = {r["conv_id"]: [t["text"] for t in r["turns"]] for r in chat.read_threads(chat.format_threads(messages)).collect()}
+    assert got == {c: [f"turn {m}" for m in ids] for c, ids in {1: [9, 4, 7, 2, 5], 2: [3, 8, 1], 3: [1]}.items()}
