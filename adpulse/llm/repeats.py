@@ -11,7 +11,6 @@ other documents have too, and then the stretches of those.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.exchange import MESSAGE, answers, messages, packed, unpacked
 from adpulse.llm.suffix_arrays import shared_prefixes, suffix_array
 from adpulse.llm.work import corpus_table, written
 
@@ -35,20 +35,6 @@ SHARDS = 16  # of a bucket, each with its own suffix array
 CROWDED = 1000  # batches with the same anchor from which on its strings go to buckets one by one
 NOBODY = np.iinfo(np.int64).max
 BATCH = "batch long, doc_ids array<long>, ends array<long>, data binary"
-MESSAGE = "batch long, bucket int, round int, payload binary"
-
-
-def _packed(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(pickle.dumps(arrays, 5), 3)
-
-
-def _unpacked(payload: bytes) -> tuple[np.ndarray, ...]:
-    return pickle.loads(zstandard.decompress(payload))
-
-
-def _messages(rows: list[tuple], names: tuple[str, ...] = ("batch", "bucket", "round", "payload")) -> pa.Table:
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, types)], names=names)
 
 
 def in_batches(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -146,9 +132,9 @@ class Batch:
         short = (self.distinct >> np.uint64(33)).astype(np.uint32) * np.uint32(2) + (least < most)
         return [(self.number, bucket, 1, short[at].tobytes()) for bucket, at in _by_bucket(self.distinct, self.buckets)]
 
-    def choose(self, answers: dict[int, bytes]) -> None:
+    def choose(self, replies: dict[int, bytes]) -> None:
         """Keep the stretches whose anchor other documents have too, each different one once."""
-        states = np.concatenate([np.frombuffer(answers[b], np.uint8) for b, _ in _by_bucket(self.distinct, self.buckets)] or [np.zeros(0, np.uint8)])
+        states = np.concatenate([np.frombuffer(replies[b], np.uint8) for b, _ in _by_bucket(self.distinct, self.buckets)] or [np.zeros(0, np.uint8)])
         state = states[self.anchor_of]
         kept = state == 1
         starts, lengths, anchors = self.starts[kept], self.lengths[kept], self.anchors[kept]
@@ -179,14 +165,14 @@ class Batch:
         owners = self.owner_of(self.starts)
         np.minimum.at(least, self.stretch_of, owners)
         np.maximum.at(most, self.stretch_of, owners)
-        return [(self.number, bucket, 2, _packed(self.rows[at, 4:], least[at], most[at])) for bucket, at in self._row_buckets()]
+        return [(self.number, bucket, 2, packed(self.rows[at, 4:], least[at], most[at])) for bucket, at in self._row_buckets()]
 
     def _row_buckets(self) -> Iterator[tuple[int, slice]]:
         return _by_bucket(self.rows[:, :4].copy().view(">u4").ravel().astype(np.uint64), 1 << 32)
 
-    def repeated(self, answers: dict[int, bytes]) -> np.ndarray:
+    def repeated(self, replies: dict[int, bytes]) -> np.ndarray:
         """Whether each byte lies in a string that a document with a smaller id has."""
-        owned = [_unpacked(answers[b])[0] for b, _ in self._row_buckets()]
+        owned = [unpacked(replies[b])[0] for b, _ in self._row_buckets()]
         owned = np.concatenate(owned) if owned else np.zeros(0, np.int64)  # for every string of every different stretch
         sizes = self.rows[:, 5].astype(np.int64)
         first = (np.cumsum(sizes) - sizes)[self.stretch_of]
@@ -206,7 +192,7 @@ def _shared_anchors(sent: pa.Table, crowded: int) -> pa.Table:
     several[at[every % 2 == 1]] = True
     states = np.where(count >= crowded, 2, several | (count > 1)).astype(np.uint8)[at]
     parts = np.split(states, np.cumsum([len(x) for x in lists])[:-1])
-    return _messages([(b, k, 1, x.tobytes()) for b, k, x in zip(sent["batch"].to_pylist(), sent["bucket"].to_pylist(), parts)])
+    return messages([(b, k, 1, x.tobytes()) for b, k, x in zip(sent["batch"].to_pylist(), sent["bucket"].to_pylist(), parts)])
 
 
 def owners_of_strings(rows: np.ndarray, least: np.ndarray) -> np.ndarray:
@@ -232,7 +218,7 @@ def owners_of_strings(rows: np.ndarray, least: np.ndarray) -> np.ndarray:
 
 def _string_owners(sent: pa.Table) -> pa.Table:
     """Per message the smallest document id of every string, NOBODY where it takes nothing from the batch."""
-    lists = [_unpacked(x.as_py()) for x in sent["payload"]]
+    lists = [unpacked(x.as_py()) for x in sent["payload"]]
     rows, least, most = (np.concatenate(x) for x in zip(*lists))
     found, at = np.unique(rows.view(f"V{rows.shape[1]}").ravel(), return_inverse=True)
     found = found.view(np.uint8).reshape(-1, rows.shape[1])
@@ -246,13 +232,8 @@ def _string_owners(sent: pa.Table) -> pa.Table:
         n, mine = own[:, 1].astype(np.int64), at[done:done + len(own)]
         done += len(own)
         strings = owners[np.repeat(first[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        out.append((batch, bucket, 2, _packed(np.where(strings < np.repeat(greatest, n), strings, NOBODY))))
-    return _messages(out)
-
-
-def _answers(received: pa.Table, number: int) -> dict[int, bytes]:
-    rows = zip(received["round"].to_pylist(), received["bucket"].to_pylist(), received["payload"])
-    return {bucket: payload.as_py() for n, bucket, payload in rows if n == number}
+        out.append((batch, bucket, 2, packed(np.where(strings < np.repeat(greatest, n), strings, NOBODY))))
+    return messages(out)
 
 
 def cut_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES, crowded: int = CROWDED) -> DataFrame:
@@ -269,17 +250,17 @@ def cut_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES, crowded: int =
     def send_anchors(batches):
         for rows in batches:
             for i in range(len(rows)):
-                yield from _messages(Batch(rows.slice(i, 1).to_pylist()[0], buckets).anchor_messages()).to_batches()
+                yield from messages(Batch(rows.slice(i, 1).to_pylist()[0], buckets).anchor_messages()).to_batches()
 
     def send_stretches(texts: pa.Table, received: pa.Table) -> pa.Table:
         batch = Batch(texts.to_pylist()[0], buckets)
-        batch.choose(_answers(received, 1))
-        return _messages(batch.stretch_messages())
+        batch.choose(answers(received, 1))
+        return messages(batch.stretch_messages())
 
     def cut(texts: pa.Table, received: pa.Table) -> pa.Table:
         batch = Batch(texts.to_pylist()[0], buckets)
-        batch.choose(_answers(received, 1))
-        repeated, out, low = batch.repeated(_answers(received, 2)), [], 0
+        batch.choose(answers(received, 1))
+        repeated, out, low = batch.repeated(answers(received, 2)), [], 0
         for high in batch.ends.tolist():
             edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated[low:high], [False]]).astype(np.int8)))
             spans = [{"start": a, "length": b - a} for a, b in edges.reshape(-1, 2).tolist()]
