@@ -10,6 +10,7 @@ ids their counts and get the corpus-wide ones back, so no table of all pairs is
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -25,6 +26,8 @@ from adpulse.llm.work import corpus_table, tokenizer_path, written
 NEAR = 8  # tokens on either side of the middle that are tried before the whole interval is
 BATCH_CHARS = 8_000_000
 PAIR_BITS = 32
+WORDS = re.compile(" *[^ ]+| +")
+REMEMBERED = 500_000  # words
 REPORT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
@@ -61,18 +64,41 @@ class TokenizerPair:
         self.a_bytes = [bytes(_BYTE_OF.get(c, 0) for c in tokens.get(i, "")) for i in range(max(tokens) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
+        # No piece has a space after another character, so words with the spaces before them never merge.
+        self.by_word, self.known = not any("▁" in x.lstrip("▁") for x in pieces), {}
         self.a_sizes, self.b_sizes = (np.array([*map(len, x)], np.int64) for x in (self.a_bytes, self.b_bytes))
         # Each id as text, with what follows it inside a group and at the end of its side.
         self.a_text, self.b_text = (np.array([f"{i}{end}" for i in range(n) for end in ends], object)
                                     for n, ends in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")))
 
+    def _piece_ids(self, text: str, words: list[str]) -> np.ndarray | None:
+        """Piece ids of a space and ``text``, which ``words`` make up; None if the pieces' bytes differ from it."""
+        found = [*map(self.known.get, words)] if self.by_word else [self._checked(text, self.b.encode(text))]
+        return None if None in found else np.frombuffer(b"".join(found), "<u4")
+
+    def _checked(self, text: str, ids: list[int]) -> bytes | None:
+        same = b"".join(map(self.b_bytes.__getitem__, ids)) == b" " + text.encode()
+        return np.array(ids, "<u4").tobytes() if same else None
+
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Both tokenizers' ids of each text; none if their bytes aren't those of a space and the text."""
+        texts = [" " + x for x in texts]
+        words = [WORDS.findall(x) if self.by_word else [] for x in texts]
+        met = set().union(*words)
+        new = [x for x in met if x not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, [*met]
+        self.known |= {x: self._checked(x[1:], ids) for x, ids in zip(new, self.b.encode([x[1:] for x in new], num_threads=1))}
+        if " " in met:  # the model gives an empty text no piece
+            self.known[" "] = self._checked("", [self.b.piece_to_id("▁")])
         out, nothing = [], np.zeros(0, np.int64)
-        for text, a, b in zip(texts, self.a.encode([" " + x for x in texts]), self.b.encode(texts, num_threads=1)):
-            want = b" " + text.encode()
-            same = len(want) > 1 and b"".join(map(self.a_bytes.__getitem__, a.tolist())) == want == b"".join(map(self.b_bytes.__getitem__, b))
-            out.append((a.astype(np.int64), np.array(b, np.int64)) if same else (nothing, nothing))
+        for text, a, some in zip(texts, self.a.encode(texts), words):
+            b = self._piece_ids(text[1:], some) if len(text) > 1 else None
+            # Without a normalizer byte-level ids give back their text.
+            if b is not None and (self.a.library.normalizer is None or b"".join(map(self.a_bytes.__getitem__, a.tolist())) == text.encode()):
+                out.append((a.astype(np.int64), b.astype(np.int64)))
+            else:
+                out.append((nothing, nothing))
         return out
 
 

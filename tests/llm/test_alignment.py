@@ -14,7 +14,7 @@ from adpulse.llm import alignment
 from adpulse.llm.work import tokenizer_path
 
 BYTES, PIECES = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
-TEXTS = ["The quick brown fox jumps.", None, "", " ", "  two  spaces\n\n\tand tabs ", "日本語 text 😀 naïve", "a <|endoftext|> b </s> <unk>", "▁", "x ▁ y",
+TEXTS = ["The quick brown fox jumps.", None, "", " ", "  two  spaces\n\n\tand tabs ", "日本語 text 😀 naïve", "a <|endoftext|> b </s> <unk>", "▁", "x ▁ y", "ends in a space ", "  ", "a  \n b",
          "Überraschung über Überraschung", "The quick brown fox jumps.", "a" * 300 + " " * 70 + "b", "ﬁ é\r\n①", "unbelievably antidisestablishmentarian " * 40]
 
 
