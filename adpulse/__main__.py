@@ -15,9 +15,10 @@ import argparse
 import inspect
 import sys
 
-from adpulse.plans import ad_reports, kpi_reports, learning, marts, product_reports, table_jobs
+from adpulse.plans import (ad_reports, budget_trials, fact_jobs, kpi_reports, learning, margin, marts, product_reports, profit,
+                           table_jobs)
 
-MODULES = [ad_reports, kpi_reports, marts, product_reports, learning, table_jobs]
+MODULES = [ad_reports, budget_trials, kpi_reports, marts, margin, product_reports, profit, learning, fact_jobs, table_jobs]
 
 
 def reports() -> dict:

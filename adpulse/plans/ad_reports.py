@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.ratios import as_double
 from adpulse.operators.ads import ad_kpis, parse_ad_measures, top_ads
-from adpulse.operators.budget import PLAN_COLUMNS, budget_plan, pareto_cut, project_outcomes, reallocate
+from adpulse.operators.budget import PLAN_COLUMNS, approximate_cut, budget_plan, pareto_cut, project_outcomes, reallocate
 from adpulse.schemas import AD_COLUMNS
 from adpulse.session import new_work_dir, run_concurrently
 from adpulse.sources.sinks import ensure_database, read_csv, replace_table, write_parquet
@@ -138,12 +138,8 @@ def pareto_concentration_by_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_pareto_cut(spark: SparkSession, root: str) -> DataFrame:
-    """Ads of the latest run earning about the first 75% of revenue (a leading run of rows).
-
-    The exact cut is already a leading part of the descending-revenue order,
-    so it satisfies any tolerance on the boundary.
-    """
-    return pareto_cut(latest_ad_kpis(spark, root)).select("ad_id", "revenue")
+    """Ads of the latest run that earn about the first 75% of revenue, give or take 1%, without sorting them."""
+    return approximate_cut(latest_ad_kpis(spark, root).select("ad_id", "revenue"))
 
 
 def export_latest_bi_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

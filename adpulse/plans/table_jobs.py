@@ -18,7 +18,7 @@ from adpulse.operators.upsert import CAMPAIGN_UPSERT, PRODUCT_UPSERT, UpsertSpec
 from adpulse.schemas import ADSET_COLUMNS, AD_SIMULATION, TABLES
 from adpulse.session import new_work_dir
 from adpulse.sources.sinks import write_parquet
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import RUN_FOLDER, read_table
 from adpulse.streaming.tables import VersionedTable
 
 CONFORMED_COLUMNS = ["ad_id", "run_ts", "campaign_id", "adset_name", "budget", "cpc", "aov", "clicks",
@@ -86,41 +86,43 @@ def quarantine_adset_facts(spark: SparkSession, root: str) -> DataFrame:
     return classified.where("not clean").select(*ADSET_COLUMNS, "reason")
 
 
-RUN_FOLDER = "run_folder"
 FILES_PER_RUN = 8
 APPLIED_BATCHES = T.StructType([T.StructField("batch_id", T.LongType())])
 REJECTED_BATCHES = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("reason", T.StringType())])
 
 
-def cascade_delete_job(facts: DataFrame, parents: DataFrame, ids: list[int], out_dir: str, parent: str = "campaigns",
+def cascade_delete_job(facts: DataFrame, parents: DataFrame, ids: DataFrame | list[int], out_dir: str, parent: str = "campaigns",
                        key: str = "campaign_id") -> dict[str, int]:
-    """Remove the rows of table ``parent`` in ``ids`` and all their facts; children are rewritten first.
+    """Remove the rows of table ``parent`` whose ``key`` is in ``ids``, and all their facts; children are rewritten first.
 
-    Returns the rows removed per table. Ids that do not exist are ignored.
+    ``ids`` is a table with the column ``key``, of any size, or a short list. Returns the rows removed per table.
+    Ids that do not exist, and NULL, delete nothing.
     """
-    keep = F.col(key).isNull() | ~F.col(key).isin(list(ids))
     spark = facts.sparkSession
-    write_parquet(facts.where(keep), f"{out_dir}/adset_simulation")
-    write_parquet(parents.where(keep), f"{out_dir}/{parent}")
-    kept_facts = spark.read.parquet(f"{out_dir}/adset_simulation").count()
-    kept_parents = spark.read.parquet(f"{out_dir}/{parent}").count()
-    return {"adset_simulation": facts.count() - kept_facts, parent: parents.count() - kept_parents}
+    if isinstance(ids, list):
+        ids = spark.createDataFrame([(i,) for i in ids], f"{key} long")
+    removed = {}
+    for name, rows in (("adset_simulation", facts), (parent, parents)):
+        write_parquet(rows.join(ids.select(key), key, "left_anti").select(*rows.columns), f"{out_dir}/{name}")
+        removed[name] = rows.count() - spark.read.parquet(f"{out_dir}/{name}").count()
+    return removed
 
 
-def cascade_delete_campaigns(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame:
-    """Delete campaigns (default: campaign 1) with their facts; returns the facts that remain."""
+def _facts_after_delete(spark: SparkSession, root: str, parent: str, key: str, ids: DataFrame | list[int] | None) -> DataFrame:
     out_dir = new_work_dir(spark, "cascade-delete")
-    cascade_delete_job(read_table(spark, root, "adset_simulation"), read_table(spark, root, "campaigns"),
-                       [1] if ids is None else ids, out_dir)
+    cascade_delete_job(read_table(spark, root, "adset_simulation"), read_table(spark, root, parent), [1] if ids is None else ids,
+                       out_dir, parent, key)
     return spark.read.schema(TABLES["adset_simulation"]).parquet(f"{out_dir}/adset_simulation")
 
 
-def cascade_delete_products(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame:
-    """Delete products (default: product 1) with their facts; returns the facts that remain."""
-    out_dir = new_work_dir(spark, "cascade-delete")
-    cascade_delete_job(read_table(spark, root, "adset_simulation"), read_table(spark, root, "products"),
-                       [1] if ids is None else ids, out_dir, "products", "product_id")
-    return spark.read.schema(TABLES["adset_simulation"]).parquet(f"{out_dir}/adset_simulation")
+def cascade_delete_campaigns(spark: SparkSession, root: str, ids: DataFrame | list[int] | None = None) -> DataFrame:
+    """Delete the campaigns of ``ids`` (campaign_id; default: campaign 1) with their facts; returns the facts that remain."""
+    return _facts_after_delete(spark, root, "campaigns", "campaign_id", ids)
+
+
+def cascade_delete_products(spark: SparkSession, root: str, ids: DataFrame | list[int] | None = None) -> DataFrame:
+    """Delete the products of ``ids`` (product_id; default: product 1) with their facts; returns the facts that remain."""
+    return _facts_after_delete(spark, root, "products", "product_id", ids)
 
 
 def conform_ads_job(ads_raw: DataFrame, out_dir: str) -> str:

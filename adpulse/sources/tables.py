@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from adpulse import schemas
 
 
+RUN_FOLDER = "run_folder"  # partition column of tables stored by run
+
+
 class EmptyInputError(RuntimeError):
     """A required input has no rows, so a job stops before writing anything."""
 
@@ -61,3 +64,14 @@ def scan_latest_run(df: DataFrame, columns: list[str] | None = None, what: str =
     if run is None:
         raise EmptyInputError(f"{what} has no run")
     return scan_run(df, run, columns)
+
+
+def latest_stored_run(df: DataFrame) -> DataFrame:
+    """Rows of the latest run of a table stored by run; no rows if it has no run.
+
+    The folders' names tell which one holds the latest run, and no other folder is read. An empty
+    run_ts has no folder name of its own and comes first.
+    """
+    folder = df.agg(F.max(RUN_FOLDER)).first()[0]
+    inside = df.where(F.col(RUN_FOLDER) == folder if folder is not None else F.col(RUN_FOLDER).isNull())
+    return scan_run(inside, latest_run_id(inside), [c for c in df.columns if c != RUN_FOLDER])

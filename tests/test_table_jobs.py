@@ -176,3 +176,10 @@ def test_update_batches_are_typed_first(spark):
     assert {(r["campaign_id"], str(r["budget"])) for r in table.collect()} == {(1, "2.5000"), (2, "7.0000")} and rejected.isEmpty()
     table, _ = apply_batches(target, texts.drop("budget"), CAMPAIGN_UPSERT)
     assert {r["budget"] for r in table.collect()} == {0}
+
+
+def test_ids_to_delete_may_be_a_table(spark, small_root):
+    ids = spark.createDataFrame([(1,), (1,), (None,), (-5,)], "product_id long")
+    got = J.cascade_delete_products(spark, small_root, ids)
+    assert assert_same_rows(got, J.CASCADE_DELETE_PRODUCTS_SQL, small_root) > 0
+    assert got.where("product_id IS NULL").count() == read_table(spark, small_root, "adset_simulation").where("product_id IS NULL").count()
