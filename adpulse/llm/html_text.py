@@ -3,7 +3,7 @@
 The standard library's streaming parser turns a page into lines (one per block). A
 line's ratio is its text outside links per tag; menus, adverts and other page furniture
 count as lines without text, unless they wrap the article. Ratios are smoothed with a Gaussian, lines above a threshold
-form clusters. The article is the article element that holds most of their text or, on pages
+form clusters. Sections whose names leave open what they are stay if clusters fill them. The article is the article element that holds most of their text or, on pages
 without one, the smallest part of the page that holds all of it.
 """
 
@@ -28,18 +28,43 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NO_TEXT = frozenset("button canvas head iframe noscript object script select style svg template textarea title".split())
 FURNITURE = frozenset("aside dialog fieldset footer form menu nav".split())
+MAY_WRAP = frozenset(("fieldset", "form"))  # some pages are one form
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3"))
 DENSE = 50.0  # characters per tag
-# Words in class, id or role that name page furniture, between hyphens, underscores or spaces.
-NAMED_FURNITURE = re.compile(
-    r"(?:^|[-_\s])(?:ads?|adverts?|advertisement|advertising|alert|banner|breadcrumbs?|comments?|commentlist|complementary|"
-    r"consent|contentinfo|cookies?|disqus|footer|gdpr|login|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|"
-    r"popup|promo|related|replies|respond|search|share|sharing|sidebar|signup|skip|social|sponsor|sponsored|subscribe|toolbar|"
-    r"widget)(?:$|[-_\s])")
+HEAD = frozenset("base link meta noscript script style template title".split())  # anything else starts the body
+# Words in class, id or role that name page furniture.
+FURNITURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs commentlist comments complementary consent contentinfo "
+    "cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter pagination popup promo respond sidebar signup "
+    "sponsor sponsored subscribe toolbar widget".split())
+# Words that do so too, unless they stand with one that names a subject, as in related-work.
+AMBIGUOUS_WORDS = frozenset("alert banner comment notice related replies search share sharing skip social".split())
+PLACES = frozenset("bottom global left main page post primary right secondary site top".split())
+PARTS = PLACES | frozenset(
+    "area articles bar block box button buttons container content form icons inner item items link links list news posts section stories "
+    "title topics wrap wrapper".split())
 NAMED_HEADER = re.compile(r"(?:^|[-_\s])(?:header|masthead|topbar)(?:$|[-_\s])")
 
 
+def furniture_by_name(names: str) -> bool | None:
+    """Whether class, id or role name page furniture; None if only the text can tell."""
+    found: bool | None = False
+    for name in names.split():
+        words = [x for x in re.split("[-_]+", name) if x]
+        sure = [x in FURNITURE_WORDS for x in words]
+        if any(sure):
+            # Not content-sidebar or has-menu, which hold more than that.
+            if all(x in PLACES for x in words[:sure.index(True)]):
+                return True
+            found = None
+        elif any(x in AMBIGUOUS_WORDS for x in words):
+            if all(x in AMBIGUOUS_WORDS or x in PARTS for x in words):
+                return True
+            found = None
+    return found
+
+
 @dataclass
 class Element:
     tag: str
@@ -79,6 +104,8 @@ class PageLines(HTMLParser):
         self.articles: set[int] = set()
         self.mains: set[int] = set()
         self.headers: set[int] = set()
+        self.named: set[int] = set()  # furniture by its name or tag, which can't be a whole article
+        self.doubtful: set[int] = set()
         self.parts: list[tuple[str, tuple[int, ...], bool]] = []
         self.tags = self.seen = self.links = 0
         self.other_text = False
@@ -98,8 +125,15 @@ class PageLines(HTMLParser):
             if self.open[i].tag in stop:
                 return
 
+    def start_body(self) -> None:
+        """Leave a head whose end tag was left out."""
+        if self.open and self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.seen += 1
+        if tag not in HEAD:
+            self.start_body()
         if tag in BLOCKS:
             self.end_line()
             self.close_down_to("p", BLOCKS - {"p"})
@@ -113,8 +147,13 @@ class PageLines(HTMLParser):
             return
         named = {k: (v or "").lower() for k, v in attrs}
         names = " ".join(named.get(k, "") for k in ("class", "id", "role"))
-        furniture = (tag in FURNITURE or bool(NAMED_FURNITURE.search(names)) or "hidden" in named
-                     or "display:none" in named.get("style", "").replace(" ", "") or named.get("aria-hidden") == "true")
+        by_name = furniture_by_name(names)
+        unseen = "hidden" in named or "display:none" in named.get("style", "").replace(" ", "") or named.get("aria-hidden") == "true"
+        furniture = tag in FURNITURE or bool(by_name) or unseen
+        if by_name or unseen or tag in FURNITURE - MAY_WRAP:
+            self.named.add(self.seen)
+        elif by_name is None:
+            self.doubtful.add(self.seen)
         header = not furniture and not within.in_article and (tag == "header" or bool(NAMED_HEADER.search(names)))
         flags = (*within.flags, self.seen) if furniture or header else within.flags
         if header:
@@ -136,6 +175,8 @@ class PageLines(HTMLParser):
         self.close_down_to(tag, frozenset() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.start_body()
         if self.open and self.open[-1].no_text:
             self.other_text |= not data.isspace()
         else:
@@ -147,7 +188,7 @@ def article_wrappers(page: PageLines) -> set[int]:
 
     Such an element holds the main element, an article far longer than those outside furniture, or,
     if no article element is outside furniture, three quarters of the page's text. In the last case
-    a titled text before it is the article, and a long discussion below stays furniture.
+    a titled text before it is the article, and what is named a menu, notice or discussion never is.
     """
     chars: Counter = Counter()  # outside links, by flags, innermost article, main and heading
     for line in page.lines:
@@ -182,7 +223,7 @@ def article_wrappers(page: PageLines) -> set[int]:
         found = mains - {0} if 0 not in mains else set()
         found = found or {x for x, n in longest.items() if n > 4 * free and 4 * n >= most}
         if not found and not free:
-            found = {x for x, n in held.items() if x and 4 * n >= 3 * held.total()
+            found = {x for x, n in held.items() if x and x not in page.named and 4 * n >= 3 * held.total()
                      and not (20 * held[0] > n and min(titles, default=x) < x)}
         if not found:
             return wrappers
@@ -217,13 +258,18 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     smooth = smoothed_ratios(lines, sigma)
     clustered = smooth >= smooth.std()
-    held: dict[int, int] = {}  # characters of clustered lines in each element
-    total = 0
+    held: Counter = Counter()  # characters of clustered lines in each element
+    sizes: Counter = Counter()
     for line, good in zip(lines, clustered):
+        sizes.update(dict.fromkeys(line.inside, len(line.text)))
         if good and not line.furniture:
-            total += len(line.text)
-            for number in line.inside:
-                held[number] = held.get(number, 0) + len(line.text)
+            held.update(dict.fromkeys((0, *line.inside), len(line.text)))
+    total = held.pop(0, 0)
+    # Where a name leaves it open, sparse text is furniture, unless it is most of what the page has.
+    sparse = {x for x in page.doubtful if 2 * held[x] < min(sizes[x], total)}
+    for line in lines:
+        if sparse.intersection(line.inside):
+            line.text = ""
     # Elements are numbered in page order, so of nested ones the innermost has the highest number.
     most = max((n for n, chars in held.items() if 4 * chars >= 3 * total), default=0)
     region = next((n for x in lines if most in x.inside for n in x.inside[: x.inside.index(most) + 1] if n in page.articles), None)

@@ -143,6 +143,30 @@ def test_wrappers_named_like_furniture_keep_their_article(body):
     assert html_text.main_text(f"<body><nav><a href='/'>Home</a></nav>{body.format(STORY, other)}</body>") == READ
 
 
+def test_pages_may_leave_out_head_and_body_tags():
+    for start in ("<title>Site</title>", "<html><head><title>Site</title><meta name='a'>", "<head><style>p{}</style>"):
+        assert html_text.main_text(f"{start}<article>{STORY}</article>") == READ
+        assert html_text.main_text(f"{start}<div>{STORY}</div>") == READ
+    assert html_text.main_text("<head><title>Site</title>plain words") == "plain words"
+
+
+@pytest.mark.parametrize("name", ["related-work", "search-methods", "share-price", "social_history", "has-sidebar"])
+def test_dense_text_stays_where_a_name_is_ambiguous(name):
+    prose = "This section is a part of the story and says what others have found before."
+    section = f"<section class='{name}'><p>{prose}</p><p>{prose}</p></section>"
+    links = f"<section class='{name}'>" + "".join(f"<p><a href='/{i}'>Other page {i}</a></p>" for i in range(9)) + "</section>"
+    for body in (f"<article>{STORY}{section}{links}</article>", f"<div>{STORY}{section}{links}</div>"):
+        assert html_text.main_text(f"<body>{body}</body>") == "\n".join([READ, prose, prose])
+
+
+def test_notices_and_discussions_are_never_the_article():
+    notice = "<div class='cookie-notice'><p>We use cookies to make this page work for you, and for no other purpose.</p></div>"
+    assert html_text.main_text(f"<body>{notice}</body>") == ""
+    comments = "<div id='comments'>" + "<p>A long comment that tells at length what one reader thinks of it all.</p>" * 200 + "</div>"
+    assert html_text.main_text(f"<body><div>{STORY}</div>{comments}</body>") == READ
+    assert html_text.main_text(f"<body><div><p>Only one short story.</p></div>{comments}</body>") == "Only one short story."
+
+
 def test_an_article_keeps_its_list_of_sources():
     sources = [f"Source {i}" for i in range(8)]
     links = "".join(f"<li><a href='/{x}'>{x}</a></li>" for x in sources)
