@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adpulse.llm.work import corpus_table, written
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 32
+BLOCK_WORDS = 32  # at most; smaller if a source's target is
 SHARD_WORDS = 1_000_000
 MAX_REPEATS = 3
 
@@ -70,72 +70,99 @@ def _inside(start: Column, end: Column, low: Column, high: Column) -> Column:
     return F.struct((first - start).alias("from_word"), F.greatest(F.least(end, high) - first, F.lit(0)).alias("words"))
 
 
-def mix_sources(docs: DataFrame, weights: list[int], seed: int = 17, max_repeats: int = MAX_REPEATS,
-                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """``docs`` (doc_id, text, source and any others) with what the mix takes of each row.
-
-    Sources in code-point order, null last, get ``weights`` in turn. Adds size (words), source_size,
-    target, taken (words taken, repeats counted), copies (times the whole text is taken) and spans
-    (from_word, words: the parts taken once more; only documents at a selection's ends are cut).
-    Rows without words take none. Reruns on the same rows agree; fully repeated rows share alike.
-    """
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    """Each row as one value (_doc), whose column names can't clash with others, its source, words and seeded order."""
     # The text's hash orders rows that share a doc_id.
-    rows = docs.withColumns({"size": word_count(), "_order": F.xxhash64(F.lit(seed), "doc_id", "text")})
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "source", F.col("doc_id").alias("_id"),
+                       word_count().alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_order"))
+
+
+def _mixed(rows: DataFrame, sizes: DataFrame, weights: list[int], seed: int, max_repeats: int, block_words: int, shard_words: int) -> DataFrame:
+    """``rows`` with what the mix takes of each; ``sizes`` has the source, size and _order of the same rows."""
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source")))
     weight = F.element_at(F.array(*map(F.lit, weights)), ((F.col("source_no") - 1) % len(weights) + 1).cast("int"))
     # One row per source.
     sources = source_targets(sources.withColumn("source_no", number).withColumn("weight", weight), max_repeats)
     total = Window.partitionBy(F.lit(0))
-    sources = apportion(sources, [], "target", F.round(F.sum("target").over(total) / block_words), ["source_no"])
+    # Blocks are small beside the smallest target, so that rounding to whole ones takes nothing from small sources.
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(total)
+    block = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.coalesce(smallest, F.lit(1)) / block_words))).cast("long")
+    sources = sources.withColumn("block", block)
+    sources = apportion(sources, [], "target", F.round(F.sum("target").over(total) / F.col("block")), ["source_no"])
     sources = written(sources.withColumnRenamed("seats", "source_blocks").withColumn(
         "shards", F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1)).cast("int")), "mix-sources")
 
     # A source's rows meet its few columns here; large sources are spread over shards by each row's hash.
-    rows = rows.join(sources.select(F.col("source").alias("_source"), "source_no", "source_size", "target", "shards"),
-                     F.col("source").eqNullSafe(F.col("_source"))).withColumn("_shard", F.pmod("_order", "shards"))
-    shards = rows.groupBy("source_no", "_shard").agg(F.sum("size").alias("words"))
-    shards = shards.join(sources.select("source_no", "source_blocks"), "source_no").withColumnRenamed("_shard", "shard")
+    found = sources.select(F.col("source").alias("_source"), "source_no", "source_size", "target", "shards")
+    sharded = lambda df: df.join(found, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_shard", F.pmod("_order", "shards"))
+    shards = sharded(sizes).groupBy("source_no", "_shard").agg(F.sum("size").alias("words"))
+    shards = shards.join(sources.select("source_no", "source_blocks", "block"), "source_no").withColumnRenamed("_shard", "shard")
     shards = apportion(shards, ["source_no"], "words", F.col("source_blocks"), ["shard"])
-    wanted = F.least(F.col("seats") * block_words, F.col("words") * max_repeats)
-    blocks = F.greatest(F.ceil(F.col("words") / block_words), F.lit(1))
+    wanted = F.least(F.col("seats") * F.col("block"), F.col("words") * max_repeats)
+    blocks = F.greatest(F.ceil(F.col("words") / F.col("block")), F.lit(1))
     shards = written(shards.select(
         F.col("source_no").alias("_no"), F.col("shard").alias("_of"), F.col("words").alias("_words"),
         F.when(F.col("words") > 0, F.floor(wanted / F.col("words"))).otherwise(0).alias("copies"),
         F.when(F.col("words") > 0, wanted % F.col("words")).otherwise(0).alias("_rest"),
-        (F.pmod(F.xxhash64(F.lit(seed), "source_no", "shard"), blocks) * block_words).alias("_first")), "mix-shards")
+        (F.pmod(F.xxhash64(F.lit(seed), "source_no", "shard"), blocks) * F.col("block")).alias("_first")), "mix-shards")
 
-    shard = Window.partitionBy("source_no", "_shard").orderBy("_order", "doc_id", "size")
+    shard = Window.partitionBy("source_no", "_shard").orderBy("_order", "_id", "size")
     end = F.sum("size").over(shard.rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("_end", end).join(
+    rows = sharded(rows).withColumn("_end", end).join(
         shards, (F.col("source_no") == F.col("_no")) & (F.col("_shard") == F.col("_of")))
     begin, last = F.col("_end") - F.col("size"), F.col("_first") + F.col("_rest")
     spans = F.array(_inside(begin, F.col("_end"), F.col("_first"), last),
                     _inside(begin, F.col("_end"), F.lit(0), last - F.col("_words")))  # past the end: from the start again
     spans = F.filter(spans, lambda s: s["words"] > 0)
     taken = F.col("copies") * F.col("size") + F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["words"])
-    return rows.withColumn("spans", spans).withColumn("taken", taken).select(
-        *docs.columns, "size", "source_size", "target", "taken", "copies", "spans")
+    return rows.withColumn("spans", spans).withColumn("taken", taken)
+
+
+RESULTS = ["size", "source_size", "target", "taken", "copies", "spans"]
+
+
+def _mixed_documents(docs: DataFrame, weights: list[int], seed: int, max_repeats: int, block_words: int, shard_words: int) -> DataFrame:
+    rows = _sized(docs, seed)
+    sizes = written(rows.select("source", "size", "_order"), "mix-sizes")
+    return _mixed(rows, sizes, weights, seed, max_repeats, block_words, shard_words).select("_doc", *RESULTS)
+
+
+def mix_sources(docs: DataFrame, weights: list[int], seed: int = 17, max_repeats: int = MAX_REPEATS,
+                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """``docs`` (doc_id, text, source and any others) with what the mix takes of each row.
+
+    Sources in code-point order, null last, get ``weights`` in turn. Adds size (words), source_size,
+    target, taken (words taken, repeats counted), copies (times the whole text is taken) and spans
+    (from_word, words: the parts taken once more; only documents at a selection's ends are cut).
+    Columns of ``docs`` with one of these names are left out. Rows without words take none. Reruns on
+    the same rows agree; fully repeated rows share alike.
+    """
+    mixed = _mixed_documents(docs, weights, seed, max_repeats, block_words, shard_words)
+    return mixed.select(*[F.col(f"_doc.`{c}`") for c in docs.columns if c not in RESULTS], *RESULTS)
 
 
 def mixed_texts(docs: DataFrame, weights: list[int], seed: int = 17) -> DataFrame:
     """The rows of the mix with the columns of ``docs``: a row for each copy and each part taken.
 
-    Parts keep the text's own white space; n_chars is counted anew. Rows of which nothing is taken go.
+    Parts keep the text's own white space; n_chars is counted anew and all other columns stay as they are,
+    whatever their names. Rows of which nothing is taken go.
     """
-    mixed = mix_sources(docs, weights, seed)
+    mixed = _mixed_documents(docs, weights, seed, MAX_REPEATS, BLOCK_WORDS, SHARD_WORDS)
     whole = F.array_repeat(F.struct(F.lit(0).cast("long").alias("from_word"), F.col("size").alias("words")), F.col("copies").cast("int"))
     parts = mixed.where("taken > 0").withColumn("_part", F.explode(F.concat(whole, "spans")))
-    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each with the white space before it
+    words = F.split("_doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each with the white space before it
     cut = F.array_join(F.slice(words, (F.col("_part.from_word") + 1).cast("int"), F.col("_part.words").cast("int")), "")
-    text = F.when(F.col("_part.words") == F.col("size"), F.col("text")).otherwise(cut)
-    out = parts.withColumn("text", text)
+    parts = parts.withColumn("_text", F.when(F.col("_part.words") == F.col("size"), F.col("_doc.text")).otherwise(cut))
+    changed = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.char_length("_text").cast(docs.schema["n_chars"].dataType)
+    return parts.select(*[changed.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources, weighted 1, 2, 3 in turn, takes of every document."""
     docs = corpus_table(spark, root, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs, [1, 2, 3]).select("doc_id", "size", "source", "source_size", "target", "taken")
+    sizes = written(_sized(docs, 17).select("_id", "source", "size", "_order"), "mix-sizes")  # every text is read once
+    mixed = _mixed(sizes, sizes, [1, 2, 3], 17, MAX_REPEATS, BLOCK_WORDS, SHARD_WORDS)
+    return mixed.select(F.col("_id").alias("doc_id"), "size", "source", "source_size", "target", "taken")

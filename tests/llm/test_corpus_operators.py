@@ -41,6 +41,27 @@ def test_mix_meets_targets_and_cuts_texts_at_words(spark):
     assert mixing.mixed_texts(docs.limit(0), [1, 2, 3]).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    docs = spark.createDataFrame([(i, " ".join(["w"] * n), s) for i, (s, n) in enumerate([("a", 10), ("b", 4), ("c", 6)])], "doc_id long, text string, source string")
+    for r in mixing.mix_sources(docs, [1, 2, 3]).collect():
+        assert abs(r["taken"] - r["target"]) <= 1 and r["taken"] <= 3 * r["size"]
+    large = spark.createDataFrame([(i, "w " * 500, "big") for i in range(400)] + [(900, "just five words in here", "tiny")], docs.schema)
+    rows = mixing.mix_sources(large, [1, 2, 3]).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert all(abs(r["taken"] - r["target"]) <= 1 + 1e-3 * r["target"] for r in rows)
+
+
+def test_the_words_taken_are_those_of_the_mixed_texts(spark):
+    rows = [(i, " ".join(f"w{i}_{j}" for j in range(1 + i % 40)), "abc"[i % 3], "keep me", 7, 8.5) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string, copies int, `a.b` double")
+    taken = {r["doc_id"]: r["taken"] for r in mixing.mix_sources(docs, [1, 2, 3]).collect()}
+    texts = mixing.mixed_texts(docs, [1, 2, 3]).collect()
+    words, original = Counter(), {r[0]: r[1] for r in rows}
+    for r in texts:
+        assert r["text"].strip() in original[r["doc_id"]] and tuple(r)[3:] == ("keep me", 7, 8.5)
+        words[r["doc_id"]] += len(r["text"].split())
+    assert words == Counter({k: n for k, n in taken.items() if n})
+
+
 def test_packing_places_every_piece_and_meets_the_bound(spark):
     lengths = np.minimum(np.random.default_rng(4).lognormal(6, 1, 3000).astype(int) + 1, 4096)
     pieces = spark.createDataFrame([(i, 0, 0, int(n), 7) for i, n in enumerate(lengths)] + [(1, 0, 0, int(lengths[1]), 7)],
