@@ -18,6 +18,12 @@ FOLDER_CHARS = 40  # a folder's name has a length limit; rows keep their whole r
 FILES_PER_RUN = 8
 
 
+def in_run_folders(rows: DataFrame, *spread: str) -> DataFrame:
+    """``rows`` with their RUN_FOLDER, dealt out by it and a few hashes of ``spread``: few files, and no task with a whole large run."""
+    salt = F.pmod(F.xxhash64(*spread), F.lit(FILES_PER_RUN))
+    return rows.withColumn(RUN_FOLDER, F.left("run_ts", F.lit(FOLDER_CHARS))).repartition(RUN_FOLDER, salt)
+
+
 def deliver(facts: DataFrame, inbox: str, name: str) -> bool:
     """Land a delivery; returns False and writes nothing if one of this name has landed already."""
     jvm, folder = facts.sparkSession.sparkContext._jvm, f"{inbox}/{name}"
@@ -31,9 +37,7 @@ def deliver(facts: DataFrame, inbox: str, name: str) -> bool:
 def add_deliveries(spark: SparkSession, inbox: str, store: str, checkpoint: str) -> None:
     """Add the files of all deliveries that the store hasn't got yet."""
     facts = spark.readStream.schema(TABLES["adset_simulation"]).option("recursiveFileLookup", "true").parquet(inbox)
-    # Dealt out by run and a few salts: few files per run, and no task holds a whole large run.
-    salt = F.pmod(F.xxhash64("campaign_id", "adset_name", "product_id"), F.lit(FILES_PER_RUN))
-    rows = facts.withColumn(RUN_FOLDER, F.left("run_ts", F.lit(FOLDER_CHARS))).repartition(RUN_FOLDER, salt)
+    rows = in_run_folders(facts, "campaign_id", "adset_name", "product_id")
     query = (rows.writeStream.format("parquet").partitionBy(RUN_FOLDER).option("path", store)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -20,13 +20,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from adpulse.operators.ads import ad_kpis, top_ads
 from adpulse.operators.budget import PLAN_COLUMNS, budget_plan
-from adpulse.operators.kpis import by_id_measures, roll_up, six_totals
-from adpulse.operators.products import line_revenue, utc_date, utc_hour_start
+from adpulse.operators.kpis import by_id_measures, six_totals
+from adpulse.operators.products import line_revenue, utc_hour_start
 from adpulse.operators.quality import classify_facts
 from adpulse.operators.upsert import UpsertSpec, apply_batches
 from adpulse.schemas import AD_COLUMNS, ADSET_COLUMNS, TABLES
 from adpulse.session import run_concurrently
-from adpulse.streaming.tables import AppendedRows, PartitionedTable, VersionedTable, with_schema
+from adpulse.sources.tables import RUN_FOLDER, latest_stored_run
+from adpulse.streaming.fact_store import in_run_folders
+from adpulse.streaming.tables import VersionedTable, with_schema
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -53,93 +55,66 @@ def _run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, wait:
     return query
 
 
+def _append(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None, wait: bool, partition_by: tuple[str, ...] = ()) -> str:
+    """Append the stream's rows to ``path``, each once, also after a restart."""
+    _run(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), checkpoint, trigger, wait)
+    return path
+
+
 def _foreach(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None,
-             wait: bool, keep: bool = True):
-    """Run ``fn`` on each micro-batch; with ``keep`` it stays in memory while ``fn`` reads it several times."""
+             wait: bool):
+    """Run ``fn`` on each micro-batch, which stays in memory while ``fn`` reads it several times."""
     def each(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
             fn(batch, epoch)
         finally:
             batch.unpersist()
-    return _run(df.writeStream.foreachBatch(each if keep else fn), checkpoint, trigger, wait)
+    return _run(df.writeStream.foreachBatch(each), checkpoint, trigger, wait)
 
 
 # ------------------------------------------------------------------ campaign KPIs per run
 
-KPI_BY_RUN_SCHEMA = T.StructType([
-    T.StructField("run_ts", T.StringType()), T.StructField("campaign_id", T.LongType()),
-    T.StructField("total_budget", T.DecimalType(38, 4)), T.StructField("total_clicks", T.LongType()),
-    T.StructField("total_impressions", T.LongType()), T.StructField("total_conversions", T.LongType()),
-    T.StructField("total_revenue", T.DecimalType(38, 4)), T.StructField("total_margin", T.DecimalType(38, 4)),
-])
+KPI_MEASURES = ["budget", "clicks", "impressions", "conversions", "revenue", "margin"]
 
 
 def adset_kpis_by_run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       trigger: dict | None = None, wait: bool = True,
-                      max_files_per_trigger: int | None = None) -> PartitionedTable:
-    """Keep campaign KPIs per run current as ad-set fact rows arrive, late loads included.
+                      max_files_per_trigger: int | None = None) -> str:
+    """Append the measures of arriving ad-set facts, late loads included; :func:`kpis_by_run` adds them up.
 
-    Every micro-batch is summed on its own and added to the stored totals of
-    the runs its rows belong to. Late rows always count, and no other state
-    is kept.
+    No state is kept, so rows count however late they are.
     """
     facts = read_stream(spark, source_dir, "adset_simulation", max_files_per_trigger)
     facts = facts.where(F.col("run_ts").isNotNull() & F.col("campaign_id").isNotNull()
                         & F.col("adset_name").isNotNull())
-    keys = ["run_ts", "campaign_id"]
-    # Partitioned by run: a micro-batch rewrites only the runs its rows belong to.
-    result = PartitionedTable(spark, f"{out_dir}/kpi_campaign_by_run", KPI_BY_RUN_SCHEMA, "run_ts")
+    rows = by_id_measures(facts).select("run_ts", "campaign_id", *[f"m_{m}" for m in KPI_MEASURES])
+    return _append(rows, f"{out_dir}/campaign_measures", checkpoint, trigger, wait)
 
-    def add(batch: DataFrame, epoch: int) -> None:
-        totals = with_schema(six_totals(by_id_measures(batch), keys), KPI_BY_RUN_SCHEMA)
-        result.update(totals, epoch, lambda stored, new: roll_up(stored.unionByName(new), keys))
 
-    _foreach(facts, add, checkpoint, trigger, wait, keep=False)
-    return result
+def kpis_by_run(spark: SparkSession, path: str) -> DataFrame:
+    """Campaign KPIs per run over every row that has arrived."""
+    return six_totals(spark.read.parquet(path), ["run_ts", "campaign_id"])
 
 
 # ------------------------------------------------------------------ latest-run ad snapshot
 
-AD_RAW_SCHEMA = T.StructType([f for f in TABLES["ad_simulation"].fields if f.name in AD_COLUMNS])
-
-
 def ads_snapshot(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                 trigger: dict | None = None, wait: bool = True, max_files_per_trigger: int | None = None) -> dict:
-    """Republish the ad KPI snapshot, top five and budget plan as new ad rows arrive.
+                 max_files_per_trigger: int | None = None) -> dict[str, VersionedTable]:
+    """Take in the ad rows that have arrived, then republish the ad KPI snapshot, top five and budget plan.
 
-    The KPIs of the newest run seen so far are kept: a newer run replaces
-    them, new rows of that run are appended, rows of older runs are ignored.
-    The top five and the plan depend on the whole run and are made anew.
+    Rows are stored by run. The snapshot is made from the folder of the newest run alone, so a newer run
+    replaces it, late rows of that run update it, and rows of older runs don't change it.
     """
-    ads = read_stream(spark, source_dir, "ad_simulation", max_files_per_trigger) \
-        .where(F.col("run_ts").isNotNull()).select(*AD_COLUMNS)
-    empty_kpis = ad_kpis(spark.createDataFrame([], AD_RAW_SCHEMA))
-    snapshot = AppendedRows(spark, f"{out_dir}/snap_ads_kpis", empty_kpis.schema)
-    derived = {
-        "snap_ads_top5": VersionedTable(spark, f"{out_dir}/snap_ads_top5", empty_kpis.schema),
-        "snap_budget_plan": VersionedTable(spark, f"{out_dir}/snap_budget_plan",
-                                           budget_plan(empty_kpis).select(*PLAN_COLUMNS).schema),
-    }
-
-    def refresh(batch: DataFrame, epoch: int) -> None:
-        if snapshot.is_committed(epoch) and all(t.is_committed(epoch) for t in derived.values()):
-            return
-        batch_max = batch.agg(F.max("run_ts")).first()[0]
-        if batch_max is None:
-            return
-        current_run = snapshot.current(before=epoch)
-        if current_run is not None and batch_max < current_run:
-            return  # only rows of older runs: the snapshot stays as it is
-        latest = batch_max if current_run is None or batch_max > current_run else current_run
-        snapshot.append(ad_kpis(batch.where(F.col("run_ts") == F.lit(latest))), latest, epoch)
-        kpis = snapshot.read(before=epoch + 1)
-        run_concurrently([
-            lambda: derived["snap_ads_top5"].replace(top_ads(kpis), epoch),
-            lambda: derived["snap_budget_plan"].replace(budget_plan(kpis).select(*PLAN_COLUMNS), epoch)])
-
-    _foreach(ads, refresh, checkpoint, trigger, wait)
-    return {"snap_ads_kpis": snapshot, **derived}
+    ads = read_stream(spark, source_dir, "ad_simulation", max_files_per_trigger).where(F.col("run_ts").isNotNull()).select(*AD_COLUMNS)
+    store = _append(in_run_folders(ads, "ad_id"), f"{out_dir}/ads_by_run", checkpoint, None, True, (RUN_FOLDER,))
+    schema = T.StructType([f for f in TABLES["ad_simulation"].fields if f.name in AD_COLUMNS]).add(RUN_FOLDER, T.StringType())
+    kpis = ad_kpis(latest_stored_run(spark.read.schema(schema).parquet(store)))
+    outputs = {"snap_ads_kpis": kpis, "snap_ads_top5": top_ads(kpis), "snap_budget_plan": budget_plan(kpis).select(*PLAN_COLUMNS)}
+    tables = {name: VersionedTable(spark, f"{out_dir}/{name}", df.schema) for name, df in outputs.items()}
+    last = max((e for t in tables.values() if (e := t.latest_epoch()) is not None), default=-1)
+    run_concurrently([lambda t=tables[name], df=df: t.commit(df, last + 1) for name, df in outputs.items()])
+    return tables
 
 
 # ------------------------------------------------------------------ upserts of arriving batches
@@ -211,50 +186,24 @@ def validate_adset_facts(spark: SparkSession, source_dir: str, out_dir: str, che
 
 # ------------------------------------------------------------------ hourly sales
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("product_id", T.LongType()), T.StructField("hour_start", T.TimestampType()),
-    T.StructField("lines", T.LongType()), T.StructField("units", T.DecimalType(38, 4)),
-    T.StructField("revenue", T.DecimalType(38, 8)),
-])
-HOURLY_STORED = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("sale_date", T.DateType())])
-
-
-class HourlySales:
-    """Hourly sales stored partitioned by UTC sale date; ``read`` returns the report columns."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, HOURLY_STORED, "sale_date")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.table.read(before).select(*[f.name for f in HOURLY_SCHEMA.fields])
-
-
-def _hourly(sales: DataFrame, hour: F.Column) -> DataFrame:
-    return sales.groupBy("product_id", hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("qty"), F.lit(0)).cast("decimal(38,4)").alias("units"),
-        F.coalesce(F.sum(line_revenue(sales)), F.lit(0)).cast("decimal(38,8)").alias("revenue"))
-
-
 def sales_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                  trigger: dict | None = None, wait: bool = True,
-                 max_files_per_trigger: int | None = None) -> HourlySales:
-    """Hourly sales per product by sale time; late lines are added to hours already written."""
-    sales = read_stream(spark, source_dir, "sale_records", max_files_per_trigger) \
-        .where(F.col("product_id").isNotNull())
-    # Partitioned by sale date: late lines rewrite only the days they fall in.
-    result = HourlySales(spark, f"{out_dir}/sales_hourly")
+                 max_files_per_trigger: int | None = None) -> str:
+    """Append arriving sale lines with their hour of sale; :func:`hourly_sales` adds them up, late ones included."""
+    sales = read_stream(spark, source_dir, "sale_records", max_files_per_trigger).where(F.col("product_id").isNotNull())
+    rows = sales.select("product_id", utc_hour_start("sold_at").alias("hour_start"), "qty", "unit_price")
+    return _append(rows, f"{out_dir}/sale_hours", checkpoint, trigger, wait)
 
-    def total(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return with_schema(stored.unionByName(new).groupBy("sale_date", "product_id", "hour_start").agg(
-            *[F.sum(c).alias(c) for c in ("lines", "units", "revenue")]), HOURLY_STORED)
 
-    def add(batch: DataFrame, epoch: int) -> None:
-        hourly = with_schema(_hourly(batch, utc_hour_start("sold_at")), HOURLY_SCHEMA)
-        result.table.update(hourly.withColumn("sale_date", utc_date("hour_start")), epoch, total)
+def _hourly_totals(sales: DataFrame) -> list[F.Column]:
+    return [F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("qty"), F.lit(0)).cast("decimal(38,4)").alias("units"),
+            F.coalesce(F.sum(line_revenue(sales)), F.lit(0)).cast("decimal(38,8)").alias("revenue")]
 
-    _foreach(sales, add, checkpoint, trigger, wait, keep=False)
-    return result
+
+def hourly_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Lines, units and revenue per product and hour over every sale line that has arrived."""
+    sales = spark.read.parquet(path)
+    return sales.groupBy("product_id", "hour_start").agg(*_hourly_totals(sales))
 
 
 def sales_hourly_watermark(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -268,14 +217,9 @@ def sales_hourly_watermark(spark: SparkSession, source_dir: str, out_dir: str, c
     """
     sales = read_stream(spark, source_dir, "sale_records", max_files_per_trigger) \
         .where(F.col("product_id").isNotNull()).withWatermark("sold_at", lateness)
-    hourly = sales.groupBy("product_id", F.window("sold_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("qty"), F.lit(0)).cast("decimal(38,4)").alias("units"),
-        F.coalesce(F.sum(line_revenue(sales)), F.lit(0)).cast("decimal(38,8)").alias("revenue"))
+    hourly = sales.groupBy("product_id", F.window("sold_at", "1 hour").alias("w")).agg(*_hourly_totals(sales))
     out = hourly.select("product_id", F.col("w.start").alias("hour_start"), "lines", "units", "revenue")
-    path = f"{out_dir}/sales_hourly_closed"
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", path), checkpoint, trigger, wait)
-    return path
+    return _append(out, f"{out_dir}/sales_hourly_closed", checkpoint, trigger, wait)
 
 
 # ------------------------------------------------------------------ new latest runs

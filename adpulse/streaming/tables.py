@@ -14,7 +14,6 @@ ones are committed. Versions of earlier runs stay.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,106 +97,3 @@ class VersionedTable:
 
 def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-class PartitionedTable:
-    """A keyed result table whose micro-batches rewrite only the partitions they touch.
-
-    An epoch writes new versions of the partitions its rows fall in to a new
-    folder, one subfolder ``p=<checksum of the partition value>`` each, and then
-    commits a manifest with the folder of each partition's current version. Reads
-    open the folders that the manifest names and list no others. The manifest has
-    one short row per partition (a run or a day), so the driver can hold it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_col: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.part_col = part_col
-        self._manifests = VersionedTable(spark, f"{self.path}/_manifest", T.StructType([
-            T.StructField("p", T.StringType()), T.StructField("version", T.StringType())]))
-        self._made: set[str] = set()
-        self._replaced: list[list[str]] = []
-
-    def _current(self, before: int | None = None) -> dict[str, str]:
-        """The folder of each partition's current version."""
-        return {r["p"]: self._folder(r["p"], r["version"]) for r in self._manifests.read(before).collect()}
-
-    def _folder(self, partition: str, version: str) -> str:
-        return f"{self.path}/{version}/p={partition}"
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._rows([*self._current(before).values()])
-
-    def update(self, rows: DataFrame, epoch: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Make ``merge(stored, rows)`` the content of the partitions that ``rows`` fall in.
-
-        ``stored`` holds those partitions as of before ``epoch``, so a replayed epoch gives the same result.
-        """
-        if self._manifests.is_committed(epoch):
-            return
-        partition = F.coalesce(F.md5(F.col(self.part_col).cast("string").cast("binary")), F.lit("null"))
-        version = _new_folder(f"e={epoch}")
-        rows = rows.persist()
-        try:
-            touched = [r["p"] for r in rows.select(partition.alias("p")).distinct().collect()]
-            current = self._current(before=epoch)
-            replaced = [current[p] for p in touched if p in current]
-            merged = merge(self._rows(replaced), rows).select(*[f.name for f in self.schema.fields])
-            merged.withColumn("p", partition).write.partitionBy("p").parquet(f"{self.path}/{version}")
-        finally:
-            rows.unpersist()
-        fresh = self.spark.createDataFrame([(p, version) for p in touched], self._manifests.schema)
-        kept = self._manifests.read(before=epoch).where(~F.col("p").isin(touched))
-        self._manifests.commit(kept.unionByName(fresh), epoch)
-        # The newest manifests need what was replaced after them.
-        self._replaced.append([folder for folder in replaced if folder in self._made])
-        self._made.update(self._folder(p, version) for p in touched)
-        if len(self._replaced) >= KEPT_VERSIONS:
-            for folder in self._replaced.pop(0):
-                _remove(self.spark, folder)
-                self._made.discard(folder)
-
-
-class AppendedRows:
-    """The rows of the current group (such as the newest run), appended once per epoch.
-
-    An epoch writes only its own rows, to a new folder, and then commits the list
-    of folders that hold the current group.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self._state = VersionedTable(spark, f"{self.path}/_state", T.StructType(
-            [T.StructField("current", T.StringType()), T.StructField("folder", T.StringType())]))
-
-    def current(self, before: int | None = None) -> str | None:
-        row = self._state.read(before).first()
-        return row["current"] if row else None
-
-    def is_committed(self, epoch: int) -> bool:
-        return self._state.is_committed(epoch)
-
-    def append(self, rows: DataFrame, current: str, epoch: int) -> None:
-        """Add ``rows``, which belong to the group ``current``; another group than before starts anew."""
-        if self._state.is_committed(epoch):
-            return
-        folder = _new_folder(f"e={epoch}")
-        rows.select(*[f.name for f in self.schema.fields]).write.parquet(f"{self.path}/{folder}")
-        kept = self._state.read(before=epoch).where(F.col("current") == current)
-        self._state.commit(kept.union(self.spark.createDataFrame([(current, folder)], self._state.schema)), epoch)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the group that is current, or was before epoch ``before``."""
-        folders = [f"{self.path}/{r['folder']}" for r in self._state.read(before).collect()]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)

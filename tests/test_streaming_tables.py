@@ -1,10 +1,10 @@
-"""Result tables of the streaming jobs: upserts per epoch, replays and partitions."""
+"""Result tables of the streaming jobs: versions, replays and rows summed when read."""
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from adpulse.streaming.tables import AppendedRows, PartitionedTable, VersionedTable
+from adpulse.streaming.tables import VersionedTable
 
 SCHEMA = "part string, k long, v long"
 STRUCT = T.StructType([T.StructField("part", T.StringType()), T.StructField("k", T.LongType()),
@@ -52,55 +52,31 @@ def test_the_last_attempt_of_an_epoch_counts(spark, tmp_path):
     assert _rows(t.read()) == [("a", 1, 12)] and _rows(t.read(before=1)) == [("a", 1, 10)]
 
 
-def _replace(stored, new):
-    return stored.join(new, ["part", "k"], "left_anti").unionByName(new)
-
-
-def test_partitioned_update_reads_and_rewrites_only_touched_partitions(spark, tmp_path):
-    t = PartitionedTable(spark, str(tmp_path / "p"), STRUCT, "part")
-    t.update(spark.createDataFrame([("a", 1, 10), ("b", 2, 20)], SCHEMA), 0, _replace)
-    read = []
-
-    def replace(stored, new):
-        read.extend(stored.inputFiles())
-        return _replace(stored, new)
-    t.update(spark.createDataFrame([("b", 2, 21), ("c:1", 3, 30)], SCHEMA), 1, replace)
-    t.update(spark.createDataFrame([("b", 4, 40)], SCHEMA), 2, replace)
-    assert _rows(t.read()) == [("a", 1, 10), ("b", 2, 21), ("b", 4, 40), ("c:1", 3, 30)]
-    assert [len(list((tmp_path / "p").glob(f"e={e}-*/p=*"))) for e in (1, 2)] == [2, 1]
-    # Each update read one version of "b", the one that was current.
-    assert {f.split("/")[-3].split("-")[0] for f in read} == {"e=0", "e=1"} and len({f.split("/")[-2] for f in read}) == 1
-    assert _rows(t.read(before=1)) == [("a", 1, 10), ("b", 2, 20)]
-    replay = PartitionedTable(spark, str(tmp_path / "p"), STRUCT, "part")
-    replay.update(spark.createDataFrame([("b", 4, 40)], SCHEMA), 2, _replace)
-    assert _rows(replay.read()) == _rows(t.read())
-
-
-def test_replaced_versions_of_the_same_run_are_removed(spark, tmp_path):
-    earlier = PartitionedTable(spark, str(tmp_path / "p"), STRUCT, "part")
-    earlier.update(spark.createDataFrame([("a", 0, 0), ("b", 0, 0)], SCHEMA), 0, _replace)
-    t = PartitionedTable(spark, str(tmp_path / "p"), STRUCT, "part")
-    for epoch in range(1, 7):
-        t.update(spark.createDataFrame([("a", epoch, epoch)], SCHEMA), epoch, _replace)
-    assert _rows(t.read()) == [("a", e, e) for e in range(7)] + [("b", 0, 0)]
-    assert _rows(t.read(before=5)) == [("a", e, e) for e in range(5)] + [("b", 0, 0)]
-    left = {f.parent.name.split("-")[0] for f in (tmp_path / "p").glob("e=*/p=*")}
-    assert left == {"e=0", "e=4", "e=5", "e=6"}
-
-
-def test_appended_rows_keep_only_committed_epochs(spark, tmp_path):
-    t = AppendedRows(spark, str(tmp_path / "a"), STRUCT)
-    t.append(spark.createDataFrame([("r1", 1, 10)], SCHEMA), "r1", 0)
-    t.append(spark.createDataFrame([("r1", 2, 20)], SCHEMA), "r1", 1)
-    # Epoch 2 wrote its rows but crashed before committing.
-    spark.createDataFrame([("r2", 3, 30)], SCHEMA).write.parquet(str(tmp_path / "a" / "e=2"))
-    fresh = AppendedRows(spark, str(tmp_path / "a"), STRUCT)
-    assert fresh.current() == "r1"
-    assert _rows(fresh.read()) == [("r1", 1, 10), ("r1", 2, 20)]
-    fresh.append(spark.createDataFrame([("r2", 3, 30)], SCHEMA), "r2", 2)
-    assert fresh.current() == "r2" and fresh.current(before=2) == "r1"
-    assert _rows(fresh.read()) == [("r2", 3, 30)]
-    assert _rows(fresh.read(before=1)) == [("r1", 1, 10)]
+def test_summed_streams_count_every_row_once_after_a_restart(spark, odd_root, tmp_path):
+    from adpulse.plans.kpi_reports import kpi_campaign_by_run
+    from adpulse.sources.tables import read_table
+    from adpulse.streaming import jobs
+    facts = read_table(spark, odd_root, "adset_simulation")
+    landing, out, checkpoint = (str(tmp_path / x) for x in ("landing", "out", "ck"))
+    for part in facts.randomSplit([0.5, 0.5], 3):
+        part.write.mode("append").parquet(landing)
+        for _ in range(2):  # the second run finds nothing new
+            path = jobs.adset_kpis_by_run(spark, landing, out, checkpoint)
+    got, want = jobs.kpis_by_run(spark, path), kpi_campaign_by_run(spark, odd_root)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_the_snapshot_follows_the_newest_run(spark, tmp_path):
+    from adpulse.schemas import AD_SIMULATION
+    from adpulse.streaming import jobs
+    row = lambda ad, run: (ad, run, 1, "s", "1", "1", "1", "1", "1", 1, "SKU", "1", None)  # made-up ad rows
+    landing, out, checkpoint = (str(tmp_path / x) for x in ("landing", "out", "ck"))
+    for arrived, want in (([row(1, "r1")], [(1, "r1")]), ([row(2, "r2"), row(3, None)], [(2, "r2")]),
+                          ([row(4, "r1"), row(5, "r2")], [(2, "r2"), (5, "r2")])):
+        spark.createDataFrame(arrived, AD_SIMULATION).write.mode("append").parquet(landing)
+        tables = jobs.ads_snapshot(spark, landing, out, checkpoint)
+        assert sorted((r["ad_id"], r["run_ts"]) for r in tables["snap_ads_kpis"].read().collect()) == want
+        assert tables["snap_ads_top5"].read().count() == len(want) and tables["snap_budget_plan"].read().count() >= 1
 
 
 def test_upsert_stream_is_the_same_in_one_micro_batch(spark, odd_root, tmp_path):
@@ -138,11 +114,3 @@ def test_latest_run_watch_announces_runs_first_seen_together(spark, tmp_path):
     watch = jobs.latest_run_watch(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"))
     got = sorted(tuple(r) for r in jobs.latest_run_report(watch).collect())
     assert got == [("r2", t1, 1), ("r3", t1, 2), ("r4", t3, 1)]
-
-
-def test_rows_of_empty_and_null_partitions_are_kept(spark, tmp_path):
-    schema = T.StructType([T.StructField("run", T.StringType()), T.StructField("n", T.LongType())])
-    table = PartitionedTable(spark, str(tmp_path / "t"), schema, "run")
-    table.update(spark.createDataFrame([("", 1), ("a", 2), (None, 4)], schema), 0, lambda stored, new: new)
-    table.update(spark.createDataFrame([("", 3)], schema), 1, lambda stored, new: new)
-    assert sorted((str(r["run"]), r["n"]) for r in table.read().collect()) == [("", 3), ("None", 4), ("a", 2)]
