@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adpulse.llm.work import corpus_table
 
 PASSAGE_BYTES = 1024
+PASSAGES_AT_ONCE = 1024
 TRAINING_DOCUMENTS = 5_000
 LONGEST_TRAINING_TEXT = 512 * PASSAGE_BYTES
 THRESHOLD = 0.3
@@ -31,12 +32,28 @@ FEATURES = len(KINDS) + 1 + PAIR_BINS + 1
 
 
 def passage_features(text: str) -> np.ndarray:
-    """One row per passage: shares of byte kinds and hashed byte pairs, and how varied its 5-byte runs are."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8).astype(np.int64)
-    passages = max(1, round(len(data) / PASSAGE_BYTES))
-    at = np.minimum(np.arange(len(data)) // PASSAGE_BYTES, passages - 1)
+    """One row per passage: shares of byte kinds and hashed byte pairs, and how varied its 5-byte runs are.
+
+    A long text is worked off some passages at a time, so it takes little more memory than itself.
+    """
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    passages, out = max(1, round(len(data) / PASSAGE_BYTES)), []
+    for first in range(0, passages, PASSAGES_AT_ONCE):
+        last = min(first + PASSAGES_AT_ONCE, passages)
+        end = len(data) if last == passages else last * PASSAGE_BYTES
+        out.append(_features(data[first * PASSAGE_BYTES:end + 4].astype(np.int64), end - first * PASSAGE_BYTES, last - first))
+    return np.vstack(out)
+
+
+def _features(data: np.ndarray, size: int, passages: int) -> np.ndarray:
+    """The rows of ``passages`` that start in the first ``size`` bytes of ``data``; pairs and runs may end beyond."""
+    at = np.minimum(np.arange(size) // PASSAGE_BYTES, passages - 1)
     lengths = np.maximum(np.bincount(at, minlength=passages), 1)[:, None]
-    share = lambda values, bins: np.bincount(at[:len(values)] * bins + values, minlength=passages * bins).reshape(passages, bins)
+
+    def share(values: np.ndarray, bins: int) -> np.ndarray:
+        values = values[:size]
+        return np.bincount(at[:len(values)] * bins + values, minlength=passages * bins).reshape(passages, bins)
+
     kinds = share(KIND_OF[data], len(KINDS) + 1) / lengths
     pairs = share((data[:-1] * 31 + data[1:] * 7) % PAIR_BINS, PAIR_BINS) / lengths
     runs = data[:-4] + data[1:-3] * 263 + data[2:-2] * 69169 + data[3:-1] * 18191447 + data[4:] * 4784350561 if len(data) > 4 else data[:0]
@@ -116,8 +133,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> AttentionModel:
-    """Fit on at most ``most`` labelled documents that aren't held out, of up to LONGEST_TRAINING_TEXT bytes.
+def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, longest: int = LONGEST_TRAINING_TEXT) -> AttentionModel:
+    """Fit on at most ``most`` labelled documents that aren't held out, of up to ``longest`` bytes.
 
     ``labels`` has doc_id and quality (0 or 1; other values are ignored, of several the greatest counts).
     """
@@ -128,7 +145,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     def features(text: pa.Array) -> pa.Array:
         return pa.array([passage_features(x.as_py() or "").tobytes() for x in text], pa.binary())
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST_TRAINING_TEXT)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest)
     # ``chosen`` has at most ``most`` rows; of documents that share an id one is taken.
     rows = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text")).select(
         "doc_id", "quality", features("text").alias("features")).orderBy("doc_id").collect()
@@ -136,8 +153,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
                                 np.array([x["quality"] for x in rows], float))
 
 
-def quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """``docs`` with the column quality_score (0 to 1) from each whole text; a null text counts as empty."""
+def quality_score(docs: DataFrame, model: AttentionModel) -> Column:
+    """The score (0 to 1) of each whole text of ``docs``; a null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -147,7 +164,12 @@ def quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
             out += shared.value.scores([passage_features(x.as_py() or "") for x in text[i:i + 200]]).tolist()
         return pa.array(out, pa.float64())
 
-    return docs.withColumn("quality_score", score("text"))
+    return score("text")
+
+
+def quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
+    """``docs`` with the column quality_score, in place of one that it may have."""
+    return docs.withColumn("quality_score", quality_score(docs, model))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -161,5 +183,4 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``threshold``, with their columns."""
-    kept = quality_scores(docs, train_quality(docs, labels)).where(F.col("quality_score") >= threshold)
-    return kept.select(*docs.columns)
+    return docs.where(quality_score(docs, train_quality(docs, labels)) >= threshold)

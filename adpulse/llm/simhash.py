@@ -106,7 +106,9 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: in
     kept = groups.groupBy("component").agg(F.min(F.struct(identity.alias("id"), "text_hash")).alias("kept"))
     kept = kept.select(F.col("kept.id").alias("_id"), F.col("kept.text_hash").alias("_hash"))
     rows = docs.withColumns({"_id": identity, "_hash": F.xxhash64("text")}).join(kept, ["_id", "_hash"], "left_semi")
-    same = Window.partitionBy("_id", "_hash").orderBy(*[F.col(c) for c in docs.columns if c != "text"])
+    # Maps have no order of their own.
+    order = [F.to_json(F.struct(F.col(f"`{c}`"))) if "map<" in kind else F.col(f"`{c}`") for c, kind in docs.dtypes if c != "text"]
+    same = Window.partitionBy("_id", "_hash").orderBy(*order)
     return rows.withColumn("_row", F.row_number().over(same)).where("_row = 1").select(*docs.columns)
 
 

@@ -143,7 +143,7 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 5, recall: floa
 
     ``table`` has vec_id and embedding; see usable_vectors for rows that take no part. score is the
     cosine in double precision; ties go to the smaller vec_id. With fewer than k other vectors all
-    are returned. Rows that repeat an id and vector count once.
+    are returned. Rows that repeat an id and vector count once; an id with several vectors is found once, by its nearest.
     """
     spark = table.sparkSession
     vectors = usable_vectors(table)
@@ -194,9 +194,11 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 5, recall: floa
 
     found = asked.groupBy("leaf", "block").cogroup(searched.groupBy("leaf", "block")).applyInArrow(
         search, "group_id long, score double, ids array<long>").select("group_id", "score", F.explode("ids").alias("vec_id"))
+    # An id with several vectors counts by its nearest.
+    found = found.groupBy("group_id", "vec_id").agg(F.max("score").alias("score"))
     order = [F.desc("score"), F.asc("vec_id")]
     found = found.withColumn("n", F.row_number().over(Window.partitionBy("group_id").orderBy(*order))).where(F.col("n") <= k + 1)
-    others = queries.join(found, "group_id").where("vec_id != query_id")
+    others = queries.join(found, "group_id").where("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return others.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order))).where(
         F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

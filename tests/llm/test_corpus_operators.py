@@ -103,6 +103,23 @@ def test_neighbours_equal_brute_force(spark):
     assert few.count() == 2 and vector_search.nearest_neighbours(table.limit(0), "true").count() == 0
 
 
+def test_an_id_with_two_vectors_is_found_once(spark):
+    vectors = np.random.default_rng(3).normal(size=(30, 4)).tolist()
+    table = spark.createDataFrame([(i % 20, v) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got: dict = {}
+    for r in vector_search.nearest_neighbours(table, "vec_id < 4").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert all(len(ids) == len({*ids}) == 5 and i not in ids for i, ids in got.items()) and len(got) == 4
+
+
+def test_long_texts_are_read_some_passages_at_a_time(monkeypatch):
+    text = "".join(map(chr, np.random.default_rng(4).integers(32, 500, 20_000)))
+    whole = quality.passage_features(text)
+    monkeypatch.setattr(quality, "PASSAGES_AT_ONCE", 3)
+    assert np.array_equal(quality.passage_features(text), whole) and len(whole) > 20
+    assert quality.passage_features("").shape == (1, quality.FEATURES)
+
+
 def test_a_small_cluster_still_gets_all_its_neighbours(spark):
     random = np.random.default_rng(9)
     centers = np.repeat(np.eye(8)[:3], [290, 290, 3], axis=0)

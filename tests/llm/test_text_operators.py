@@ -86,6 +86,29 @@ def test_one_document_of_each_group_stays(docs, no_docs):
     assert simhash.keep_one_per_group(no_docs).count() == 0
 
 
+def test_groups_equal_brute_force(spark):
+    random = np.random.default_rng(5)
+    words = [str(x) for x in random.integers(0, 99, 400)]
+    texts = {i * 3: " ".join(words[:-1] + [str(i % 40)] if i % 4 else map(str, random.integers(0, 9, i % 7))) for i in range(120)}
+    prints = {i: plain_simhash(t) for i, t in texts.items()}
+    near = {i: {j for j in prints if bin(prints[i] ^ prints[j]).count("1") <= 3} for i in prints}
+    want = {}
+    for i in sorted(prints):
+        reached, waiting = {i}, [i]
+        while waiting:
+            new = near[waiting.pop()] - reached
+            reached |= new
+            waiting += new
+        want[i] = min(reached)
+    got = simhash.near_duplicate_groups(spark.createDataFrame([*texts.items()], "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == want and 1 < len({*want.values()}) < 100
+
+
+def test_rows_with_maps_can_be_reduced_to_one(spark):
+    docs = spark.createDataFrame([(1, "a b c", {"k": 1}), (1, "a b c", {"k": 2}), (2, "a b c", None)], "doc_id long, text string, tags map<string, int>")
+    assert [r["doc_id"] for r in simhash.keep_one_per_group(docs).collect()] == [1]
+
+
 def test_fingerprints_notice_edits_and_survive_shifts(spark):
     words = np.random.default_rng(2).integers(0, 5000, 1500)
     text = " ".join(map(str, words))
