@@ -7,6 +7,9 @@ records are columns, so they are told apart here, record by record.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +29,13 @@ def typed_records(records: DataFrame, table: str, record: str = "record", now: C
     fields that the table lacks are ignored. ``now`` is the clock that fills in created_at.
     """
     clock = now if now is not None else F.current_timestamp()
+    fields = TABLES[table].fields
+    # Looked up once per record; the rules read the results several times.
+    records = records.select(record, *[F.try_element_at(record, F.lit(f.name)).alias(f"_text_{f.name}") for f in fields],
+                             *[F.coalesce(F.map_contains_key(record, F.lit(f.name)), F.lit(False)).alias(f"_given_{f.name}") for f in fields])
     columns, nulls, missing, unreadable = [], [], [], []
-    for f in TABLES[table].fields:
-        given, text = F.coalesce(F.map_contains_key(record, F.lit(f.name)), F.lit(False)), F.try_element_at(record, F.lit(f.name))
+    for f in fields:
+        given, text = F.col(f"_given_{f.name}"), F.col(f"_text_{f.name}")
         value = text.try_cast(f.dataType)
         nulls.append(given & text.isNull())
         unreadable.append(text.isNotNull() & value.isNull())
@@ -38,9 +45,8 @@ def typed_records(records: DataFrame, table: str, record: str = "record", now: C
         else:
             value = F.when(given, value).otherwise(default.cast(f.dataType))
         columns.append(value.alias(f.name))
-    broken = lambda rules: F.exists(F.array(*rules), lambda x: x)
-    reason = (F.when(broken(nulls), NULL_VALUE).when(broken(missing or [F.lit(False)]), MISSING_VALUE)
-              .when(broken(unreadable), UNREADABLE_VALUE))
+    broken = lambda rules: reduce(or_, rules, F.lit(False))
+    reason = F.when(broken(nulls), NULL_VALUE).when(broken(missing), MISSING_VALUE).when(broken(unreadable), UNREADABLE_VALUE)
     return records.select(*columns, record, reason.alias("reason"))
 
 
