@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -47,6 +48,7 @@ PARTS = PLACES | frozenset(
 NAMED_HEADER = re.compile(r"(?:^|[-_\s])(?:header|masthead|topbar)(?:$|[-_\s])")
 
 
+@lru_cache(maxsize=10_000)
 def furniture_by_name(names: str) -> bool | None:
     """Whether class, id or role name page furniture; None if only the text can tell."""
     found: bool | None = False
