@@ -4,12 +4,16 @@ The tree is fitted on a bounded sample and every vector goes to the leaf it reac
 query visits leaves best bin first: a priority queue holds the branches not yet taken, the
 most similar on top. How many leaves a query visits is calibrated: some queries are
 answered by brute force, and visits widen until they would have found enough of those
-neighbours. Where those leaves hold too few vectors, it visits more. Equal vectors are searched once, whatever their number.
+neighbours. Where those leaves hold too few vectors, it visits more. Leaves that hold many
+vectors are split again, each by a tree fitted on a sample of its own vectors, so that leaves
+stay small however large the table is. Equal vectors are searched once, whatever their number.
 """
 
 from __future__ import annotations
 
 import heapq
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,7 +27,10 @@ SAMPLE_VECTORS = 20_000  # fit the tree and choose calibration queries
 CALIBRATION_QUERIES = 100
 LEAF_VECTORS = 500
 BRANCHES = 8
-BLOCK_VECTORS = 20_000  # larger leaves are searched in blocks of about this size
+LARGE_LEAF = 4 * LEAF_VECTORS  # leaves that hold more are split again
+LEVELS = 3  # of trees below the first: enough for 10^14 vectors
+CODES = 2 ** 15  # more than the leaves of one tree; numbers them across levels
+BLOCK_VECTORS = 20_000  # vectors, or queries, of one leaf that a task holds at a time
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -33,6 +40,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _nearest(rows: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The most similar center of each row; rounded, so that rows of one direction stay together."""
+    return np.argmax((rows @ centers.T).round(12), axis=1)
+
+
 @dataclass
 class Node:
     centers: np.ndarray | None = None
@@ -41,7 +53,13 @@ class Node:
 
 
 class ClusterTree:
-    """Hierarchical spherical k-means over unit vectors."""
+    """Hierarchical spherical k-means over unit vectors.
+
+    A tree below another also carries ``enough``, the leaves to visit in it, and ``sizes``, the sampled vectors in each.
+    """
+
+    enough: int
+    sizes: dict[int, int]
 
     def __init__(self, sample: np.ndarray, leaves: int, branches: int = BRANCHES, seed: int = 5) -> None:
         self.branches, self.leaves, self.random = branches, 0, np.random.default_rng(seed)
@@ -52,11 +70,11 @@ class ClusterTree:
             k = min(self.branches, int(np.ceil(len(rows) / leaf_rows)))
             centers = rows[self.random.choice(len(rows), k, replace=False)]
             for _ in range(12):
-                nearest = np.argmax(rows @ centers.T, axis=1)
+                nearest = _nearest(rows, centers)
                 sums = np.stack([rows[nearest == i].sum(axis=0) for i in range(k)])
                 size = np.linalg.norm(sums, axis=1, keepdims=True)
                 centers = np.where(size > 0, sums / np.where(size > 0, size, 1), centers)
-            nearest = np.argmax(rows @ centers.T, axis=1)
+            nearest = _nearest(rows, centers)
             if len(np.unique(nearest)) > 1:
                 return Node(centers, [self._grow(rows[nearest == i], leaf_rows) for i in range(k)])
         self.leaves += 1
@@ -70,7 +88,7 @@ class ClusterTree:
             if node.centers is None:
                 out[at] = node.leaf
             elif len(at):
-                nearest = np.argmax(rows[at] @ node.centers.T, axis=1)
+                nearest = _nearest(rows[at], node.centers)
                 waiting += [(child, at[nearest == i]) for i, child in enumerate(node.children)]
         return out
 
@@ -138,6 +156,58 @@ def _calibrated_visits(spark: SparkSession, groups: DataFrame, tree: ClusterTree
     return int(np.quantile(ranks, recall, method="higher")) if ranks else tree.leaves
 
 
+def _split_leaves(indexed: DataFrame, k: int, recall: float) -> DataFrame | None:
+    """(leaf, tree) for leaves with many vectors, or None if there are none to split.
+
+    Each tree is fitted in a task on about SAMPLE_VECTORS of the leaf's vectors. How many of its leaves to
+    visit is calibrated in that sample, whose vectors lie further apart than those of the whole leaf.
+    """
+    large = written(indexed.groupBy("leaf").agg(F.count("*").alias("size")).where(F.col("size") > LARGE_LEAF), "large")
+    if large.isEmpty():
+        return None
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        rows = unit(_matrix(drawn["embedding"]))
+        tree = ClusterTree(rows, min(-(-drawn["size"][0].as_py() // LEAF_VECTORS), max(2, len(rows) // 20)))
+        leaves, queries = tree.assign(rows), rows[:CALIBRATION_QUERIES]
+        similarity = queries @ rows.T
+        np.fill_diagonal(similarity, -2)  # itself
+        orders = [tree.visits(query, tree.leaves) for query in queries]
+        ranks = [order.index(leaves[i]) + 1 for order, at in zip(orders, _best(similarity, np.arange(len(rows)), k)) for i in at]
+        tree.enough = int(np.quantile(ranks, recall, method="higher"))
+        tree.sizes = dict(enumerate(np.bincount(leaves, minlength=tree.leaves).tolist()))
+        return pa.table({"leaf": drawn["leaf"][:1], "tree": pa.array([pickle.dumps(tree)] if tree.leaves > 1 else [None], pa.binary())})
+
+    drawn = indexed.join(large, "leaf").where(F.pmod(F.xxhash64("group_id"), "size") < SAMPLE_VECTORS)
+    trees = written(drawn.select("leaf", "size", "embedding").groupBy("leaf").applyInArrow(fit, "leaf long, tree binary").where(
+        "tree is not null"), "trees")  # vectors of one direction can't be split
+    return None if trees.isEmpty() else trees
+
+
+def _descend(rows: DataFrame, trees: DataFrame, choose: Callable[[ClusterTree, np.ndarray], list[list[int]]]) -> DataFrame:
+    """``rows`` (leaf, group_id, embedding and more) once for each leaf that ``choose`` names in the tree of their leaf.
+
+    Rows whose leaf has no tree stay as they are.
+    """
+    blocks = written(rows.join(trees.select("leaf"), "leaf", "left_semi").groupBy("leaf").agg(
+        F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks")), "blocks")
+    moving = rows.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("group_id"), "blocks").cast("int"))
+    copies = trees.join(blocks, "leaf").select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "tree")
+    names = rows.columns
+
+    def step(moving: pa.Table, copies: pa.Table) -> pa.Table:
+        out = moving.select(names)
+        if not len(moving):
+            return out
+        found = choose(pickle.loads(copies["tree"][0].as_py()), unit(_matrix(moving["embedding"])))
+        out = out.take(pa.array(np.repeat(np.arange(len(found)), [len(leaves) for leaves in found])))
+        below = moving["leaf"][0].as_py() * CODES + 1 + np.concatenate(found).astype(np.int64)
+        return out.set_column(names.index("leaf"), "leaf", pa.array(below))
+
+    moved = moving.groupBy("leaf", "block").cogroup(copies.groupBy("leaf", "block")).applyInArrow(step, rows.schema)
+    return rows.join(blocks, "leaf", "left_anti").select(names).unionByName(moved)
+
+
 def nearest_neighbours(table: DataFrame, is_query: str, k: int = 5, recall: float = 0.97) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest other vectors found for each row where ``is_query`` holds.
 
@@ -159,27 +229,37 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 5, recall: floa
     visits = _calibrated_visits(spark, groups, tree, sample[some], drawn["group_id"].to_numpy()[some], k, recall) if tree.leaves > 1 else 1
     shared = spark.sparkContext.broadcast(tree)
 
-    @F.arrow_udf("int")
+    @F.arrow_udf("long")
     def leaf_of(embedding: pa.Array) -> pa.Array:
-        return pa.array(shared.value.assign(unit(_matrix(embedding))) if len(embedding) else [], pa.int32())
+        return pa.array(shared.value.assign(unit(_matrix(embedding))) + 1 if len(embedding) else [], pa.int64())
 
     indexed = written(groups.withColumn("leaf", leaf_of("embedding")), "indexed")
-    leaves = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"), F.sum(F.size("ids")).alias("size"))
-    sizes = {r["leaf"]: r["size"] for r in leaves.collect()}  # one row per leaf
-    blocks = F.broadcast(leaves.select("leaf", "blocks"))
+    held = indexed.groupBy("leaf").agg(F.sum(F.size("ids")).alias("size")).collect()  # one row per leaf of the first tree
+    sizes = {r["leaf"] - 1: r["size"] for r in held}
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<long>")
     def leaves_to_visit(embedding: pa.Array) -> pa.Array:
         rows = unit(_matrix(embedding)) if len(embedding) else []
-        return pa.array([shared.value.visits(row, visits, sizes, k + 1) for row in rows], pa.list_(pa.int32()))
+        return pa.array([[leaf + 1 for leaf in shared.value.visits(row, visits, sizes, k + 1)] for row in rows], pa.list_(pa.int64()))
 
-    searched = indexed.join(blocks, "leaf").select("leaf", F.pmod(F.xxhash64("group_id"), "blocks").cast("int").alias("block"),
-                                                   "group_id", "ids", "embedding")
     queries = written(vectors.where(is_query).withColumnRenamed("vec_id", "query_id").join(
         groups.select("embedding", "group_id"), "embedding").select("query_id", "group_id"), "queries")
     asked = groups.join(queries.select("group_id").distinct(), "group_id", "left_semi")
-    asked = asked.select("group_id", "embedding", F.explode(leaves_to_visit("embedding")).alias("leaf")).join(blocks, "leaf").select(
-        "leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "group_id", "embedding")
+    asked = written(asked.select("group_id", "embedding", F.explode(leaves_to_visit("embedding")).alias("leaf")), "asked")
+    for _ in range(LEVELS):
+        trees = _split_leaves(indexed, k, recall)
+        if trees is None:
+            break
+        indexed = written(_descend(indexed, trees, lambda tree, rows: tree.assign(rows)[:, None].tolist()), "indexed")
+        asked = written(_descend(asked, trees, lambda tree, rows: [tree.visits(row, tree.enough, tree.sizes, k + 1) for row in rows]), "asked")
+
+    # Each block of a leaf's vectors meets each block of its queries.
+    in_blocks = lambda rows, name: rows.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias(name))
+    blocks = written(in_blocks(indexed, "parts").join(in_blocks(asked, "turns"), "leaf"), "blocks")
+    one_of = lambda count: F.pmod(F.xxhash64("group_id"), count).cast("int")
+    each_of = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    searched = indexed.join(blocks, "leaf").select("leaf", one_of("parts").alias("part"), each_of("turns").alias("turn"), "group_id", "ids", "embedding")
+    asked = asked.join(blocks, "leaf").select("leaf", each_of("parts").alias("part"), one_of("turns").alias("turn"), "group_id", "embedding")
 
     def search(asked: pa.Table, searched: pa.Table) -> pa.Table:
         out = []
@@ -192,7 +272,7 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 5, recall: floa
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 3, [pa.int64(), pa.float64(), pa.list_(pa.int64())])],
                         ["group_id", "score", "ids"])
 
-    found = asked.groupBy("leaf", "block").cogroup(searched.groupBy("leaf", "block")).applyInArrow(
+    found = asked.groupBy("leaf", "part", "turn").cogroup(searched.groupBy("leaf", "part", "turn")).applyInArrow(
         search, "group_id long, score double, ids array<long>").select("group_id", "score", F.explode("ids").alias("vec_id"))
     # An id with several vectors counts by its nearest.
     found = found.groupBy("group_id", "vec_id").agg(F.max("score").alias("score"))

@@ -103,6 +103,27 @@ def test_neighbours_equal_brute_force(spark):
     assert few.count() == 2 and vector_search.nearest_neighbours(table.limit(0), "true").count() == 0
 
 
+def test_large_leaves_are_split_again(spark, monkeypatch):
+    for name, value in {"SAMPLE_VECTORS": 400, "LEAF_VECTORS": 20, "LARGE_LEAF": 80, "BLOCK_VECTORS": 150}.items():
+        monkeypatch.setattr(vector_search, name, value)
+    tables, keep = {}, vector_search.written
+    monkeypatch.setattr(vector_search, "written", lambda df, purpose: tables.setdefault(purpose, []).append(keep(df, purpose)) or tables[purpose][-1])
+    random = np.random.default_rng(12)
+    vectors = random.normal(size=(6000, 6)) + 2 * random.normal(size=(5, 6))[random.integers(0, 5, 6000)]
+    vectors[5000:5300] = np.outer(np.arange(2, 302), vectors[7])  # one direction, which no tree can split
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got: dict = {}
+    for r in vector_search.nearest_neighbours(table, "vec_id % 50 = 0").collect():
+        got.setdefault(r["query_id"], {})[r["vec_id"]] = r["score"]
+    near = vector_search.unit(vectors) @ vector_search.unit(vectors).T
+    np.fill_diagonal(near, -2)
+    least = np.sort(near, axis=1)[:, -5] - 1e-9
+    assert len(got) == 120 and all(len(found) == 5 for found in got.values())
+    assert np.mean([score >= least[i] for i, found in got.items() for score in found.values()]) >= 0.9
+    sizes = sorted(r["count"] for r in tables["indexed"][-1].groupBy("leaf").count().collect())
+    assert len(tables["indexed"]) > 1 and sum(sizes) == 6000 and sizes[-2] <= 80 and sizes[-1] >= 301
+
+
 def test_an_id_with_two_vectors_is_found_once(spark):
     vectors = np.random.default_rng(3).normal(size=(30, 4)).tolist()
     table = spark.createDataFrame([(i % 20, v) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
