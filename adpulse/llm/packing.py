@@ -107,9 +107,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, per_partitio
     for round_ in range(1 << 8):
         partitions = max(1, -(-n // per_partition))
         placed = written(waiting.repartition(partitions).mapInArrow(_pack_partition(capacity, round_), _PLACED), "packing")
-        settled, open_, n = placed.agg(
-            F.count_distinct(F.when(F.col("settled"), F.col("sequence_id"))),
-            F.count_distinct(F.when(~F.col("settled"), F.col("sequence_id"))), F.count_if(~F.col("settled"))).first()
+        first = F.col("offset") == 0  # one piece of each sequence
+        settled, open_, n = placed.agg(F.count_if(first & F.col("settled")), F.count_if(first & ~F.col("settled")),
+                                       F.count_if(~F.col("settled"))).first()
         sequences = used + settled + open_
         if not n or partitions == 1 or sequences <= bound or before is not None and sequences >= before:
             return _union([*done, placed]).drop("settled")
