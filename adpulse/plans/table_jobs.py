@@ -16,7 +16,7 @@ from adpulse.operators.quality import (classify_facts, duplicate_keys, missing_r
                                        required_value_violations)
 from adpulse.operators.upsert import CAMPAIGN_UPSERT, PRODUCT_UPSERT, UpsertSpec, apply_batches
 from adpulse.schemas import ADSET_COLUMNS, AD_SIMULATION, TABLES
-from adpulse.session import new_work_dir
+from adpulse.session import new_work_dir, run_concurrently
 from adpulse.sources.sinks import write_parquet
 from adpulse.sources.tables import RUN_FOLDER, read_table
 from adpulse.streaming.tables import VersionedTable
@@ -169,8 +169,8 @@ def upsert_job(spark: SparkSession, target: DataFrame, updates: DataFrame, spec:
     done = applied.read(before=run)
     fresh = updates.join(done, "batch_id", "left_anti")
     new_target, rejected = apply_batches(versions.read(before=run) if run else target, fresh, spec)
-    versions.commit(new_target, run)
-    rejections.commit(rejections.read(before=run).unionByName(rejected), run)
+    run_concurrently([lambda: versions.commit(new_target, run),
+                      lambda: rejections.commit(rejections.read(before=run).unionByName(rejected), run)])
     applied.commit(done.unionByName(fresh.select("batch_id").distinct()), run)
     return versions.read()
 
