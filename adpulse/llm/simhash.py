@@ -70,7 +70,8 @@ def near_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     looked_up = looked_up.select("other", "segment", F.col("own").bitwiseXOR(F.col("flips")).alias("value")).where(
         F.col("value") >= F.col("own"))
     apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
-    return (stored.join(looked_up, ["segment", "value"])
+    # Size estimates leave out how many rows explode makes, so without the hint the lookups may be broadcast.
+    return (stored.join(looked_up.hint("merge"), ["segment", "value"])
             .where((F.col("fingerprint") != F.col("other")) & (apart <= max_distance))
             .select(F.least("fingerprint", "other").alias("a"), F.greatest("fingerprint", "other").alias("b")).distinct())
 

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adpulse.llm import chat, chunk_prints, html_text, simhash, token_counts, token_files
@@ -78,6 +79,12 @@ def test_near_pairs_equal_brute_force(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_lookups_of_few_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    pairs = simhash.near_pairs(prints)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays(docs, no_docs):
     kept = simhash.keep_one_per_group(docs)
     ids = {r["doc_id"] for r in kept.collect()}
