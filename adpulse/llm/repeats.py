@@ -29,9 +29,9 @@ GRAM = 16
 REACH = MATCH - GRAM + 1  # grams in a string of MATCH bytes, and the most strings in a stretch
 LONGEST = MATCH + REACH - 1
 BATCH_BYTES = 4 << 20
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 16  # small enough for a processor's cache
 BUCKET_BYTES = 16 << 20  # of text for each bucket
-SHARDS = 16  # of a bucket, each with its own suffix array
+SHARDS = 64  # of a bucket, each with its own suffix array
 CROWDED = 1000  # batches with the same anchor from which on its strings go to buckets one by one
 NOBODY = np.iinfo(np.int64).max
 BATCH = "batch long, doc_ids array<long>, ends array<long>, data binary"
@@ -74,10 +74,9 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for low in range(0, len(data) - MATCH + 1, SLICE_BYTES):
         part = data[low:low + SLICE_BYTES + MATCH - 1]
         words = np.ndarray(len(part) - 7, "<u8", np.ascontiguousarray(part), strides=(1,)).copy()
-        smallest = (words[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:]) * np.uint64(0xC2B2AE3D27D4EB4F)
-        smallest ^= smallest >> np.uint64(29)
-        smallest *= np.uint64(0x165667B19E3779F9)
-        smallest ^= smallest >> np.uint64(32)
+        # The high bits, which decide what is smallest, depend on all bytes of a gram.
+        smallest = words[:-8] * np.uint64(0x9E3779B97F4A7C15)
+        smallest ^= words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
         width = 1
         while width < REACH:
             step = min(width, REACH - width)
@@ -93,7 +92,9 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
         pieces = -(-lengths // REACH)
         piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts, lengths = np.repeat(starts, pieces) + piece * REACH, np.repeat(lengths, pieces) - piece * REACH
-        found.append((starts + low, np.minimum(lengths, REACH), smallest[starts] * np.uint64(0xD6E8FEB86659FD93)))
+        anchors = smallest[starts]
+        anchors = (anchors ^ anchors >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        found.append((starts + low, np.minimum(lengths, REACH), anchors ^ anchors >> np.uint64(32)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -154,8 +155,8 @@ class Batch:
         rows[:, :4] = (anchors % np.uint64(self.buckets)).astype(">u4").view(np.uint8).reshape(-1, 4)
         rows[:, 4], rows[:, 5] = (anchors >> np.uint64(40)) % np.uint64(SHARDS), lengths
         padded = np.append(self.data, np.zeros(LONGEST, np.uint8))
-        for i in range(LONGEST):
-            rows[:, 6 + i] = np.where(i < lengths + MATCH - 1, padded[starts + i], 0)
+        within = np.arange(LONGEST) < np.arange(REACH + 1)[:, None] + MATCH - 1
+        np.multiply(np.lib.stride_tricks.sliding_window_view(padded, LONGEST)[starts], within[lengths], out=rows[:, 6:])
         found, self.stretch_of = np.unique(rows.view(f"V{6 + LONGEST}").ravel(), return_inverse=True)
         self.rows = found.view(np.uint8).reshape(-1, 6 + LONGEST)
 
@@ -206,8 +207,7 @@ def owners_of_strings(rows: np.ndarray, least: np.ndarray) -> np.ndarray:
     starts = np.repeat(np.cumsum(sizes) - sizes, lengths) + inner
     number = np.full(len(data), -1, np.int32)
     number[starts] = np.arange(len(starts))
-    order = suffix_array(data, MATCH)
-    order = order[number[order] >= 0]
+    order = suffix_array(data, MATCH, starts)
     new = shared_prefixes(data, order, MATCH)[order] < MATCH
     owners = np.repeat(least, lengths)[number[order]]
     smallest = np.minimum.reduceat(owners, np.flatnonzero(new)) if len(order) else owners

@@ -1,108 +1,53 @@
-"""Suffix arrays of one task's bytes by induced sorting, a whole bucket at a time.
+"""Suffix arrays of one task's bytes by prefix doubling.
 
-A suffix is smaller-typed if it sorts before its successor. The leftmost ones of each run
-of smaller-typed suffixes are sorted first; one sweep up the buckets then places every
-larger-typed suffix and one sweep down every smaller-typed one, each right after or before
-the suffix that follows it in the text.
+Suffixes are ranked by their first seven bytes, which fit one integer. The ranks of
+neighbouring pieces, as many as fit an integer again, then rank longer prefixes, until all
+suffixes differ or enough bytes count.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+_PIECE = 7  # the eighth byte of a word holds how many of them the text has
 
-def smaller_than_next(data: np.ndarray) -> np.ndarray:
-    """Whether each suffix sorts before the one that starts a byte later; the last one doesn't."""
-    rises = np.append(data[:-1] < data[1:], False)
-    differs = np.append(data[:-1] != data[1:], True)
-    # Within a run of equal bytes the end of the run decides.
-    ends = np.where(differs, np.arange(len(data), dtype=np.int32), np.int32(len(data)))
-    return rises[np.minimum.accumulate(ends[::-1])[::-1]]
 
+def _words(data: np.ndarray, order: str) -> np.ndarray:
+    """The eight bytes from each position on as one integer; after the end come zeros."""
+    return np.ndarray(len(data), f"{order}u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,)).astype(np.uint64)
 
-def _induced(keys: np.ndarray, wanted: np.ndarray, seeds: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The ``wanted`` positions in order, each placed when its successor is visited.
 
-    ``keys`` are the bytes in the order in which buckets are visited. ``seeds`` are the other positions,
-    in visiting order; each bucket's come after its wanted ones. ``first`` is visited before all.
-    """
-    starts = np.concatenate([[0], np.cumsum(np.bincount(keys[wanted], minlength=256))])
-    seed_starts = np.concatenate([[0], np.cumsum(np.bincount(keys[seeds], minlength=256))]).tolist()
-    heads, out = starts[:-1].copy(), np.empty(starts[-1], np.int32)
-
-    def place(visited: np.ndarray) -> None:
-        before = visited - 1
-        before = before[wanted[before] & (before >= 0)]
-        of = keys[before]
-        sizes = np.bincount(of, minlength=256)
-        out[np.arange(len(before)) + np.repeat(heads - np.cumsum(sizes) + sizes, sizes)] = before[np.argsort(of, kind="stable")]
-        heads[:] += sizes
-
-    place(first)
-    for bucket, done in enumerate(starts[:-1].tolist()):
-        while done < heads[bucket]:
-            visited, done = out[done:heads[bucket]], int(heads[bucket])
-            place(visited)
-        if seed_starts[bucket] < seed_starts[bucket + 1]:
-            place(seeds[seed_starts[bucket]:seed_starts[bucket + 1]])
-    return out
-
-
-def _swept(data: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Larger-typed and smaller-typed positions in order, from the ``leftmost`` smaller ones in order."""
-    larger = _induced(data, ~smaller, leftmost, np.array([len(data)], np.int32))
-    return larger, _induced(255 - data, smaller, larger[::-1], larger[:0])[::-1]
-
-
-def _named(data: np.ndarray, order: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Ranks of the substrings that start at ``order``, sorted already; equal ones share a rank."""
-    a, b, length = order[:-1], order[1:], ends[order]
-    same = length[:-1] == length[1:]
-    at, offset = np.flatnonzero(same), 0
-    while len(at):
-        equal = data[a[at] + offset] == data[b[at] + offset]
-        same[at[~equal]] = False
-        offset += 1
-        at = at[equal]
-        at = at[length[at] > offset]
-    return np.concatenate([[0], np.cumsum(~same)])
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key, from 1 on; equal ones share it."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
+    return ranks
 
 
-def suffix_array(data: np.ndarray, depth: int | None = None) -> np.ndarray:
+def suffix_array(data: np.ndarray, depth: int | None = None, starts: np.ndarray | None = None) -> np.ndarray:
     """Start positions of the suffixes of ``data`` (uint8) in ascending order.
 
-    With ``depth`` only that many leading bytes count; suffixes that share them may come in any order.
+    With ``depth`` only that many leading bytes need count; suffixes that share them may come in any order.
+    With ``starts`` only the suffixes at these positions are returned.
     """
     n = len(data)
-    if n < 2:
-        return np.arange(n, dtype=np.int32)
-    smaller = smaller_than_next(data)
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]).astype(np.int32) + 1
-    if len(leftmost) > 1:
-        # Leftmost positions by their substrings, each up to and with the start of the next.
-        is_leftmost = np.zeros(n, bool)
-        is_leftmost[leftmost] = True
-        order = _swept(data, smaller, leftmost[np.argsort(data[leftmost], kind="stable")])[1]
-        order = order[is_leftmost[order]]
-        lengths = np.zeros(n, np.int32)
-        lengths[leftmost] = np.append(np.diff(leftmost) + 1, n + 1 - leftmost[-1])
-        ranks = np.zeros(n, np.int64)
-        last = order == leftmost[-1]  # it runs to the end of the text, so no other equals it
-        lengths[leftmost[-1]] = 0
-        ranks[order] = _named(data, order, lengths)
-        names, span = ranks[leftmost], 1
-        # Neighbouring substrings are joined and named again, until all differ or reach the depth.
-        while names.max() < len(names) - 1 and (depth is None or 2 * span < depth):
-            joined = (names + 1) * (len(names) + 1)
-            joined[:-span] += names[span:] + 1
-            order = np.argsort(joined)
-            joined = joined[order]
-            names[order] = np.concatenate([[0], np.cumsum(joined[1:] != joined[:-1])])
-            span *= 2
-        leftmost = leftmost[np.argsort(names)]
-    larger, lower = _swept(data, smaller, leftmost)
-    both = np.concatenate([larger, lower])
-    return both[np.argsort(data[both], kind="stable")]
+    starts = np.arange(n) if starts is None else starts
+    keys, span = _words(data, ">") & ~np.uint64(255) | np.uint64(_PIECE), _PIECE
+    keys[-_PIECE:] -= np.arange(_PIECE, dtype=np.uint64)[-n:] if n else keys
+    while span < min(n, depth or n):
+        ranks = _ranks(keys)
+        most = int(ranks.max())
+        if most == n:
+            break
+        bits = most.bit_length()
+        keys, pieces = ranks.copy(), 64 // bits
+        for i in range(1, pieces):
+            keys <<= np.uint64(bits)
+            keys[:max(n - i * span, 0)] |= ranks[i * span:]
+        span *= pieces
+    return starts[np.argsort(keys[starts])]
 
 
 def shared_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
@@ -110,13 +55,12 @@ def shared_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
 
     Positions that ``order`` leaves out, and its first one, share none. ``data`` reaches ``most`` bytes beyond each start.
     """
-    before = np.full(len(data), -1, np.int32)
-    before[order[1:]] = order[:-1]
+    words = _words(np.append(data, np.zeros(8, np.uint8)), "<")
     shared = np.zeros(len(data), np.int32)
-    at = np.flatnonzero(before >= 0)  # in text order, which reads one side from neighbouring memory
-    other = before[at]
-    for i in range(most):
-        equal = data[at + i] == data[other + i]
-        at, other = at[equal], other[equal]
-        shared[at] = i + 1
-    return shared
+    at, other = order[1:], order[:-1]
+    for i in range(0, most, 8):
+        differs = words[at + i] ^ words[other + i]
+        equal = np.bitwise_count((differs & (~differs + np.uint64(1))) - np.uint64(1)) // 8  # bytes before the first that differs
+        shared[at] += equal
+        at, other = at[equal == 8], other[equal == 8]
+    return np.minimum(shared, most)

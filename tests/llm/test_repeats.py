@@ -22,6 +22,15 @@ def test_suffix_arrays_equal_sorted_suffixes():
         assert near == sorted(near)
 
 
+def test_chosen_suffixes_are_sorted_without_the_others():
+    data = np.random.default_rng(3).integers(0, 3, 5000).astype(np.uint8)
+    text, starts = data.tobytes(), np.arange(7, 4900, 5)
+    order = suffix_array(data, 50, starts)
+    assert sorted(order) == starts.tolist()
+    near = [text[j:j + 50] for j in order]
+    assert near == sorted(near)
+
+
 def test_shared_prefixes_stand_in_text_order():
     data = np.frombuffer(b"banana banana " + bytes(8), np.uint8)
     order = suffix_array(data[:14])
