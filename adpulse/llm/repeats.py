@@ -32,7 +32,7 @@ BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 16  # small enough for a processor's cache
 BUCKET_BYTES = 16 << 20  # of text for each bucket
 SHARDS = 64  # of a bucket, each with its own suffix array
-CROWDED = 1000  # batches with the same anchor from which on its strings go to buckets one by one
+CROWDED = 50_000  # different stretches with the same anchor from which on its strings go to buckets one by one
 NOBODY = np.iinfo(np.int64).max
 BATCH = "batch long, doc_ids array<long>, ends array<long>, data binary"
 
@@ -125,13 +125,18 @@ class Batch:
         return self.owners[np.searchsorted(self.ends, starts, side="right")]
 
     def anchor_messages(self) -> list[tuple]:
-        """Each anchor in 31 bits, and whether several documents of the batch have it."""
+        """Each anchor in 31 bits, whether several documents of the batch have it, and its different stretches up to 255."""
         least, most = np.full(len(self.distinct), NOBODY), np.full(len(self.distinct), -NOBODY - 1)
         owners = self.owner_of(self.starts)
         np.minimum.at(least, self.anchor_of, owners)
         np.maximum.at(most, self.anchor_of, owners)
         short = (self.distinct >> np.uint64(33)).astype(np.uint32) * np.uint32(2) + (least < most)
-        return [(self.number, bucket, 1, short[at].tobytes()) for bucket, at in _by_bucket(self.distinct, self.buckets)]
+        # Stretches with the same anchor, start and end count as equal.
+        words = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))
+        edges = words[self.starts] * np.uint64(0x9E3779B97F4A7C15) ^ words[self.starts + self.lengths + MATCH - 9]
+        different = np.unique(edges * np.uint64(0xC2B2AE3D27D4EB4F) ^ self.anchors, return_index=True)[1]
+        amount = np.minimum(np.bincount(self.anchor_of[different], minlength=len(self.distinct)), 255).astype(np.uint8)
+        return [(self.number, bucket, 1, short[at].tobytes() + amount[at].tobytes()) for bucket, at in _by_bucket(self.distinct, self.buckets)]
 
     def choose(self, replies: dict[int, bytes]) -> None:
         """Keep the stretches whose anchor other documents have too, each different one once."""
@@ -185,13 +190,14 @@ class Batch:
 
 
 def _shared_anchors(sent: pa.Table, crowded: int) -> pa.Table:
-    """Per anchor of each message: 0 if only one document has it, 2 if at least ``crowded`` batches do, otherwise 1."""
-    lists = [np.frombuffer(x.as_py(), np.uint32) for x in sent["payload"]]
-    every = np.concatenate(lists)
+    """Per anchor of each message: 0 if only one document has it, 2 if it has at least ``crowded`` different stretches, otherwise 1."""
+    payloads = [x.as_py() for x in sent["payload"]]
+    lists = [np.frombuffer(x, np.uint32, len(x) // 5) for x in payloads]
+    every, amounts = np.concatenate(lists), np.concatenate([np.frombuffer(x, np.uint8, offset=len(x) // 5 * 4) for x in payloads])
     _, at, count = np.unique(every >> 1, return_inverse=True, return_counts=True)
-    several = np.zeros(len(count), bool)
+    several = count > 1
     several[at[every % 2 == 1]] = True
-    states = np.where(count >= crowded, 2, several | (count > 1)).astype(np.uint8)[at]
+    states = (several * np.where(np.bincount(at, amounts, len(count)) >= crowded, 2, 1)).astype(np.uint8)[at]
     parts = np.split(states, np.cumsum([len(x) for x in lists])[:-1])
     return messages([(b, k, 1, x.tobytes()) for b, k, x in zip(sent["batch"].to_pylist(), sent["bucket"].to_pylist(), parts)])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+import zstandard
 
 from adpulse.llm import repeats
 from adpulse.llm.suffix_arrays import shared_prefixes, suffix_array
@@ -75,5 +76,13 @@ def test_cut_passages_equal_brute_force(spark, crowded):
     assert sorted(got, key=str) == brute_force(rows)
 
 
+def test_a_passage_in_many_batches_stays_in_whole_stretches():
+    data = np.random.default_rng(4).integers(97, 123, 300).astype(np.uint8).tobytes()
+    batches = [repeats.Batch({"batch": i, "doc_ids": [i], "ends": [300], "data": zstandard.compress(data)}, 1) for i in range(1500)]
+    sent = repeats.messages([x for b in batches for x in b.anchor_messages()])
+    states = repeats._shared_anchors(sent, repeats.CROWDED)["payload"].to_pylist()
+    assert {*b"".join(states)} == {1}
+
+
 def test_no_documents(spark):
     assert repeats.cut_repeats(spark.createDataFrame([], COLUMNS)).count() == 0
