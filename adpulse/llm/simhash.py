@@ -91,7 +91,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     grouped = prints.join(linked, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(grouped.join(firsts, "component").drop("first_id"), "fingerprint").select(
+    # Rows of copies take little room in files, so without the hint millions of them may be broadcast.
+    return rows.hint("merge").join(grouped.join(firsts, "component").drop("first_id"), "fingerprint").select(
         "doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 

@@ -5,6 +5,7 @@ All texts, pages and chat turns here are made up for the tests.
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
@@ -85,6 +86,12 @@ def test_lookups_of_few_fingerprints_are_not_broadcast(spark):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_of_many_copies_are_not_broadcast(spark):
+    copies = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"))
+    plan = simhash.near_duplicate_groups(copies)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\w+Join \[fingerprint", plan)[0] == "SortMergeJoin [fingerprint"  # the outermost join, which adds groups to all rows
+
+
 def test_one_document_of_each_group_stays(docs, no_docs):
     kept = simhash.keep_one_per_group(docs)
     ids = {r["doc_id"] for r in kept.collect()}
